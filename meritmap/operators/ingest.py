@@ -127,3 +127,123 @@ def top_k_by_score(result_rows: DataFrame, k: int = 100) -> DataFrame:
     top = top_k_rows(scored_rows(result_rows), ["school_year"], score_order(), k)
     return top.select("school_year", "position", "school_id", "school_name", "municipality",
                       "merit_value", "source_file", "row_no")
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB, over views named after the tables) stating what the
+# ingest queries return.  Tests compare the jobs above with it.
+
+# White space as Python's str.strip() sees it, as an RE2 character class.
+SQL_WHITE = (r"[\t\n\x0b\x0c\r \x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
+             r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]")
+SQL_NUMBER = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+TYPED_RESULTS_CTE = rf"""typed AS (
+  SELECT t.*,
+    CASE WHEN s <> '' THEN
+      CASE WHEN regexp_full_match(s, '[0-9]+\.0')
+           THEN CASE WHEN length(s) < 10 THEN lpad(left(s, length(s) - 2), 8, '0')
+                     ELSE left(s, length(s) - 2) END
+           ELSE s END
+    END AS school_id,
+    CASE WHEN regexp_full_match(replace(merit_raw, ',', '.'), '{SQL_NUMBER}')
+          AND isfinite(TRY_CAST(replace(merit_raw, ',', '.') AS DOUBLE))
+         THEN TRY_CAST(replace(merit_raw, ',', '.') AS DOUBLE) END AS merit_value
+  FROM (SELECT *, regexp_replace(school_unit_code, '^{SQL_WHITE}+|{SQL_WHITE}+$', '', 'g') AS s
+        FROM result_rows) t
+)"""
+
+SCORED_CTE = """scored AS (
+  SELECT school_id, school_name, municipality, owner_type AS school_type, merit_value,
+         school_year, source_file, row_no, municipality_code, loaded_at
+  FROM typed WHERE school_id IS NOT NULL AND merit_value IS NOT NULL
+)"""
+
+SCORED_PREFIX = f"WITH {TYPED_RESULTS_CTE},\n{SCORED_CTE}"
+
+INGEST_RESULTS_EXPORT_SQL = SCORED_PREFIX + """
+SELECT school_id, school_name, municipality, school_type, merit_value, school_year,
+       source_file, row_no FROM scored"""
+
+QUARANTINE_BAD_ROWS_SQL = f"WITH {TYPED_RESULTS_CTE}" + """
+SELECT source_file, row_no, school_unit_code, merit_raw, school_year,
+       CASE WHEN school_id IS NULL THEN 'missing_id' ELSE 'bad_score' END AS reason
+FROM typed WHERE school_id IS NULL OR merit_value IS NULL"""
+
+PARSE_DECIMAL_COMMA_SQL = f"WITH {TYPED_RESULTS_CTE}" + """
+SELECT source_file, row_no, merit_raw, merit_value FROM typed"""
+
+INGEST_COUNTS_SQL = f"WITH {TYPED_RESULTS_CTE}" + """
+SELECT school_year, loaded, with_id, scored, least(scored, 100) AS selected FROM (
+  SELECT school_year, count(*) AS loaded, count(school_id) AS with_id,
+         count(*) FILTER (WHERE school_id IS NOT NULL AND merit_value IS NOT NULL) AS scored
+  FROM typed GROUP BY school_year)"""
+
+LATEST_RESULT_PER_SCHOOL_SQL = SCORED_PREFIX + """
+SELECT school_id, school_year, school_name, municipality, merit_value, source_file,
+       loaded_at, versions FROM (
+  SELECT *, row_number() OVER (PARTITION BY school_id, school_year
+                               ORDER BY loaded_at DESC, source_file DESC, row_no DESC) AS rn,
+         count(*) OVER (PARTITION BY school_id, school_year) AS versions
+  FROM scored) WHERE rn = 1"""
+
+RANK_WITHIN_MUNICIPALITY_SQL = SCORED_PREFIX + """,
+latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY school_id, school_year
+                                 ORDER BY loaded_at DESC, source_file DESC, row_no DESC) AS rn
+    FROM scored) WHERE rn = 1)
+SELECT municipality_code, school_year,
+       row_number() OVER (PARTITION BY municipality_code, school_year
+                          ORDER BY merit_value DESC, school_id) AS rank,
+       school_id, merit_value,
+       count(*) OVER (PARTITION BY municipality_code, school_year) AS group_size
+FROM latest"""
+
+NORMALIZE_SCHOOL_IDS_SQL = rf"""
+WITH raw AS (
+  SELECT 'result_rows' AS source_table, school_unit_code AS raw_code FROM result_rows
+  UNION ALL SELECT 'address_lookup', school_unit_code FROM address_lookup
+  UNION ALL SELECT 'cache_dumps', unnest(map_keys(json_transform(body, '"MAP(VARCHAR, VARCHAR)"')))
+  FROM cache_dumps WHERE kind = 'address' AND json_valid(body)
+), counted AS (
+  SELECT source_table, raw_code, count(*) AS occurrences FROM raw
+  WHERE raw_code IS NOT NULL GROUP BY source_table, raw_code
+), digits AS (
+  SELECT *, regexp_replace(regexp_replace(raw_code, '^{SQL_WHITE}+|{SQL_WHITE}+$', '', 'g'),
+                           '\.0$', '') AS d FROM counted
+), canon AS (
+  SELECT source_table, raw_code, occurrences,
+         CASE WHEN regexp_full_match(d, '[0-9]+')
+              THEN CASE WHEN length(d) < 8 THEN lpad(d, 8, '0') ELSE d END END AS canonical
+  FROM digits)
+SELECT source_table, raw_code, canonical, occurrences FROM canon
+WHERE canonical IS DISTINCT FROM raw_code"""
+
+TOP_K_BY_SCORE_SQL = SCORED_PREFIX + """
+SELECT school_year, CAST(position AS INTEGER) AS position, school_id, school_name,
+       municipality, merit_value, source_file, row_no FROM (
+  SELECT *, row_number() OVER (PARTITION BY school_year
+                               ORDER BY merit_value DESC, school_id, source_file, row_no)
+         AS position FROM scored) WHERE position <= 100"""
+
+BAND_SQL = """CASE WHEN merit_value >= 250 THEN 'green' WHEN merit_value >= 200 THEN 'orange'
+                   ELSE 'red' END"""
+
+THRESHOLD_BAND_SQL = SCORED_PREFIX + f"""
+SELECT school_id, source_file, row_no, merit_value, {BAND_SQL} AS band FROM scored"""
+
+BAND_COUNTS_SQL = SCORED_PREFIX + f""",
+years AS (SELECT DISTINCT school_year FROM scored),
+grid AS (SELECT school_year, band FROM years, (VALUES ('red'), ('orange'), ('green')) b(band)),
+counts AS (SELECT school_year, {BAND_SQL} AS band, count(*) AS n FROM scored GROUP BY ALL)
+SELECT g.school_year, g.band, coalesce(c.n, 0) AS rows
+FROM grid g LEFT JOIN counts c ON g.school_year = c.school_year AND g.band = c.band"""
+
+OWNERSHIP_STYLE_SQL = SCORED_PREFIX + """
+SELECT school_type,
+       CASE WHEN school_type = 'Enskild' THEN 'diamond' ELSE 'circle' END AS shape,
+       CASE WHEN school_type = 'Enskild' THEN 'Private (Enskild)'
+            ELSE 'Municipal (Kommunal)' END AS type_label,
+       count(*) AS rows
+FROM scored GROUP BY school_type"""

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from meritmap.functions.keys import geocode_candidates, has_text, lookup_key
 from meritmap.functions.text import extract_address, page_text
+from meritmap.operators.ingest import SCORED_PREFIX, SQL_WHITE
 
 
 # ---------------------------------------------------------------- address side
@@ -248,3 +249,115 @@ def grown_coord_lookup(coord_lookup: DataFrame, resolved: DataFrame) -> DataFram
         "lookup_key", "latitude", "longitude")
     return merge_lookup(coord_lookup.select("lookup_key", "latitude", "longitude"), new,
                         "lookup_key")
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the lookup queries.
+
+
+SQL_KEY = ("coalesce(nullif(address, ''), 'None') || '|' || coalesce(municipality, 'nan')")
+
+JOIN_CACHED_ADDRESS_SQL = SCORED_PREFIX + """
+SELECT s.school_id, s.municipality, s.merit_value, s.school_year, s.source_file, s.row_no,
+       a.address
+FROM scored s JOIN address_lookup a ON s.school_id = a.school_unit_code
+WHERE a.address IS NOT NULL AND a.address <> ''"""
+
+LOCATED_CTE = """located AS (
+  SELECT s.*, a.address, a.address || '|' || coalesce(s.municipality, 'nan') AS lookup_key,
+         c.latitude, c.longitude
+  FROM scored s
+  JOIN address_lookup a ON s.school_id = a.school_unit_code
+  JOIN coord_lookup c ON c.lookup_key = a.address || '|' || coalesce(s.municipality, 'nan')
+  WHERE a.address IS NOT NULL AND a.address <> '' AND c.latitude IS NOT NULL
+)"""
+
+JOIN_CACHED_COORDS_SQL = SCORED_PREFIX + ",\n" + LOCATED_CTE + """
+SELECT school_id, source_file, row_no, lookup_key, latitude, longitude FROM located"""
+
+DISPLAY_ADDRESS_SQL = SCORED_PREFIX + """
+SELECT s.school_id, s.source_file, s.row_no,
+       coalesce(nullif(a.address, ''), s.municipality) AS address_shown
+FROM scored s JOIN address_lookup a ON s.school_id = a.school_unit_code"""
+
+LOOKUP_KEY_SQL = SCORED_PREFIX + f"""
+SELECT s.school_id, s.source_file, s.row_no,
+       {SQL_KEY.replace('address', 'a.address').replace('municipality', 's.municipality')}
+         AS lookup_key
+FROM scored s JOIN address_lookup a ON s.school_id = a.school_unit_code"""
+
+LOOKUP_MISSES_SQL = SCORED_PREFIX + """
+SELECT DISTINCT school_id FROM scored
+WHERE school_id NOT IN (SELECT school_unit_code FROM address_lookup)"""
+
+PAGE_WORKLIST_SQL = SCORED_PREFIX + """
+SELECT school_id, 'https://utbildningsguiden.skolverket.se/skolenhet?schoolUnitID=' || school_id
+       AS url
+FROM (SELECT DISTINCT school_id FROM scored)
+WHERE school_id NOT IN (SELECT school_unit_code FROM address_lookup)
+  AND school_id NOT IN (SELECT school_unit_code FROM school_pages)"""
+
+ACCEPT_PAGES_SQL = """
+SELECT fetch_id, school_unit_code, fetched_at,
+       CASE WHEN status = 200 THEN html END AS body,
+       CASE WHEN status = 200 THEN html END IS NULL AS failed
+FROM school_pages"""
+
+CACHED_PAIRS_CTE = f"""pairs AS (
+  SELECT DISTINCT a.address, s.municipality FROM scored s
+  JOIN address_lookup a ON s.school_id = a.school_unit_code
+), keyed AS (SELECT address, municipality, {SQL_KEY} AS lookup_key FROM pairs)"""
+
+
+def candidates_cte(with_street: bool) -> str:
+    """CTE ``cands(lookup_key, address, municipality, priority, query)`` over ``keyed``."""
+    street = ""
+    if with_street:
+        word = f"regexp_extract(address, '^{SQL_WHITE}*([^{SQL_WHITE[1:-1]}]+)', 1)"
+        street = f"""
+  UNION ALL SELECT lookup_key, address, municipality, 3,
+                   nullif({word}, '') || ', ' || municipality || ', Sweden'
+  FROM keyed WHERE address <> ''"""
+    return f"""steps AS (
+  SELECT lookup_key, address, municipality, 1 AS step,
+         address || ', ' || municipality || ', Sweden' AS query FROM keyed WHERE address <> ''
+  UNION ALL SELECT lookup_key, address, municipality, 2, address || ', Sweden'
+  FROM keyed WHERE address <> ''{street}
+  UNION ALL SELECT lookup_key, address, municipality, 4, municipality || ', Sweden' FROM keyed
+), cands AS (
+  SELECT lookup_key, address, municipality, query,
+         CAST(row_number() OVER (PARTITION BY address, municipality ORDER BY step) AS INTEGER)
+           AS priority
+  FROM steps WHERE query IS NOT NULL
+)"""
+
+
+def first_match_cte(with_street: bool = False) -> str:
+    """CTE ``matches(lookup_key, level, latitude, longitude)``, one row per key."""
+    return candidates_cte(with_street) + """, best AS (
+  SELECT lookup_key, priority AS level, latitude, longitude FROM (
+    SELECT c.lookup_key, c.priority, g.latitude, g.longitude,
+           row_number() OVER (PARTITION BY c.lookup_key
+                              ORDER BY c.priority, g.latitude, g.longitude) AS rn
+    FROM cands c JOIN gazetteer g ON c.query = g.query) WHERE rn = 1
+), matches AS (
+  SELECT k.lookup_key, b.level, b.latitude, b.longitude
+  FROM (SELECT DISTINCT lookup_key FROM keyed) k LEFT JOIN best b ON k.lookup_key = b.lookup_key
+)"""
+
+
+GEOCODE_CANDIDATES_SQL = SCORED_PREFIX + ",\n" + CACHED_PAIRS_CTE + ",\n" + candidates_cte(
+    False) + "\nSELECT DISTINCT lookup_key, priority, query FROM cands"
+
+GEOCODE_CANDIDATES_STREET_SQL = SCORED_PREFIX + ",\n" + CACHED_PAIRS_CTE + ",\n" + \
+    candidates_cte(True) + "\nSELECT DISTINCT lookup_key, priority, query FROM cands"
+
+FIRST_MATCH_GEOCODE_SQL = SCORED_PREFIX + ",\n" + CACHED_PAIRS_CTE + ",\n" + \
+    first_match_cte() + "\nSELECT lookup_key, level, latitude, longitude FROM matches"
+
+GEOCODE_LEVEL_MIX_SQL = SCORED_PREFIX + ",\n" + CACHED_PAIRS_CTE + ",\n" + \
+    first_match_cte() + """
+SELECT k.municipality, m.level, count(*) AS keys
+FROM (SELECT DISTINCT lookup_key, municipality FROM keyed) k
+JOIN matches m ON k.lookup_key = m.lookup_key
+GROUP BY k.municipality, m.level"""

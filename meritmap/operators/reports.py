@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from meritmap.functions.keys import lookup_key
 from meritmap.operators.combine import attach_one_row
+from meritmap.operators.ingest import SCORED_PREFIX
 from meritmap.functions.style import MUNICIPAL_TYPE, PRIVATE_TYPE, ownership_label, ownership_shape
 
 
@@ -187,3 +188,27 @@ def colocated_schools(located: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("units"), F.array_sort(F.collect_list("school_id"))
         .alias("school_ids"))
     return grouped.where(F.col("units") >= 2)
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the reports.
+
+LOOKUP_COVERAGE_SQL = """
+SELECT (SELECT count(*) FROM address_lookup) AS address_entries,
+       (SELECT count(*) FROM address_lookup WHERE address IS NULL) AS address_failures,
+       (SELECT count(*) FROM coord_lookup WHERE latitude IS NOT NULL) AS coord_entries,
+       (SELECT count(*) FROM coord_lookup WHERE latitude IS NULL) AS coord_failures"""
+
+FLAG_CACHE_HITS_SQL = SCORED_PREFIX + """
+SELECT s.school_id, s.source_file, s.row_no,
+       (s.school_id IN (SELECT school_unit_code FROM address_lookup))
+       OR row_number() OVER (PARTITION BY s.school_id
+                             ORDER BY s.merit_value DESC, s.source_file, s.row_no) > 1 AS hit
+FROM scored s"""
+
+LOOKUP_KEY_COLLISIONS_SQL = SCORED_PREFIX + """
+SELECT coalesce(nullif(address, ''), 'None') || '|' || coalesce(municipality, 'nan')
+         AS lookup_key, count(*) AS pairs
+FROM (SELECT DISTINCT a.address, s.municipality FROM scored s
+      JOIN address_lookup a ON s.school_id = a.school_unit_code)
+GROUP BY 1 HAVING count(*) >= 2"""

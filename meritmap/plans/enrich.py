@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meritmap.functions.keys import has_text, lookup_key
-from meritmap.functions.style import (bucket_color, ownership_label, ownership_shape,
+from meritmap.functions.style import (PALETTE, bucket_color, ownership_label, ownership_shape,
                                       ranked_popup, score_bucket, threshold_band)
 from meritmap.operators import lookups as L
 from meritmap.operators.classify import add_buckets, bucket_rows, with_extent
-from meritmap.operators.ingest import score_order, scored_rows, top_k_rows
+from meritmap.operators.ingest import SCORED_PREFIX, score_order, scored_rows, top_k_rows
+from meritmap.operators.lookups import LOCATED_CTE
 from meritmap.operators.ranking import rank_rows
 
 ENRICHED_COLUMNS = ("school_id", "school_name", "municipality", "address", "merit_value",
@@ -159,3 +160,143 @@ __all__ = ["enrich_cached", "enrich_cached_typed", "enrich_full", "enrich_top_fu
            "enrich_top_cached", "marker_layer", "popup_rows", "located_cached", "FullRun",
            "resolve_all", "with_default_school_type", "bucket_color", "score_bucket",
            "with_extent"]
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the cached enrichment queries.
+
+SQL_PALETTE = "[" + ", ".join(f"'{c}'" for c in PALETTE) + "]"
+
+RANKED_CTE = f"""ranked AS (
+  SELECT *, CAST(least(floor(
+           CASE WHEN hi = lo THEN 0.0 ELSE (merit_value - lo) / (hi - lo) END * 10), 9)
+           AS INTEGER) AS bucket,
+         CASE WHEN hi = lo THEN 0.0 ELSE (merit_value - lo) / (hi - lo) END AS normalized
+  FROM (
+    SELECT *, row_number() OVER (PARTITION BY school_year
+                                 ORDER BY merit_value DESC, school_id, source_file, row_no)
+                AS rank,
+           count(*) OVER (PARTITION BY school_year) AS total,
+           min(merit_value) OVER (PARTITION BY school_year) AS lo,
+           max(merit_value) OVER (PARTITION BY school_year) AS hi
+    FROM located)
+), colored AS (SELECT *, {SQL_PALETTE}[bucket + 1] AS color FROM ranked)"""
+
+ENRICHED_PREFIX = SCORED_PREFIX + ",\n" + LOCATED_CTE + ",\n" + RANKED_CTE
+
+ENRICH_CACHED_SQL = ENRICHED_PREFIX + """
+SELECT school_id, school_name, municipality, address, merit_value, latitude, longitude,
+       school_year, bucket, color, rank, total FROM colored"""
+
+ENRICH_CACHED_TYPED_SQL = ENRICHED_PREFIX + """
+SELECT school_id, school_name, municipality, address, merit_value, school_type, latitude,
+       longitude, school_year, bucket, color, rank, total,
+       CASE WHEN school_type = 'Enskild' THEN 'diamond' ELSE 'circle' END AS shape,
+       CASE WHEN school_type = 'Enskild' THEN 'Private (Enskild)'
+            ELSE 'Municipal (Kommunal)' END AS type_label,
+       CASE WHEN school_type = 'Enskild' THEN 10 ELSE 8 END AS radius
+FROM colored"""
+
+RANK_BY_SCORE_SQL = ENRICHED_PREFIX + """
+SELECT school_year, rank, total, school_id, merit_value, source_file, row_no FROM colored"""
+
+SCORE_BUCKET_SQL = ENRICHED_PREFIX + """
+SELECT school_id, source_file, row_no, school_year, normalized, bucket FROM colored"""
+
+BUCKET_COLOR_SQL = ENRICHED_PREFIX + """
+SELECT school_id, source_file, row_no, school_year, bucket, color FROM colored"""
+
+BUCKET_HISTOGRAM_SQL = ENRICHED_PREFIX + f""",
+grid AS (SELECT school_year, CAST(b AS INTEGER) AS bucket
+         FROM (SELECT DISTINCT school_year FROM colored), range(10) r(b)),
+counts AS (SELECT school_year, bucket, count(*) AS n FROM colored GROUP BY ALL)
+SELECT g.school_year, g.bucket, {SQL_PALETTE}[g.bucket + 1] AS color, coalesce(c.n, 0) AS rows
+FROM grid g LEFT JOIN counts c ON g.school_year = c.school_year AND g.bucket = c.bucket"""
+
+LEGEND_BINS_SQL = SCORED_PREFIX + ",\n" + LOCATED_CTE + f""",
+extent AS (SELECT school_year, min(merit_value) AS lo, max(merit_value) AS hi
+           FROM located GROUP BY school_year),
+bins AS (SELECT school_year, CAST(b AS INTEGER) AS bin,
+                lo + (hi - lo) * (b / 10) AS range_start,
+                lo + (hi - lo) * ((b + 1) / 10) AS range_end
+         FROM extent, range(10) r(b))
+SELECT school_year, bin, range_start, range_end,
+       printf('%.0f', range_start) || ' - ' || printf('%.0f', range_end) AS label,
+       {SQL_PALETTE}[bin + 1] AS color
+FROM bins"""
+
+SCORE_EXTENT_SQL = SCORED_PREFIX + ",\n" + LOCATED_CTE + """
+SELECT s.school_year, s.scored_min, s.scored_max, l.located_min, l.located_max
+FROM (SELECT school_year, min(merit_value) AS scored_min, max(merit_value) AS scored_max
+      FROM scored GROUP BY school_year) s
+LEFT JOIN (SELECT school_year, min(merit_value) AS located_min, max(merit_value) AS located_max
+           FROM located GROUP BY school_year) l ON s.school_year = l.school_year"""
+
+MEAN_SCORE_SQL = SCORED_PREFIX + ",\n" + LOCATED_CTE + """
+SELECT school_year, count(*) AS located, avg(merit_value) AS mean_merit
+FROM located GROUP BY school_year"""
+
+OWNERSHIP_COUNTS_SQL = SCORED_PREFIX + ",\n" + LOCATED_CTE + """
+SELECT school_year,
+       count(*) FILTER (WHERE school_type = 'Enskild') AS enskild,
+       count(*) FILTER (WHERE school_type = 'Kommunal') AS kommunal,
+       count(*) FILTER (WHERE school_type IS DISTINCT FROM 'Enskild'
+                          AND school_type IS DISTINCT FROM 'Kommunal') AS other
+FROM located GROUP BY school_year"""
+
+SQL_ESCAPED = ("replace(replace(replace(coalesce({c}, 'nan'), '&', '&amp;'), '<', '&lt;'), "
+               "'>', '&gt;')")
+
+POPUP_SQL = ("'<b>#' || rank || ' - ' || " + SQL_ESCAPED.format(c="school_name")
+             + " || '</b><br>Merit: ' || printf('%.1f', merit_value) || '/340<br>Rank: ' || rank"
+             + " || ' of ' || total || ' in Sweden<br>Municipality: ' || "
+             + SQL_ESCAPED.format(c="municipality") + " || '<br>Address: ' || "
+             + SQL_ESCAPED.format(c="address"))
+
+POPUP_TEXT_SQL = ENRICHED_PREFIX + f"""
+SELECT school_id, school_year, rank, {POPUP_SQL} AS popup FROM colored"""
+
+MARKER_LAYER_SQL = ENRICHED_PREFIX + f"""
+SELECT school_year, rank, latitude, longitude, 8 AS radius, color AS stroke_color,
+       color AS fill_color, CAST(0.8 AS DOUBLE) AS fill_opacity, 2 AS weight, {POPUP_SQL} AS popup,
+       CAST(rank AS VARCHAR) AS rank_label
+FROM colored"""
+
+COLOCATED_SCHOOLS_SQL = SCORED_PREFIX + ",\n" + LOCATED_CTE + """
+SELECT latitude, longitude, count(DISTINCT school_id) AS units,
+       list_sort(list(DISTINCT school_id)) AS school_ids
+FROM located GROUP BY latitude, longitude HAVING count(DISTINCT school_id) >= 2"""
+
+MUNICIPALITY_COVERAGE_SQL = SCORED_PREFIX + ",\n" + LOCATED_CTE + """,
+with_address AS (
+  SELECT s.municipality FROM scored s JOIN address_lookup a ON s.school_id = a.school_unit_code
+  WHERE a.address IS NOT NULL AND a.address <> ''),
+base AS (SELECT municipality, count(*) AS scored_rows, count(DISTINCT school_id) AS units
+         FROM scored GROUP BY municipality),
+wa AS (SELECT municipality, count(*) AS n FROM with_address GROUP BY municipality),
+lo AS (SELECT municipality, count(*) AS n FROM located GROUP BY municipality)
+SELECT b.municipality, b.scored_rows, b.units, coalesce(wa.n, 0) AS with_address,
+       coalesce(lo.n, 0) AS located, coalesce(lo.n, 0) * 100.0 / b.scored_rows AS located_pct
+FROM base b
+LEFT JOIN wa ON b.municipality IS NOT DISTINCT FROM wa.municipality
+LEFT JOIN lo ON b.municipality IS NOT DISTINCT FROM lo.municipality"""
+
+WRITE_ENRICHED_CSV_SQL = SCORED_PREFIX + ",\n" + LOCATED_CTE + """
+SELECT school_id, school_name, municipality, address, merit_value, latitude, longitude
+FROM located WHERE school_year = (SELECT max(school_year) FROM result_rows)"""
+
+ENRICH_TOP_CACHED_SQL = SCORED_PREFIX + """,
+top AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY school_year
+                               ORDER BY merit_value DESC, school_id, source_file, row_no) AS pos
+  FROM scored) WHERE pos <= 100),
+located AS (
+  SELECT t.*, a.address, c.latitude, c.longitude FROM top t
+  JOIN address_lookup a ON t.school_id = a.school_unit_code
+  JOIN coord_lookup c ON c.lookup_key = a.address || '|' || coalesce(t.municipality, 'nan')
+  WHERE a.address IS NOT NULL AND a.address <> '' AND c.latitude IS NOT NULL)
+SELECT school_id, school_name, municipality, address, merit_value, latitude, longitude,
+       school_year, CASE WHEN merit_value >= 250 THEN 'green' WHEN merit_value >= 200
+       THEN 'orange' ELSE 'red' END AS band
+FROM located"""
+

@@ -286,3 +286,44 @@ def enriched_output(spark: SparkSession, state_dir: str) -> DataFrame:
 def new_exports_lookups(spark: SparkSession, state_dir: str, address_lookup: DataFrame,
                         coord_lookup: DataFrame) -> tuple[DataFrame, DataFrame]:
     return current_lookups(IncrementStore(spark, state_dir), address_lookup, coord_lookup)
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the geocoder answers and lookup snapshots.
+
+RESPONSE_HITS_CTE = """parsed AS (
+  SELECT response_id, query, requested_at, status,
+         CASE WHEN json_valid(body) AND json_type(body) = 'ARRAY'
+              THEN TRY_CAST(json_extract_string(body, '$[0].geometry.location.lat') AS DOUBLE)
+         END AS lat,
+         CASE WHEN json_valid(body) AND json_type(body) = 'ARRAY'
+              THEN TRY_CAST(json_extract_string(body, '$[0].geometry.location.lng') AS DOUBLE)
+         END AS lng
+  FROM geocoder_responses
+), hits AS (
+  SELECT *, coalesce(status = 'OK' AND lat IS NOT NULL AND lng IS NOT NULL, false) AS hit
+  FROM parsed
+), latest AS (
+  SELECT query, latitude, longitude, requested_at, hits FROM (
+    SELECT query, lat AS latitude, lng AS longitude, requested_at,
+           row_number() OVER (PARTITION BY query ORDER BY requested_at DESC, response_id DESC)
+             AS rn,
+           count(*) OVER (PARTITION BY query) AS hits
+    FROM hits WHERE hit) WHERE rn = 1
+)"""
+
+GAZETTEER_FROM_RESPONSES_SQL = f"WITH {RESPONSE_HITS_CTE}" + """
+SELECT response_id, query, CASE WHEN hit THEN lat END AS latitude,
+       CASE WHEN hit THEN lng END AS longitude, hit FROM hits"""
+
+REFRESH_GAZETTEER_SQL = f"WITH {RESPONSE_HITS_CTE}" + """
+SELECT coalesce(l.query, g.query) AS query,
+       CASE WHEN l.query IS NOT NULL THEN l.latitude ELSE g.latitude END AS latitude,
+       CASE WHEN l.query IS NOT NULL THEN l.longitude ELSE g.longitude END AS longitude,
+       CASE WHEN l.query IS NOT NULL THEN 'response' ELSE 'gazetteer' END AS origin
+FROM gazetteer g FULL JOIN latest l ON g.query = l.query"""
+
+LATEST_HITS_SQL = f"WITH {RESPONSE_HITS_CTE}" + """
+SELECT query, latitude, longitude, requested_at, hits FROM latest"""
+
+WRITE_LOOKUP_SQL = "SELECT school_unit_code, address FROM address_lookup"

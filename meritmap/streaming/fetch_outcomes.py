@@ -42,3 +42,14 @@ def counts_table(spark: SparkSession, out_dir: str) -> DataFrame:
     counts = IncrementStore(spark, out_dir).read("counts", COUNT_SCHEMA)
     return counts.groupBy("window_start", "outcome").agg(
         F.sum("fetches").cast("bigint").alias("fetches"))
+
+
+# Reference SQL (DuckDB): the counts once every fetch has streamed in.
+FETCH_OUTCOMES_HOURLY_SQL = """
+SELECT date_trunc('hour', fetched_at) AS window_start,
+       CASE WHEN status IS NULL THEN 'transport_error' WHEN status = 200 THEN 'ok'
+            WHEN status BETWEEN 300 AND 399 THEN 'redirect'
+            WHEN status BETWEEN 400 AND 499 THEN 'client_error'
+            WHEN status BETWEEN 500 AND 599 THEN 'server_error' ELSE 'other' END AS outcome,
+       count(*) AS fetches
+FROM school_pages GROUP BY ALL"""
