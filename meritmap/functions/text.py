@@ -53,15 +53,23 @@ def page_text(doc: Column) -> Column:
     return _unescape(strip_markup(doc))
 
 
+# A line that strips to exactly 'Adress', then a line that strips to more
+# than three characters; lines end at '\n' only (the d flag), and white space
+# inside a line never includes '\n'.
+LINE_WHITE = r"[\s\x1c-\x1f&&[^\n]]"
+NOT_WHITE = r"[^\s\x1c-\x1f]"
+LABEL_LINE_PATTERN = (rf"(?dmU)^{LINE_WHITE}*Adress{LINE_WHITE}*\n{LINE_WHITE}*"
+                      rf"({NOT_WHITE}[^\n]{{2,}}{NOT_WHITE}){LINE_WHITE}*$")
+
+
 def value_after_label(text: Column) -> Column:
     """The stripped line after the first line reading exactly 'Adress' whose
-    follower is longer than three characters; null when there is none."""
-    lines = F.transform(F.split(text, "\n", -1), strip_white)
-    hits = F.filter(F.sequence(F.lit(0), F.size(lines) - 2),
-                    lambda i: (F.get(lines, i) == LABEL)
-                    & (F.length(F.get(lines, i + 1)) > MIN_LABELLED_LENGTH))
-    found = F.get(lines, F.get(hits, 0) + 1)
-    return F.when(F.instr(text, LABEL) > 0, F.when(F.size(lines) >= 2, found))
+    follower is longer than three characters; null when there is none.
+
+    One multiline regular expression finds it: a match can only begin at a
+    label line, and the first match in the text is the first qualifying label.
+    """
+    return F.when(text.rlike(LABEL_LINE_PATTERN), F.regexp_extract(text, LABEL_LINE_PATTERN, 1))
 
 
 def value_by_pattern(text: Column) -> Column:

@@ -515,11 +515,16 @@ def _full_outputs(spark: SparkSession, t: Tables, run: E.FullRun, out: str,
     return rows
 
 
+def _keeper(out: str):
+    """Materialise intermediate answers below ``out`` so that they are resolved once."""
+    return lambda df, name: _materialize(df, f"{out}/{name}")
+
+
 def enrich_full(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     t = Tables(spark, folder)
     out = _out(spark, out_dir, "enrich_full")
     run = E.enrich_full(t.result_rows, t.address_lookup, t.school_pages, t.coord_lookup,
-                        t.gazetteer)
+                        t.gazetteer, keep=_keeper(out))
     rows = _full_outputs(spark, t, run, out, ingest.scored_rows(t.result_rows))
     return rows.select(*E.FULL_COLUMNS)
 
@@ -529,16 +534,18 @@ def enrich_top_full(spark: SparkSession, folder: str, k: int = 100,
     t = Tables(spark, folder)
     out = _out(spark, out_dir, "enrich_top_full")
     run = E.enrich_top_full(t.result_rows, t.address_lookup, t.school_pages, t.coord_lookup,
-                            t.gazetteer, k)
+                            t.gazetteer, k, keep=_keeper(out))
     rows = _full_outputs(spark, t, run, out, E.top_scored(t.result_rows, k))
     return rows.select(*E.TOP_COLUMNS)
 
 
-def enrichment_report(spark: SparkSession, folder: str) -> DataFrame:
+def enrichment_report(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The summary of one full run (its answers are materialised below ``out_dir``)."""
     t = Tables(spark, folder)
+    out = _out(spark, out_dir, "enrichment_report")
     scored = ingest.scored_rows(t.result_rows)
     run = E.enrich_full(t.result_rows, t.address_lookup, t.school_pages, t.coord_lookup,
-                        t.gazetteer)
+                        t.gazetteer, keep=_keeper(out))
     hits = reports.flag_cache_hits(scored, t.address_lookup)
     return reports.enrichment_report(scored, run.rows, hits, run.addresses)
 

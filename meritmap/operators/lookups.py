@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from meritmap.functions.keys import geocode_candidates, has_text, lookup_key
 from meritmap.functions.text import extract_address, page_text
+from meritmap.operators.combine import spread_for_cpu
 from meritmap.operators.ingest import SCORED_PREFIX, SQL_WHITE
 
 
@@ -94,7 +95,7 @@ def accept_pages(school_pages: DataFrame) -> DataFrame:
 
 def text_pages(school_pages: DataFrame) -> DataFrame:
     """Successful fetches with their visible text."""
-    ok = school_pages.where((F.col("status") == 200) & F.col("html").isNotNull())
+    ok = spread_for_cpu(school_pages.where((F.col("status") == 200) & F.col("html").isNotNull()))
     return ok.select("fetch_id", "school_unit_code", page_text(F.col("html")).alias("text"))
 
 

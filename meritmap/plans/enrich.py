@@ -105,13 +105,22 @@ class FullRun:
     coord_lookup: DataFrame    # grown lookup (lookup_key, latitude, longitude, added)
 
 
+def _as_is(df: DataFrame, name: str) -> DataFrame:
+    return df
+
+
 def resolve_all(scored: DataFrame, address_lookup: DataFrame, school_pages: DataFrame,
                 coord_lookup: DataFrame, gazetteer: DataFrame,
-                with_street: bool = False) -> FullRun:
-    """Resolve addresses per id and coordinates per key for the given scored rows."""
-    addresses = L.resolve_addresses(scored, address_lookup, school_pages)
+                with_street: bool = False, keep=_as_is) -> FullRun:
+    """Resolve addresses per id and coordinates per key for the given scored rows.
+
+    ``keep(df, name)`` may materialise the per-id and per-key answers (for
+    example by writing them), so that every output derived from them reads
+    them instead of resolving again.
+    """
+    addresses = keep(L.resolve_addresses(scored, address_lookup, school_pages), "addresses")
     pairs = L.address_pairs(scored, addresses)
-    coords = L.resolve_coords(pairs, coord_lookup, gazetteer, with_street)
+    coords = keep(L.resolve_coords(pairs, coord_lookup, gazetteer, with_street), "coords")
     processed = (scored.join(addresses.select("school_id", "address"), "school_id", "inner")
                  .withColumn("lookup_key", lookup_key(F.col("address"), F.col("municipality")))
                  .join(coords.select("lookup_key", "latitude", "longitude"), "lookup_key",
@@ -125,9 +134,9 @@ def resolve_all(scored: DataFrame, address_lookup: DataFrame, school_pages: Data
 
 
 def enrich_full(result_rows: DataFrame, address_lookup: DataFrame, school_pages: DataFrame,
-                coord_lookup: DataFrame, gazetteer: DataFrame) -> FullRun:
+                coord_lookup: DataFrame, gazetteer: DataFrame, keep=_as_is) -> FullRun:
     run = resolve_all(scored_rows(result_rows), address_lookup, school_pages, coord_lookup,
-                      gazetteer)
+                      gazetteer, keep=keep)
     run.rows = bucket_rows(run.rows).select(*FULL_COLUMNS, "school_type", "source_file",
                                             "row_no")
     return run
@@ -140,9 +149,9 @@ def top_scored(result_rows: DataFrame, k: int) -> DataFrame:
 
 def enrich_top_full(result_rows: DataFrame, address_lookup: DataFrame,
                     school_pages: DataFrame, coord_lookup: DataFrame, gazetteer: DataFrame,
-                    k: int = 100) -> FullRun:
+                    k: int = 100, keep=_as_is) -> FullRun:
     run = resolve_all(top_scored(result_rows, k), address_lookup, school_pages, coord_lookup,
-                      gazetteer, with_street=True)
+                      gazetteer, with_street=True, keep=keep)
     run.rows = run.rows.withColumn("band", threshold_band(F.col("merit_value"))).select(
         *TOP_COLUMNS, "source_file", "row_no")
     return run

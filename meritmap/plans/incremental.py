@@ -181,7 +181,8 @@ def grow_lookups(spark: SparkSession, store: IncrementStore, scored: DataFrame,
             continue
         addr, _ = current_lookups(store, address_lookup, coord_lookup)
         part = scored.where(_slice("school_id", batches, b))
-        resolved = L.resolve_addresses(part, addr, school_pages)
+        pages = school_pages.where(_slice("school_unit_code", batches, b))
+        resolved = L.resolve_addresses(part, addr, pages)
         new = resolved.where(F.col("source") == "page").select(
             F.col("school_id").alias("school_unit_code"), "address")
         store.commit(name, {"address": new})
