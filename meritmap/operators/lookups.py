@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meritmap.functions.keys import geocode_candidates, has_text, lookup_key
-from meritmap.functions.text import extract_address, page_text
+from meritmap.functions.text import extract_address, with_page_text
 from meritmap.operators.combine import spread_for_cpu
 from meritmap.operators.ingest import SCORED_PREFIX, SQL_WHITE
 
@@ -96,7 +96,8 @@ def accept_pages(school_pages: DataFrame) -> DataFrame:
 def text_pages(school_pages: DataFrame) -> DataFrame:
     """Successful fetches with their visible text."""
     ok = spread_for_cpu(school_pages.where((F.col("status") == 200) & F.col("html").isNotNull()))
-    return ok.select("fetch_id", "school_unit_code", page_text(F.col("html")).alias("text"))
+    return with_page_text(ok.select("fetch_id", "school_unit_code", "html"), "html",
+                          "text").drop("html")
 
 
 def page_addresses(school_pages: DataFrame) -> DataFrame:
@@ -131,11 +132,10 @@ def with_page_address(fetches: DataFrame) -> DataFrame:
     latest fetch per unit), not to every stored page.
     """
     ok = (F.col("status") == 200) & F.col("html").isNotNull()
-    # The text is its own column: extraction uses array lambdas, which cannot
-    # hold the decoding UDF.
-    with_text = fetches.withColumn("_text", F.when(ok, page_text(F.col("html"))))
-    return (with_text.withColumn("address", F.when(ok, extract_address(F.col("_text"))))
-            .drop("html", "_text"))
+    with_text = with_page_text(fetches.withColumn("_html", F.when(ok, F.col("html"))),
+                               "_html", "_text")
+    return (with_text.withColumn("address", extract_address(F.col("_text")))
+            .drop("html", "_html", "_text"))
 
 
 def latest_page_per_school(school_pages: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from meritmap.operators import lookups as L
 from meritmap.operators.classify import bucket_rows
 from meritmap.operators.ingest import scored_rows
 from meritmap.plans.enrich import ENRICHED_COLUMNS, FULL_COLUMNS
-from meritmap.session import list_dir, read_text_file, write_text_file
+from meritmap.session import checkpoint_root, list_dir, read_text_file, write_text_file
 from meritmap.sources.cache_dumps import import_address_lookup, import_coord_lookup
 
 ADDRESS_COLUMNS = ("school_unit_code", "address")
@@ -110,18 +110,19 @@ class IncrementStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._markers: dict[str, dict] = {}
 
     def _marker_dir(self) -> str:
         return f"{self.root}/_commits"
 
     def committed(self) -> list[dict]:
-        out = []
+        """Every published marker, in name order (markers never change once written)."""
         for name in list_dir(self.spark, self._marker_dir()):
-            if name.endswith(".json"):
+            if name.endswith(".json") and name[:-5] not in self._markers:
                 text = read_text_file(self.spark, f"{self._marker_dir()}/{name}")
                 if text:
-                    out.append(json.loads(text))
-        return sorted(out, key=lambda m: m["name"])
+                    self._markers[name[:-5]] = json.loads(text)
+        return [self._markers[k] for k in sorted(self._markers)]
 
     def is_committed(self, name: str) -> bool:
         return any(m["name"] == name for m in self.committed())
@@ -167,12 +168,14 @@ def _slice(col: str, batches: int, b: int):
 def grow_lookups(spark: SparkSession, store: IncrementStore, scored: DataFrame,
                  address_lookup: DataFrame, school_pages: DataFrame, coord_lookup: DataFrame,
                  gazetteer: DataFrame, batches: int, prefix: str = "",
-                 stop_after: int | None = None) -> None:
+                 stop_after: int | None = None) -> DataFrame:
     """Resolve every pending id, then every pending key, in committed slices.
 
     Slices are fixed hash ranges of the key, so a restart skips committed
     slices and recomputes the pending keys of the others from the saved
-    lookups: nothing is resolved twice and no key is saved twice.
+    lookups: nothing is resolved twice and no key is saved twice.  Returns the
+    per-id addresses (checkpointed), which the coordinate phase and the final
+    rows share.
     """
     done = 0
     for b in range(batches):
@@ -190,8 +193,9 @@ def grow_lookups(spark: SparkSession, store: IncrementStore, scored: DataFrame,
         if stop_after is not None and done >= stop_after:
             raise Interrupted(name)
     addr, _ = current_lookups(store, address_lookup, coord_lookup)
-    addresses = L.resolve_addresses(scored, addr, school_pages)
-    pairs = L.address_pairs(scored, addresses)
+    checkpoint_root(spark)
+    addresses = L.resolve_addresses(scored, addr, school_pages).checkpoint(eager=True)
+    pairs = L.address_pairs(scored, addresses).checkpoint(eager=True)
     for b in range(batches):
         name = f"{prefix}coord-{b:05d}"
         if store.is_committed(name):
@@ -204,12 +208,12 @@ def grow_lookups(spark: SparkSession, store: IncrementStore, scored: DataFrame,
         done += 1
         if stop_after is not None and done >= stop_after:
             raise Interrupted(name)
+    return addresses
 
 
-def located_from_lookups(scored: DataFrame, address_lookup: DataFrame,
-                         coord_lookup: DataFrame, school_pages: DataFrame) -> DataFrame:
+def located_from_lookups(scored: DataFrame, addresses: DataFrame,
+                         coord_lookup: DataFrame) -> DataFrame:
     """Located rows once the lookups hold every answer (display address applied)."""
-    addresses = L.resolve_addresses(scored, address_lookup, school_pages)
     processed = (scored.join(addresses.select("school_id", "address"), "school_id", "inner")
                  .withColumn("lookup_key", lookup_key(F.col("address"), F.col("municipality")))
                  .join(coord_lookup.select(*COORD_COLUMNS), "lookup_key", "inner")
@@ -229,10 +233,10 @@ def enrich_resume(spark: SparkSession, result_rows: DataFrame, address_lookup: D
     """
     store = IncrementStore(spark, state_dir)
     scored = scored_rows(result_rows)
-    grow_lookups(spark, store, scored, address_lookup, school_pages, coord_lookup, gazetteer,
-                 batches, stop_after=stop_after)
-    addr, coord = current_lookups(store, address_lookup, coord_lookup)
-    located = located_from_lookups(scored, addr, coord, school_pages)
+    addresses = grow_lookups(spark, store, scored, address_lookup, school_pages, coord_lookup,
+                             gazetteer, batches, stop_after=stop_after)
+    _, coord = current_lookups(store, address_lookup, coord_lookup)
+    located = located_from_lookups(scored, addresses, coord)
     return bucket_rows(located).select(*FULL_COLUMNS, "source_file", "row_no")
 
 
@@ -261,11 +265,16 @@ def enrich_new_exports(spark: SparkSession, result_rows: DataFrame, address_look
     run_name = f"run-{len(runs):06d}"
     scored = scored_rows(rows)
     addr, coord = current_lookups(store, address_lookup, coord_lookup)
-    addresses = L.resolve_addresses(scored, addr, school_pages)
+    # This run's answers are materialised once (in a folder no marker names
+    # yet); the rows and both lookup increments are derived from them.
+    work = f"{state_dir.rstrip('/')}/work/{run_name}-{uuid.uuid4().hex}"
+    L.resolve_addresses(scored, addr, school_pages).write.parquet(f"{work}/addresses")
+    addresses = spark.read.parquet(f"{work}/addresses")
     new_addr = addresses.where(F.col("source") == "page").select(
         F.col("school_id").alias("school_unit_code"), "address")
     pairs = L.address_pairs(scored, addresses)
-    coords = L.resolve_coords(pairs, coord, gazetteer)
+    L.resolve_coords(pairs, coord, gazetteer).write.parquet(f"{work}/coords")
+    coords = spark.read.parquet(f"{work}/coords")
     new_coord = coords.where(F.col("source") == "gazetteer").select(*COORD_COLUMNS)
     processed = (scored.join(addresses.select("school_id", "address"), "school_id", "inner")
                  .withColumn("lookup_key", lookup_key(F.col("address"), F.col("municipality")))

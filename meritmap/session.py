@@ -107,11 +107,21 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text_file(spark: SparkSession, path: str) -> str | None:
-    """Read a small text file written by :func:`write_text_file`, or None."""
-    if not path_exists(spark, path):
+    """Read a small text file written by :func:`write_text_file`, or None.
+
+    Read through the Hadoop file system directly, without a Spark job.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(conf)
+    if not fs.exists(p):
         return None
-    rows = spark.read.text(path, wholetext=True).collect()
-    return rows[0][0] if rows else ""
+    stream = fs.open(p)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
 
 
 __all__ = ["build_session", "checkpoint_root", "scratch_path", "path_exists",
