@@ -124,6 +124,11 @@ def latest_result_per_school(spark: SparkSession, folder: str) -> DataFrame:
                          "merit_value", "source_file", "loaded_at", "versions")
 
 
+def score_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Each unit's change in score from its previous year with a result."""
+    return ingest.score_trend(ingest.latest_result_per_school(Tables(spark, folder).result_rows))
+
+
 def normalize_school_ids(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return ingest.normalize_school_ids(t.result_rows, t.address_lookup,
@@ -197,6 +202,13 @@ def lookup_key(spark: SparkSession, folder: str) -> DataFrame:
     return L.key_rows(ingest.scored_rows(t.result_rows), t.address_lookup)
 
 
+def unlocated_schools(spark: SparkSession, folder: str) -> DataFrame:
+    """Scored units the cached map misses, with the lookup gap that hides them."""
+    t = Tables(spark, folder)
+    return reports.unlocated_schools(ingest.scored_rows(t.result_rows), t.address_lookup,
+                                     t.coord_lookup)
+
+
 def lookup_coverage(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return reports.lookup_coverage(t.address_lookup, t.coord_lookup)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meritmap.operators.combine import attach_one_row
 
 QUANTILES = (0.1, 0.25, 0.5, 0.75, 0.9)
 
@@ -33,14 +32,13 @@ def approx_merit_quantiles(scored: DataFrame, accuracy: int = 10000) -> DataFram
 def heavy_fetched_units(school_pages: DataFrame, report_share: float = 0.01) -> DataFrame:
     """Unit codes with at least ``report_share`` of all fetches.
 
-    Counts per unit are exact (a grouped count, combined map-side) and the
-    total comes from the same aggregate, so every reported estimate has zero
-    error; the table of per-unit counts has one row per unit, not per fetch.
+    Counts per unit are exact (a grouped count, combined map-side), so every
+    reported estimate has zero error; the total is the table's row count,
+    which Parquet answers from file metadata.
     """
+    total = school_pages.count()
     per_unit = school_pages.groupBy("school_unit_code").agg(
         F.count(F.lit(1)).alias("fetches_estimate"))
-    total = per_unit.agg(F.sum("fetches_estimate").alias("_total"))
-    out = attach_one_row(per_unit, total)
-    return (out.where(F.col("fetches_estimate") >= F.col("_total") * report_share)
+    return (per_unit.where(F.col("fetches_estimate") >= F.lit(total * report_share))
             .select("school_unit_code", "fetches_estimate",
-                    (F.col("fetches_estimate") / F.col("_total")).alias("share")))
+                    (F.col("fetches_estimate") / F.lit(float(max(total, 1)))).alias("share")))

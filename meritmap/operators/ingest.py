@@ -247,3 +247,27 @@ SELECT school_type,
             ELSE 'Municipal (Kommunal)' END AS type_label,
        count(*) AS rows
 FROM scored GROUP BY school_type"""
+
+
+def score_trend(latest: DataFrame) -> DataFrame:
+    """Per unit and year, the change in score from the unit's previous year with a result.
+
+    ``latest`` is one row per (school_id, school_year), as
+    :func:`latest_result_per_school` gives.  The window is partitioned by
+    unit, and a unit has one row per school year, so no partition grows with
+    the data.
+    """
+    w = Window.partitionBy("school_id").orderBy("school_year")
+    prev_year = F.lag("school_year").over(w)
+    prev_merit = F.lag("merit_value").over(w)
+    return latest.select("school_id", "school_year", "merit_value",
+                         prev_year.alias("previous_year"), prev_merit.alias("previous_merit"),
+                         (F.col("merit_value") - prev_merit).alias("change"))
+
+
+SCORE_TREND_SQL = LATEST_RESULT_PER_SCHOOL_SQL.replace(
+    "SELECT school_id, school_year, school_name, municipality, merit_value, source_file,\n"
+    "       loaded_at, versions FROM (", "SELECT school_id, school_year, merit_value,\n"
+    "       lag(school_year) OVER w AS previous_year, lag(merit_value) OVER w AS previous_merit,\n"
+    "       merit_value - lag(merit_value) OVER w AS change FROM (", 1).replace(
+    "WHERE rn = 1", "WHERE rn = 1\nWINDOW w AS (PARTITION BY school_id ORDER BY school_year)")

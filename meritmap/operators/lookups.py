@@ -101,11 +101,11 @@ def text_pages(school_pages: DataFrame) -> DataFrame:
 
 
 def page_addresses(school_pages: DataFrame) -> DataFrame:
-    """Every fetch with the address its page gives (null unless status 200)."""
-    texts = text_pages(school_pages).select(
-        "fetch_id", extract_address(F.col("text")).alias("address"))
-    return (school_pages.select("fetch_id", "school_unit_code", "fetched_at")
-            .join(texts, "fetch_id", "left"))
+    """Every fetch with the address its page gives (null unless status 200), in one pass."""
+    pages = spread_for_cpu(school_pages.select("fetch_id", "school_unit_code", "fetched_at",
+                                               "status", "html"))
+    return with_page_address(pages).select("fetch_id", "school_unit_code", "fetched_at",
+                                           "address")
 
 
 def latest_fetch(school_pages: DataFrame, where=None) -> DataFrame:

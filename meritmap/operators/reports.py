@@ -6,18 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meritmap.functions.keys import lookup_key
-from meritmap.operators.combine import attach_one_row
 from meritmap.operators.ingest import SCORED_PREFIX
 from meritmap.functions.style import MUNICIPAL_TYPE, PRIVATE_TYPE, ownership_label, ownership_shape
 
 
 def lookup_coverage(address_lookup: DataFrame, coord_lookup: DataFrame) -> DataFrame:
-    """Exactly one row: address entries with failures, coordinate entries without."""
-    a = address_lookup.agg(F.count(F.lit(1)).alias("address_entries"),
-                           F.count_if(F.col("address").isNull()).alias("address_failures"))
-    c = coord_lookup.agg(F.count_if(F.col("latitude").isNotNull()).alias("coord_entries"),
-                         F.count_if(F.col("latitude").isNull()).alias("coord_failures"))
-    return attach_one_row(a, c)
+    """Exactly one row: address entries with failures, coordinate entries without.
+
+    Both lookups are tagged and counted in one aggregate over their union.
+    """
+    tagged = (address_lookup.select(F.lit("a").alias("_t"), F.col("address").isNull().alias("_f"))
+              .unionByName(coord_lookup.select(F.lit("c").alias("_t"),
+                                               F.col("latitude").isNull().alias("_f"))))
+    a, c = F.col("_t") == "a", F.col("_t") == "c"
+    return tagged.agg(F.count_if(a).alias("address_entries"),
+                      F.count_if(a & F.col("_f")).alias("address_failures"),
+                      F.count_if(c & ~F.col("_f")).alias("coord_entries"),
+                      F.count_if(c & F.col("_f")).alias("coord_failures"))
 
 
 def score_extent(scored: DataFrame, located: DataFrame) -> DataFrame:
@@ -83,15 +88,19 @@ def enrichment_report(processed_rows: DataFrame, mapped_rows: DataFrame,
     ``processed_rows`` are the scored rows, ``mapped_rows`` the located output,
     ``hits`` the flag_cache_hits rows and ``addresses`` the per-id answers.
     """
-    failed_addr = (processed_rows.select("school_id")
-                   .join(addresses.select("school_id", "address"), "school_id", "left")
-                   .agg(F.count_if(F.col("address").isNull() | (F.col("address") == ""))
-                        .alias("failed_addresses")))
-    processed = processed_rows.agg(F.count(F.lit(1)).alias("processed"))
-    mapped = mapped_rows.agg(F.count(F.lit(1)).alias("mapped"))
-    cache_hits = hits.agg(F.count_if(F.col("hit")).alias("cache_hits"))
-    out = attach_one_row(attach_one_row(attach_one_row(processed, mapped), cache_hits),
-                         failed_addr)
+    # Each source contributes tagged flags; one aggregate counts them all.
+    failed = (processed_rows.select("school_id")
+              .join(addresses.select("school_id", "address"), "school_id", "left")
+              .select(F.lit("p").alias("_t"),
+                      (F.col("address").isNull() | (F.col("address") == "")).alias("_f")))
+    tagged = (failed
+              .unionByName(mapped_rows.select(F.lit("m").alias("_t"), F.lit(False).alias("_f")))
+              .unionByName(hits.select(F.lit("h").alias("_t"), F.col("hit").alias("_f"))))
+    t = F.col("_t")
+    out = tagged.agg(F.count_if(t == "p").alias("processed"),
+                     F.count_if(t == "m").alias("mapped"),
+                     F.count_if((t == "h") & F.col("_f")).alias("cache_hits"),
+                     F.count_if((t == "p") & F.col("_f")).alias("failed_addresses"))
     pct = F.when(F.col("processed") > 0, F.col("mapped") * 100.0 / F.col("processed"))
     return out.select("processed", "mapped", pct.alias("success_pct"), "cache_hits",
                       "failed_addresses",
@@ -212,3 +221,48 @@ SELECT coalesce(nullif(address, ''), 'None') || '|' || coalesce(municipality, 'n
 FROM (SELECT DISTINCT a.address, s.municipality FROM scored s
       JOIN address_lookup a ON s.school_id = a.school_unit_code)
 GROUP BY 1 HAVING count(*) >= 2"""
+
+
+def unlocated_schools(scored: DataFrame, address_lookup: DataFrame,
+                      coord_lookup: DataFrame) -> DataFrame:
+    """Scored units the cached map misses, per (school_id, municipality), with the reason.
+
+    Reasons, in the order the lookups are consulted: 'no_address_entry' (the
+    id is not in the address lookup), 'address_failure' (a remembered null or
+    empty address), 'no_coord_entry' (the key is not in the coordinate
+    lookup), 'coord_failure' (remembered null coordinates).  ``rows`` counts
+    the scored rows concerned, so the gaps that hide most rows come first.
+    """
+    units = scored.groupBy("school_id", "municipality").agg(F.count(F.lit(1)).alias("rows"))
+    cached = address_lookup.select(F.col("school_unit_code").alias("school_id"), "address",
+                                   F.lit(True).alias("_known"))
+    coords = coord_lookup.select("lookup_key", F.col("latitude").alias("_lat"),
+                                 F.lit(True).alias("_has_key"))
+    keyed = (units.join(cached, "school_id", "left")
+             .withColumn("lookup_key", F.when(
+                 F.col("address").isNotNull() & (F.col("address") != ""),
+                 lookup_key(F.col("address"), F.col("municipality"))))
+             .join(coords, "lookup_key", "left"))
+    reason = (F.when(F.col("_known").isNull(), F.lit("no_address_entry"))
+              .when(F.col("lookup_key").isNull(), F.lit("address_failure"))
+              .when(F.col("_has_key").isNull(), F.lit("no_coord_entry"))
+              .when(F.col("_lat").isNull(), F.lit("coord_failure")))
+    return (keyed.withColumn("reason", reason).where(F.col("reason").isNotNull())
+            .select("school_id", "municipality", "address", "lookup_key", "reason", "rows"))
+
+
+UNLOCATED_SCHOOLS_SQL = SCORED_PREFIX + """,
+units AS (SELECT school_id, municipality, count(*) AS rows FROM scored GROUP BY ALL),
+keyed AS (
+  SELECT u.*, a.school_unit_code IS NOT NULL AS known, a.address,
+         CASE WHEN a.address <> '' THEN a.address || '|' || coalesce(u.municipality, 'nan')
+         END AS lookup_key
+  FROM units u LEFT JOIN address_lookup a ON u.school_id = a.school_unit_code),
+judged AS (
+  SELECT k.*, CASE WHEN NOT k.known THEN 'no_address_entry'
+                   WHEN k.lookup_key IS NULL THEN 'address_failure'
+                   WHEN c.lookup_key IS NULL THEN 'no_coord_entry'
+                   WHEN c.latitude IS NULL THEN 'coord_failure' END AS reason
+  FROM keyed k LEFT JOIN coord_lookup c ON k.lookup_key = c.lookup_key)
+SELECT school_id, municipality, address, lookup_key, reason, rows FROM judged
+WHERE reason IS NOT NULL"""
