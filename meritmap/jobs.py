@@ -19,7 +19,7 @@ from meritmap.operators.combine import attach_one_row
 from meritmap.operators.ranking import rank_rows
 from meritmap.plans import enrich as E
 from meritmap.plans import incremental as I
-from meritmap.session import scratch_path
+from meritmap.session import checkpoint_root, scratch_path
 from meritmap.sources import cache_dumps as CD
 from meritmap.sources import export_files as X
 from meritmap.sources import snapshots as S
@@ -344,12 +344,18 @@ def _resolved_pairs(t: Tables, addresses: DataFrame) -> DataFrame:
     return L.address_pairs(ingest.scored_rows(t.result_rows), addresses)
 
 
+def _addresses_once(spark: SparkSession, t: Tables) -> DataFrame:
+    """Per-id addresses, checkpointed: the pairs built from them are read several times."""
+    checkpoint_root(spark)
+    return L.resolve_addresses(ingest.scored_rows(t.result_rows), t.address_lookup,
+                               t.school_pages).checkpoint(eager=True)
+
+
 def resolve_coords(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Coordinates per key; the grown coordinate lookup is written as a snapshot."""
     t = Tables(spark, folder)
     out = _out(spark, out_dir, "resolve_coords")
-    addresses = L.resolve_addresses(ingest.scored_rows(t.result_rows), t.address_lookup,
-                                    t.school_pages)
+    addresses = _addresses_once(spark, t)
     pairs = _resolved_pairs(t, addresses)
     coords = _materialize(L.resolve_coords(pairs, t.coord_lookup, t.gazetteer),
                           f"{out}/resolved")
@@ -360,8 +366,7 @@ def resolve_coords(spark: SparkSession, folder: str, out_dir: str | None = None)
 
 def geocode_worklist(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    addresses = L.resolve_addresses(ingest.scored_rows(t.result_rows), t.address_lookup,
-                                    t.school_pages)
+    addresses = _addresses_once(spark, t)
     pairs = _resolved_pairs(t, addresses)
     return reports.geocode_worklist(pairs, t.coord_lookup, L.candidate_counts(pairs))
 
@@ -369,8 +374,7 @@ def geocode_worklist(spark: SparkSession, folder: str) -> DataFrame:
 def geocode_cost_estimate(spark: SparkSession, folder: str,
                           price_per_1000: float = 5.0) -> DataFrame:
     t = Tables(spark, folder)
-    addresses = L.resolve_addresses(ingest.scored_rows(t.result_rows), t.address_lookup,
-                                    t.school_pages)
+    addresses = _addresses_once(spark, t)
     pairs = _resolved_pairs(t, addresses)
     work = reports.geocode_worklist(pairs, t.coord_lookup, L.candidate_counts(pairs))
     pending_pairs = pairs.join(work.select("lookup_key"), "lookup_key", "left_semi")
