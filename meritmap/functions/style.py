@@ -81,3 +81,36 @@ def ranked_popup(rank: Column, total: Column, name: Column, merit: Column,
 
 def legend_label(start: Column, end: Column) -> Column:
     return F.concat(plain_number(start, 0), F.lit(" - "), plain_number(end, 0))
+
+
+# Marker styles of the maps: (popup layout, ranked, typed).
+MARKER_STYLES = ("merit", "ranked", "typed", "typed_ranked", "plain")
+
+
+def popup(style: str, *, name: Column, merit: Column, municipality: Column, address: Column,
+          rank: Column | None = None, total: Column | None = None,
+          type_label: Column | None = None) -> Column:
+    """The marker label of one map style, fields joined by <br>.
+
+    merit: bold name, score, municipality, address.  ranked: bold '#r - name',
+    score, 'Rank: r of N in Sweden', municipality, address.  typed and
+    typed_ranked: as those two with 'Type: <label>' second.  plain: name, the
+    score as a plain number, the bare address.
+    """
+    if style == "plain":
+        return F.concat(shown_text(name), F.lit("<br>Merit: "), merit.cast("string"),
+                        F.lit("<br>"), shown_text(address))
+    ranked = style in ("ranked", "typed_ranked")
+    head = (F.concat(F.lit("<b>#"), rank.cast("string"), F.lit(" - "), shown_text(name),
+                     F.lit("</b>")) if ranked
+            else F.concat(F.lit("<b>"), shown_text(name), F.lit("</b>")))
+    parts = [head]
+    if style in ("typed", "typed_ranked"):
+        parts += [F.lit("<br>Type: "), type_label]
+    parts += [F.lit("<br>Merit: "), plain_number(merit, 1), F.lit(f"/{MAX_MERIT}")]
+    if ranked:
+        parts += [F.lit("<br>Rank: "), rank.cast("string"), F.lit(" of "), total.cast("string"),
+                  F.lit(" in Sweden")]
+    parts += [F.lit("<br>Municipality: "), shown_text(municipality), F.lit("<br>Address: "),
+              shown_text(address)]
+    return F.concat(*parts)

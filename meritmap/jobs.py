@@ -483,6 +483,17 @@ def marker_layer(spark: SparkSession, folder: str, out_dir: str | None = None) -
                        "fill_color", "fill_opacity", "weight", "popup", "rank_label")
 
 
+def map_layers(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Markers of every map style, written as one table partitioned by style and year."""
+    t = Tables(spark, folder)
+    out = _out(spark, out_dir, "map_layers")
+    typed = E.enrich_cached_typed(t.result_rows, t.address_lookup, t.coord_lookup)
+    top = E.enrich_top_cached(t.result_rows, t.address_lookup, t.coord_lookup)
+    layers = E.map_layers(typed, top)
+    layers.write.partitionBy("style", "school_year").parquet(f"{out}/layers")
+    return spark.read.parquet(f"{out}/layers").select(*layers.columns)
+
+
 def colocated_schools(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return reports.colocated_schools(

@@ -48,6 +48,7 @@ ORACLE_SQL: dict[str, str] = {
     "ownership_counts": enrich.OWNERSHIP_COUNTS_SQL,
     "popup_text": enrich.POPUP_TEXT_SQL,
     "marker_layer": enrich.MARKER_LAYER_SQL,
+    "map_layers": enrich.MAP_LAYERS_SQL,
     "colocated_schools": enrich.COLOCATED_SCHOOLS_SQL,
     "municipality_coverage": enrich.MUNICIPALITY_COVERAGE_SQL,
     "write_enriched_csv": enrich.WRITE_ENRICHED_CSV_SQL,

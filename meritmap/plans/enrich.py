@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from meritmap.functions.keys import has_text, lookup_key
 from meritmap.functions.style import (PALETTE, bucket_color, ownership_label, ownership_shape,
-                                      ranked_popup, score_bucket, threshold_band)
+                                      popup, ranked_popup, score_bucket, threshold_band)
 from meritmap.operators import lookups as L
 from meritmap.operators.classify import add_buckets, bucket_rows, with_extent
 from meritmap.operators.ingest import SCORED_PREFIX, score_order, scored_rows, top_k_rows
@@ -91,6 +91,57 @@ def marker_layer(enriched: DataFrame) -> DataFrame:
         F.col("rank").cast("string").alias("rank_label"))
 
 
+def style_markers(rows: DataFrame, style: str) -> DataFrame:
+    """Marker rows of one map style.
+
+    merit / ranked: circles of radius 6 / 8 outlined in the bin colour.
+    typed / typed_ranked: 'Enskild' as diamonds (8 / 10), others as circles
+    (6 / 8), outlined in black.  Ranked styles carry the rank as a label.
+    plain: circles of radius 8 in the fixed band colour, no opacity or weight.
+    ``rows`` must hold the columns of the style: bin colour, rank and total for
+    ranked styles, ``school_type`` for typed ones, ``band`` for plain.
+    """
+    typed = style in ("typed", "typed_ranked")
+    ranked = style in ("ranked", "typed_ranked")
+    label = ownership_label(F.col("school_type")) if typed else None
+    text = popup(style, name=F.col("school_name"), merit=F.col("merit_value"),
+                 municipality=F.col("municipality"), address=F.col("address"),
+                 rank=F.col("rank") if ranked else None,
+                 total=F.col("total") if ranked else None, type_label=label)
+    if style == "plain":
+        color = F.col("band")
+    else:
+        color = F.col("color")
+    shape = ownership_shape(F.col("school_type")) if typed else F.lit("circle")
+    big, small = (10, 8) if style == "typed_ranked" else (8, 6) if style == "typed" else (
+        (8, 8) if style in ("ranked", "plain") else (6, 6))
+    radius = F.when(shape == "diamond", F.lit(big)).otherwise(F.lit(small))
+    stroke = F.lit("black") if typed else color
+    styled = style != "plain"
+    null_int, null_double = F.lit(None).cast("int"), F.lit(None).cast("double")
+    return rows.select(
+        F.lit(style).alias("style"), "school_year", "school_id", "source_file", "row_no",
+        (F.col("rank") if ranked else F.lit(None).cast("bigint")).alias("rank"),
+        "latitude", "longitude", shape.alias("shape"), radius.alias("radius"),
+        stroke.alias("stroke_color"), color.alias("fill_color"),
+        (F.lit(0.8) if styled else null_double).alias("fill_opacity"),
+        (F.lit(2) if styled else null_int).alias("weight"), text.alias("popup"),
+        (F.col("rank").cast("string") if ranked else F.lit(None).cast("string"))
+        .alias("rank_label"))
+
+
+def map_layers(enriched_typed: DataFrame, top_banded: DataFrame) -> DataFrame:
+    """Markers of every map style: four styles over the ranked located rows
+    (with ownership type) and the plain style over the banded top rows."""
+    layers = [style_markers(enriched_typed, s) for s in ("merit", "ranked", "typed",
+                                                          "typed_ranked")]
+    layers.append(style_markers(top_banded, "plain"))
+    out = layers[0]
+    for layer in layers[1:]:
+        out = out.unionByName(layer)
+    return out
+
+
 # --------------------------------------------------------------------- full run
 
 @dataclass
@@ -309,3 +360,60 @@ SELECT school_id, school_name, municipality, address, merit_value, latitude, lon
        THEN 'orange' ELSE 'red' END AS band
 FROM located"""
 
+
+
+def _sql_popup(style: str) -> str:
+    esc = {c: SQL_ESCAPED.format(c=c) for c in ("school_name", "municipality", "address")}
+    if style == "plain":
+        return (f"{esc['school_name']} || '<br>Merit: ' || CAST(merit_value AS VARCHAR) || "
+                f"'<br>' || {esc['address']}")
+    ranked = style in ("ranked", "typed_ranked")
+    head = ("'<b>#' || rank || ' - ' || " if ranked else "'<b>' || ") + esc["school_name"] + \
+        " || '</b>'"
+    parts = [head]
+    if style in ("typed", "typed_ranked"):
+        parts.append("'<br>Type: ' || CASE WHEN school_type = 'Enskild' THEN 'Private (Enskild)' "
+                     "ELSE 'Municipal (Kommunal)' END")
+    parts.append("'<br>Merit: ' || printf('%.1f', merit_value) || '/340'")
+    if ranked:
+        parts.append("'<br>Rank: ' || rank || ' of ' || total || ' in Sweden'")
+    parts.append(f"'<br>Municipality: ' || {esc['municipality']} || '<br>Address: ' || "
+                 f"{esc['address']}")
+    return " || ".join(parts)
+
+
+def _sql_layer(style: str) -> str:
+    typed = style in ("typed", "typed_ranked")
+    ranked = style in ("ranked", "typed_ranked")
+    big, small = {"merit": (6, 6), "ranked": (8, 8), "typed": (8, 6),
+                  "typed_ranked": (10, 8), "plain": (8, 8)}[style]
+    shape = "CASE WHEN school_type = 'Enskild' THEN 'diamond' ELSE 'circle' END" if typed \
+        else "'circle'"
+    color = "band" if style == "plain" else "color"
+    source = "top_located" if style == "plain" else "colored"
+    return f"""SELECT '{style}' AS style, school_year, school_id, source_file, row_no,
+       {'rank' if ranked else 'CAST(NULL AS BIGINT)'} AS rank, latitude, longitude,
+       {shape} AS shape, CASE WHEN {shape} = 'diamond' THEN {big} ELSE {small} END AS radius,
+       {"'black'" if typed else color} AS stroke_color, {color} AS fill_color,
+       {'CAST(NULL AS DOUBLE)' if style == 'plain' else 'CAST(0.8 AS DOUBLE)'} AS fill_opacity,
+       {'CAST(NULL AS INTEGER)' if style == 'plain' else '2'} AS weight,
+       {_sql_popup(style)} AS popup,
+       {'CAST(rank AS VARCHAR)' if ranked else 'CAST(NULL AS VARCHAR)'} AS rank_label
+FROM {source}"""
+
+
+MAP_LAYERS_SQL = ENRICHED_PREFIX + """,
+top AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY school_year
+                               ORDER BY merit_value DESC, school_id, source_file, row_no) AS pos
+  FROM scored) WHERE pos <= 100),
+top_located AS (
+  SELECT t.*, a.address, c.latitude, c.longitude,
+         CASE WHEN t.merit_value >= 250 THEN 'green' WHEN t.merit_value >= 200 THEN 'orange'
+              ELSE 'red' END AS band
+  FROM top t
+  JOIN address_lookup a ON t.school_id = a.school_unit_code
+  JOIN coord_lookup c ON c.lookup_key = a.address || '|' || coalesce(t.municipality, 'nan')
+  WHERE a.address IS NOT NULL AND a.address <> '' AND c.latitude IS NOT NULL)
+""" + "\nUNION ALL\n".join(_sql_layer(s) for s in ("merit", "ranked", "typed", "typed_ranked",
+                                                   "plain"))
