@@ -578,16 +578,24 @@ def enrichment_report(spark: SparkSession, folder: str, out_dir: str | None = No
 
 
 def enrich_resume(spark: SparkSession, folder: str, state_dir: str | None = None,
-                  batches: int = 4) -> DataFrame:
+                  batches: int | None = None) -> DataFrame:
+    """A full run that saves its lookup growth in committed batches and can be restarted.
+
+    Without ``batches``, the work is cut into batches of at most
+    ``KEYS_PER_BATCH`` school ids, so a restart repeats at most one batch.
+    """
     t = Tables(spark, folder)
     state = state_dir or scratch_path(spark, "enrich_resume")
+    if batches is None:
+        ids = ingest.scored_rows(t.result_rows).select("school_id").distinct().count()
+        batches = max(1, -(-ids // I.KEYS_PER_BATCH))
     rows = I.enrich_resume(spark, t.result_rows, t.address_lookup, t.school_pages,
                            t.coord_lookup, t.gazetteer, state, batches)
     return rows.select(*E.FULL_COLUMNS)
 
 
 def enrich_new_exports(spark: SparkSession, folder: str, state_dir: str | None = None,
-                       runs: int = 3) -> DataFrame:
+                       runs: int = 2) -> DataFrame:
     """Enrich the results in ``runs`` consecutive load windows, then read the output.
 
     Each run takes the rows loaded after the previous run's committed mark, up

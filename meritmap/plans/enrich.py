@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meritmap.functions.keys import has_text, lookup_key
-from meritmap.functions.style import (PALETTE, bucket_color, ownership_label, ownership_shape,
-                                      popup, ranked_popup, score_bucket, threshold_band)
+from meritmap.functions.style import (PALETTE, ownership_label, ownership_shape, popup,
+                                      ranked_popup, threshold_band)
 from meritmap.operators import lookups as L
-from meritmap.operators.classify import add_buckets, bucket_rows, with_extent
+from meritmap.operators.classify import add_buckets, bucket_rows
 from meritmap.operators.ingest import SCORED_PREFIX, score_order, scored_rows, top_k_rows
 from meritmap.operators.lookups import LOCATED_CTE
 from meritmap.operators.ranking import rank_rows
@@ -216,10 +216,6 @@ def enrich_top_cached(result_rows: DataFrame, address_lookup: DataFrame,
         *TOP_COLUMNS, "source_file", "row_no")
 
 
-__all__ = ["enrich_cached", "enrich_cached_typed", "enrich_full", "enrich_top_full",
-           "enrich_top_cached", "marker_layer", "popup_rows", "located_cached", "FullRun",
-           "resolve_all", "with_default_school_type", "bucket_color", "score_bucket",
-           "with_extent"]
 
 
 # --------------------------------------------------------------------------

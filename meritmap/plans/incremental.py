@@ -26,6 +26,8 @@ from meritmap.session import checkpoint_root, list_dir, read_text_file, write_te
 from meritmap.sources.cache_dumps import import_address_lookup, import_coord_lookup
 
 ADDRESS_COLUMNS = ("school_unit_code", "address")
+# Default size of a committed batch of a resumable run, in keys.
+KEYS_PER_BATCH = 200_000
 COORD_COLUMNS = ("lookup_key", "latitude", "longitude")
 
 

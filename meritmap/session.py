@@ -8,7 +8,6 @@ temporary folder is made so that tests and single-machine runs work.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -125,5 +124,4 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
 
 
 __all__ = ["build_session", "checkpoint_root", "scratch_path", "path_exists",
-           "list_dir", "write_text_file", "read_text_file", "local_path",
-           "is_local_path", "os"]
+           "list_dir", "write_text_file", "read_text_file", "local_path", "is_local_path"]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from meritmap import jobs
@@ -18,9 +19,9 @@ from tests.conftest import sample
 
 def write_in_parts(df, folder, order_col, parts, reverse=False):
     """Write a table as several files, each a range of ``order_col``, oldest first."""
+    # A window over the whole small test table is fine here.
     ranked = df.withColumn("_part", F.ntile(parts).over(
-        __import__("pyspark.sql").sql.Window.orderBy(F.desc(order_col) if reverse
-                                                      else F.asc(order_col))))
+        Window.orderBy(F.desc(order_col) if reverse else F.asc(order_col))))
     paths = []
     for p in range(1, parts + 1):
         path = f"{folder}/part{p}"
