@@ -574,7 +574,8 @@ def enrichment_report(spark: SparkSession, folder: str, out_dir: str | None = No
     run = E.enrich_full(t.result_rows, t.address_lookup, t.school_pages, t.coord_lookup,
                         t.gazetteer, keep=_keeper(out))
     hits = reports.flag_cache_hits(scored, t.address_lookup)
-    return reports.enrichment_report(scored, run.rows, hits, run.addresses)
+    located = run.processed.where(F.col("latitude").isNotNull())
+    return reports.enrichment_report(scored, located, hits, run.addresses)
 
 
 def enrich_resume(spark: SparkSession, folder: str, state_dir: str | None = None,
