@@ -23,14 +23,14 @@ MUNICIPAL_LABEL = "Municipal (Kommunal)"
 MAX_MERIT = 340
 
 
-def normalized(value: Column, lo: Column, hi: Column) -> Column:
+def normalize_score(value: Column, lo: Column, hi: Column) -> Column:
     """(v - lo) / (hi - lo) in double precision; 0 when the range is empty."""
     return F.when(hi == lo, F.lit(0.0)).otherwise((value - lo) / (hi - lo))
 
 
 def score_bucket(value: Column, lo: Column, hi: Column) -> Column:
     """Equal-width bin 0..9: min(floor(normalized * 10), 9), divided first."""
-    return F.least(F.floor(normalized(value, lo, hi) * BINS), F.lit(BINS - 1)).cast("int")
+    return F.least(F.floor(normalize_score(value, lo, hi) * BINS), F.lit(BINS - 1)).cast("int")
 
 
 def bucket_color(bucket: Column) -> Column:

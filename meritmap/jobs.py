@@ -85,7 +85,7 @@ def write_enriched_csv(spark: SparkSession, folder: str, year: int | None = None
     t = Tables(spark, folder)
     out = _out(spark, out_dir, "write_enriched_csv")
     if year is None:
-        year = ingest.typed_results(t.result_rows).agg(F.max("school_year")).collect()[0][0]
+        year = ingest.select_canonical(t.result_rows).agg(F.max("school_year")).collect()[0][0]
     located = E.located_cached(t.result_rows, t.address_lookup, t.coord_lookup)
     rows = located.where(F.col("school_year") == year)
     cols = list(E.ENRICHED_COLUMNS)

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meritmap.functions.style import (BINS, bucket_color, legend_label, normalized,
+from meritmap.functions.style import (BINS, bucket_color, legend_label, normalize_score,
                                       score_bucket, threshold_band)
 
 
-def with_extent(df: DataFrame, group_cols: list[str], value: str = "merit_value") -> DataFrame:
+def attach_extent(df: DataFrame, group_cols: list[str], value: str = "merit_value") -> DataFrame:
     """Attach the group's minimum and maximum as ``lo`` and ``hi``.
 
     The extent table has one row per group; groups here are school years, a
@@ -22,14 +22,14 @@ def with_extent(df: DataFrame, group_cols: list[str], value: str = "merit_value"
 def add_buckets(df: DataFrame, lo: str = "lo", hi: str = "hi",
                 value: str = "merit_value") -> DataFrame:
     b = score_bucket(F.col(value), F.col(lo), F.col(hi))
-    return (df.withColumn("normalized", normalized(F.col(value), F.col(lo), F.col(hi)))
+    return (df.withColumn("normalized", normalize_score(F.col(value), F.col(lo), F.col(hi)))
             .withColumn("bucket", b)
             .withColumn("color", bucket_color(F.col("bucket"))))
 
 
 def bucket_rows(located: DataFrame) -> DataFrame:
     """Located rows with per-year ``normalized``, ``bucket`` and ``color``."""
-    return add_buckets(with_extent(located, ["school_year"]))
+    return add_buckets(attach_extent(located, ["school_year"]))
 
 
 def bin_numbers(df: DataFrame) -> DataFrame:

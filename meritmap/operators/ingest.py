@@ -17,8 +17,9 @@ SCORED_COLUMNS = ("school_id", "school_name", "municipality", "school_type", "me
                   "school_year", "source_file", "row_no")
 
 
-def typed_results(result_rows: DataFrame) -> DataFrame:
-    """Every results row with its parsed school id and score (either may be null)."""
+def select_canonical(result_rows: DataFrame) -> DataFrame:
+    """Every results row under canonical names, with its school id as repaired text and
+    its parsed score (either may be null)."""
     return result_rows.select(
         ingest_school_id(F.col("school_unit_code")).alias("school_id"),
         "school_name", "municipality", "municipality_code",
@@ -28,15 +29,24 @@ def typed_results(result_rows: DataFrame) -> DataFrame:
         "school_unit_code", "merit_raw")
 
 
+def drop_missing_id(rows: DataFrame) -> DataFrame:
+    """Rows that have a school id (repeated rows are kept)."""
+    return rows.where(F.col("school_id").isNotNull())
+
+
+def keep_scored(rows: DataFrame) -> DataFrame:
+    """Rows whose score parsed."""
+    return rows.where(F.col("merit_value").isNotNull())
+
+
 def scored_rows(result_rows: DataFrame) -> DataFrame:
     """Rows with both a school id and a score: the input of every later step.
 
     Carries ``municipality_code`` and ``loaded_at`` as well; scans read only
     the columns a job finally uses.
     """
-    return (typed_results(result_rows)
-            .where(F.col("school_id").isNotNull() & F.col("merit_value").isNotNull())
-            .select(*SCORED_COLUMNS, "municipality_code", "loaded_at"))
+    clean = keep_scored(drop_missing_id(select_canonical(result_rows)))
+    return clean.select(*SCORED_COLUMNS, "municipality_code", "loaded_at")
 
 
 def ingest_results_export(result_rows: DataFrame) -> DataFrame:
@@ -45,7 +55,7 @@ def ingest_results_export(result_rows: DataFrame) -> DataFrame:
 
 def quarantine_bad_rows(result_rows: DataFrame) -> DataFrame:
     """Rejected rows with the reason: 'missing_id' first, else 'bad_score'."""
-    typed = typed_results(result_rows)
+    typed = select_canonical(result_rows)
     reason = (F.when(F.col("school_id").isNull(), F.lit("missing_id"))
               .when(F.col("merit_value").isNull(), F.lit("bad_score")))
     return (typed.withColumn("reason", reason).where(F.col("reason").isNotNull())
@@ -60,7 +70,7 @@ def parse_scores(result_rows: DataFrame) -> DataFrame:
 
 def ingest_counts(result_rows: DataFrame, k: int = 100) -> DataFrame:
     """Per school year: rows loaded, rows with an id, scored rows and min(scored, k)."""
-    typed = typed_results(result_rows)
+    typed = select_canonical(result_rows)
     has_id = F.col("school_id").isNotNull()
     scored = has_id & F.col("merit_value").isNotNull()
     counts = typed.groupBy("school_year").agg(
@@ -123,6 +133,11 @@ def score_order() -> list:
     return [F.desc("merit_value"), F.asc("school_id"), F.asc("source_file"), F.asc("row_no")]
 
 
+def sort_by_score(rows: DataFrame) -> DataFrame:
+    """Rows by descending score, ties by school id: the order of written outputs."""
+    return rows.orderBy(F.desc("merit_value"), F.asc("school_id"))
+
+
 def top_k_by_score(result_rows: DataFrame, k: int = 100) -> DataFrame:
     top = top_k_rows(scored_rows(result_rows), ["school_year"], score_order(), k)
     return top.select("school_year", "position", "school_id", "school_name", "municipality",

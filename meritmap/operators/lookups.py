@@ -36,13 +36,23 @@ def join_cached_address(scored: DataFrame, address_lookup: DataFrame) -> DataFra
     return scored.join(usable, "school_id", "inner")
 
 
+def shown_address(address, municipality):
+    """The address to show: the municipality when the address is null or empty."""
+    return F.coalesce(F.nullif(address, F.lit("")), municipality)
+
+
+def keep_located(processed: DataFrame) -> DataFrame:
+    """Rows that have coordinates, showing the municipality for a missing address."""
+    return (processed.where(F.col("latitude").isNotNull())
+            .withColumn("address", shown_address(F.col("address"), F.col("municipality"))))
+
+
 def display_address(scored: DataFrame, address_lookup: DataFrame) -> DataFrame:
     """Rows whose id is cached, showing the municipality for a missing address."""
     joined = scored.join(cached_addresses(address_lookup), "school_id", "inner")
     return joined.select(
         "school_id", "source_file", "row_no",
-        F.coalesce(F.nullif(F.col("address"), F.lit("")), F.col("municipality"))
-        .alias("address_shown"))
+        shown_address(F.col("address"), F.col("municipality")).alias("address_shown"))
 
 
 def key_rows(scored: DataFrame, address_lookup: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meritmap.functions.keys import has_text, lookup_key
+from meritmap.functions.keys import lookup_key
 from meritmap.functions.style import (PALETTE, ownership_label, ownership_shape, popup,
                                       ranked_popup, threshold_band)
 from meritmap.operators import lookups as L
@@ -176,10 +176,7 @@ def resolve_all(scored: DataFrame, address_lookup: DataFrame, school_pages: Data
                  .withColumn("lookup_key", lookup_key(F.col("address"), F.col("municipality")))
                  .join(coords.select("lookup_key", "latitude", "longitude"), "lookup_key",
                        "left"))
-    shown = F.when(has_text(F.col("address")), F.col("address")).otherwise(F.col("municipality"))
-    located = (processed.where(F.col("latitude").isNotNull())
-               .withColumn("address", shown))
-    return FullRun(rows=located, processed=processed, addresses=addresses, coords=coords,
+    return FullRun(rows=L.keep_located(processed), processed=processed, addresses=addresses, coords=coords,
                    address_lookup=L.grown_address_lookup(address_lookup, addresses),
                    coord_lookup=L.grown_coord_lookup(coord_lookup, coords))
 

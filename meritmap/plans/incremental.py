@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meritmap.functions.keys import has_text, lookup_key
+from meritmap.functions.keys import lookup_key
 from meritmap.functions.responses import first_location
 from meritmap.operators import lookups as L
 from meritmap.operators.classify import bucket_rows
@@ -218,10 +218,8 @@ def located_from_lookups(scored: DataFrame, addresses: DataFrame,
     """Located rows once the lookups hold every answer (display address applied)."""
     processed = (scored.join(addresses.select("school_id", "address"), "school_id", "inner")
                  .withColumn("lookup_key", lookup_key(F.col("address"), F.col("municipality")))
-                 .join(coord_lookup.select(*COORD_COLUMNS), "lookup_key", "inner")
-                 .where(F.col("latitude").isNotNull()))
-    shown = F.when(has_text(F.col("address")), F.col("address")).otherwise(F.col("municipality"))
-    return processed.withColumn("address", shown)
+                 .join(coord_lookup.select(*COORD_COLUMNS), "lookup_key", "inner"))
+    return L.keep_located(processed)
 
 
 def enrich_resume(spark: SparkSession, result_rows: DataFrame, address_lookup: DataFrame,
@@ -280,11 +278,9 @@ def enrich_new_exports(spark: SparkSession, result_rows: DataFrame, address_look
     new_coord = coords.where(F.col("source") == "gazetteer").select(*COORD_COLUMNS)
     processed = (scored.join(addresses.select("school_id", "address"), "school_id", "inner")
                  .withColumn("lookup_key", lookup_key(F.col("address"), F.col("municipality")))
-                 .join(coords.select(*COORD_COLUMNS), "lookup_key", "inner")
-                 .where(F.col("latitude").isNotNull()))
-    shown = F.when(has_text(F.col("address")), F.col("address")).otherwise(F.col("municipality"))
-    out = processed.withColumn("address", shown).select(*ENRICHED_COLUMNS, "school_year",
-                                                        "source_file", "row_no")
+                 .join(coords.select(*COORD_COLUMNS), "lookup_key", "inner"))
+    out = L.keep_located(processed).select(*ENRICHED_COLUMNS, "school_year", "source_file",
+                                           "row_no")
     store.commit(run_name, {"address": new_addr, "coord": new_coord, "rows": out},
                  {"mark": newest})
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meritmap.operators.ingest import SCORED_COLUMNS, typed_results
+from meritmap.operators.ingest import SCORED_COLUMNS, select_canonical
 from meritmap.plans.incremental import IncrementStore
 from meritmap.streaming.common import batch_writer, run_available, stream_table
 
@@ -17,7 +17,7 @@ QUARANTINE_SCHEMA = ("source_file string, row_no bigint, school_unit_code string
 
 
 def _split(batch: DataFrame) -> dict[str, DataFrame]:
-    typed = typed_results(batch)
+    typed = select_canonical(batch)
     reason = (F.when(F.col("school_id").isNull(), F.lit("missing_id"))
               .when(F.col("merit_value").isNull(), F.lit("bad_score")))
     typed = typed.withColumn("reason", reason)
