@@ -394,9 +394,7 @@ def enrich_cached(spark: SparkSession, folder: str, out_dir: str | None = None)
     t = Tables(spark, folder)
     out = _out(spark, out_dir, "enrich_cached")
     rows = _enriched(t, out)
-    csv_rows = rows.orderBy("school_year", F.desc("merit_value"), "school_id").select(
-        "school_year", *E.ENRICHED_COLUMNS)
-    csv_rows.write.partitionBy("school_year").options(**S.CSV_OPTIONS).csv(f"{out}/csv")
+    S.write_enriched_csv_by_year(rows, f"{out}/csv", list(E.ENRICHED_COLUMNS))
     S.write_marker_layer(E.marker_layer(rows), f"{out}/markers")
     classify.legend_bins(rows).write.parquet(f"{out}/legend")
     attach_coverage(reports.mean_score(rows), t).write.parquet(f"{out}/report")
@@ -410,9 +408,7 @@ def enrich_cached_typed(spark: SparkSession, folder: str,
     rows = _materialize(E.enrich_cached_typed(t.result_rows, t.address_lookup, t.coord_lookup),
                         f"{out}/rows")
     csv_cols = list(E.ENRICHED_COLUMNS[:5]) + ["school_type", "latitude", "longitude"]
-    (rows.orderBy("school_year", F.desc("merit_value"), "school_id")
-     .select("school_year", *csv_cols)
-     .write.partitionBy("school_year").options(**S.CSV_OPTIONS).csv(f"{out}/csv"))
+    S.write_enriched_csv_by_year(rows, f"{out}/csv", csv_cols)
     reports.ownership_counts(rows).write.parquet(f"{out}/ownership_counts")
     return rows.drop("source_file", "row_no")
 
@@ -512,9 +508,7 @@ def enrich_top_cached(spark: SparkSession, folder: str, k: int = 100,
     out = _out(spark, out_dir, "enrich_top_cached")
     rows = _materialize(E.enrich_top_cached(t.result_rows, t.address_lookup, t.coord_lookup, k),
                         f"{out}/rows")
-    (rows.orderBy("school_year", F.desc("merit_value"), "school_id")
-     .select("school_year", *E.ENRICHED_COLUMNS)
-     .write.partitionBy("school_year").options(**S.CSV_OPTIONS).csv(f"{out}/csv"))
+    S.write_enriched_csv_by_year(rows, f"{out}/csv", list(E.ENRICHED_COLUMNS))
     report = attach_coverage(reports.mean_score(rows), t)
     report.write.parquet(f"{out}/report")
     return rows.select(*E.TOP_COLUMNS)
@@ -526,16 +520,14 @@ def attach_coverage(df: DataFrame, t: Tables) -> DataFrame:
 
 # ------------------------------------------------------------ full enrichment
 
-def _full_outputs(spark: SparkSession, t: Tables, run: E.FullRun, out: str,
-                  scored: DataFrame) -> DataFrame:
-    """Write the grown lookups, rows, CSV, legend and report of a full run."""
+def _full_outputs(t: Tables, run: E.FullRun, out: str, scored: DataFrame,
+                  with_legend: bool) -> DataFrame:
+    """Write the grown lookups, rows, CSV, legend (binned runs) and report of a full run."""
     rows = _materialize(run.rows, f"{out}/rows")
     run.address_lookup.drop("added").write.parquet(f"{out}/address_lookup")
     run.coord_lookup.drop("added").write.parquet(f"{out}/coord_lookup")
-    (rows.orderBy("school_year", F.desc("merit_value"), "school_id")
-     .select("school_year", *E.ENRICHED_COLUMNS)
-     .write.partitionBy("school_year").options(**S.CSV_OPTIONS).csv(f"{out}/csv"))
-    if "merit_value" in rows.columns and "bucket" in rows.columns:
+    S.write_enriched_csv_by_year(rows, f"{out}/csv", list(E.ENRICHED_COLUMNS))
+    if with_legend:
         classify.legend_bins(rows).write.parquet(f"{out}/legend")
     hits = reports.flag_cache_hits(scored, t.address_lookup)
     reports.enrichment_report(scored, rows, hits, run.addresses).write.parquet(f"{out}/report")
@@ -548,21 +540,23 @@ def _keeper(out: str):
 
 
 def enrich_full(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Resolve and colour every scored school; write grown lookups, CSV, legend and report."""
     t = Tables(spark, folder)
     out = _out(spark, out_dir, "enrich_full")
     run = E.enrich_full(t.result_rows, t.address_lookup, t.school_pages, t.coord_lookup,
                         t.gazetteer, keep=_keeper(out))
-    rows = _full_outputs(spark, t, run, out, ingest.scored_rows(t.result_rows))
+    rows = _full_outputs(t, run, out, ingest.scored_rows(t.result_rows), with_legend=True)
     return rows.select(*E.FULL_COLUMNS)
 
 
 def enrich_top_full(spark: SparkSession, folder: str, k: int = 100,
                     out_dir: str | None = None) -> DataFrame:
+    """Resolve each year's k best rows with the street cascade; colour them by bands."""
     t = Tables(spark, folder)
     out = _out(spark, out_dir, "enrich_top_full")
     run = E.enrich_top_full(t.result_rows, t.address_lookup, t.school_pages, t.coord_lookup,
                             t.gazetteer, k, keep=_keeper(out))
-    rows = _full_outputs(spark, t, run, out, E.top_scored(t.result_rows, k))
+    rows = _full_outputs(t, run, out, E.top_scored(t.result_rows, k), with_legend=False)
     return rows.select(*E.TOP_COLUMNS)
 
 
