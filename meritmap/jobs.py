@@ -171,6 +171,12 @@ def rank_within_municipality(spark: SparkSession, folder: str) -> DataFrame:
                          "merit_value", "group_size")
 
 
+def unit_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Per unit and school year: score, rank in its municipality and map colour."""
+    t = Tables(spark, folder)
+    return E.unit_history(t.result_rows, t.address_lookup, t.coord_lookup)
+
+
 # ------------------------------------------------------------- cached lookups
 
 def lookup_misses(spark: SparkSession, folder: str) -> DataFrame:

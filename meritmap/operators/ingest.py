@@ -89,12 +89,12 @@ def latest_result_per_school(result_rows: DataFrame) -> DataFrame:
     scored = scored_rows(result_rows)
     order = F.struct("loaded_at", "source_file", "row_no")
     keep = F.struct("school_name", "municipality", "municipality_code", "merit_value",
-                    "source_file", "loaded_at")
+                    "source_file", "row_no", "loaded_at")
     latest = scored.groupBy("school_id", "school_year").agg(
         F.max_by(keep, order).alias("v"), F.count(F.lit(1)).alias("versions"))
     return latest.select("school_id", "school_year", "v.school_name", "v.municipality",
                          "v.municipality_code", "v.merit_value", "v.source_file",
-                         "v.loaded_at", "versions")
+                         "v.row_no", "v.loaded_at", "versions")
 
 
 def normalize_school_ids(result_rows: DataFrame, address_lookup: DataFrame,
@@ -202,12 +202,14 @@ SELECT school_id, school_year, school_name, municipality, merit_value, source_fi
          count(*) OVER (PARTITION BY school_id, school_year) AS versions
   FROM scored) WHERE rn = 1"""
 
-RANK_WITHIN_MUNICIPALITY_SQL = SCORED_PREFIX + """,
-latest AS (
+# The latest loaded version of each unit's result per school year, over ``scored``.
+LATEST_CTE = """latest AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY school_id, school_year
                                  ORDER BY loaded_at DESC, source_file DESC, row_no DESC) AS rn
-    FROM scored) WHERE rn = 1)
+    FROM scored) WHERE rn = 1)"""
+
+RANK_WITHIN_MUNICIPALITY_SQL = SCORED_PREFIX + ",\n" + LATEST_CTE + """
 SELECT municipality_code, school_year,
        row_number() OVER (PARTITION BY municipality_code, school_year
                           ORDER BY merit_value DESC, school_id) AS rank,

@@ -58,6 +58,7 @@ ORACLE_SQL: dict[str, str] = {
     "lookup_key_collisions": reports.LOOKUP_KEY_COLLISIONS_SQL,
     "unlocated_schools": reports.UNLOCATED_SCHOOLS_SQL,
     "score_trend": ingest.SCORE_TREND_SQL,
+    "unit_history": enrich.UNIT_HISTORY_SQL,
     "import_address_lookup": cache_dumps.IMPORT_ADDRESS_LOOKUP_SQL,
     "import_coord_lookup": cache_dumps.IMPORT_COORD_LOOKUP_SQL,
     "lookup_conflicts": cache_dumps.LOOKUP_CONFLICTS_SQL,

@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meritmap.functions.keys import lookup_key
-from meritmap.functions.style import (PALETTE, ownership_label, ownership_shape, popup,
-                                      ranked_popup, threshold_band)
+from meritmap.functions.style import (PALETTE, bucket_color, ownership_label, ownership_shape,
+                                      popup, ranked_popup, threshold_band)
 from meritmap.operators import lookups as L
 from meritmap.operators.classify import add_buckets, bucket_rows
-from meritmap.operators.ingest import SCORED_PREFIX, score_order, scored_rows, top_k_rows
+from meritmap.operators.ingest import (LATEST_CTE, SCORED_PREFIX, latest_result_per_school,
+                                       score_order, scored_rows, top_k_rows)
 from meritmap.operators.lookups import LOCATED_CTE
 from meritmap.operators.ranking import rank_rows
 
@@ -202,6 +203,39 @@ def enrich_top_full(result_rows: DataFrame, address_lookup: DataFrame,
                       gazetteer, with_street=True, keep=keep)
     run.rows = run.rows.withColumn("band", threshold_band(F.col("merit_value"))).select(
         *TOP_COLUMNS, "source_file", "row_no")
+
+
+UNIT_HISTORY_COLUMNS = ("school_id", "school_year", "school_name", "municipality",
+                        "municipality_code", "merit_value", "rank", "group_size",
+                        "bucket", "color")
+
+
+def unit_history(result_rows: DataFrame, address_lookup: DataFrame,
+                 coord_lookup: DataFrame) -> DataFrame:
+    """One row per unit and school year for a school's own page.
+
+    Each row is the latest loaded version of the unit's result that year, its
+    rank among the latest versions of every unit of the same municipality and
+    year (best score first, ties by unit id) with the size of that group, and
+    the bucket and colour the map draws that same version in.  Bucket and
+    colour are null when the lookups do not locate the version.
+
+    The municipal rank runs through the skew-safe ranking, so one large
+    municipality is still spread over many tasks.  Copies of a whole row share
+    their bucket and colour, so the located side is reduced to one row per
+    version map-side before the join, which is hash-partitioned on the same
+    keys as that reduction.
+    """
+    latest = latest_result_per_school(result_rows)
+    ranked = rank_rows(latest, ["municipality_code", "school_year"],
+                       [F.desc("merit_value"), F.asc("school_id")], total_col="group_size")
+    version = ["school_id", "school_year", "source_file", "row_no"]
+    # An integer max keeps the reduction a hash aggregate; the colour follows the bucket.
+    buckets = (bucket_rows(located_cached(result_rows, address_lookup, coord_lookup))
+               .groupBy(*version).agg(F.max("bucket").alias("bucket")))
+    joined = ranked.join(buckets, on=version, how="left")
+    return joined.withColumn("color", bucket_color(F.col("bucket"))).select(
+        *UNIT_HISTORY_COLUMNS)
     return run
 
 
@@ -410,3 +444,16 @@ top_located AS (
   WHERE a.address IS NOT NULL AND a.address <> '' AND c.latitude IS NOT NULL)
 """ + "\nUNION ALL\n".join(_sql_layer(s) for s in ("merit", "ranked", "typed", "typed_ranked",
                                                    "plain"))
+
+UNIT_HISTORY_SQL = ENRICHED_PREFIX + ",\n" + LATEST_CTE + """,
+versions AS (SELECT DISTINCT school_id, school_year, source_file, row_no, bucket, color
+             FROM colored)
+SELECT l.school_id, l.school_year, l.school_name, l.municipality, l.municipality_code,
+       l.merit_value,
+       row_number() OVER (PARTITION BY l.municipality_code, l.school_year
+                          ORDER BY l.merit_value DESC, l.school_id) AS rank,
+       count(*) OVER (PARTITION BY l.municipality_code, l.school_year) AS group_size,
+       v.bucket, v.color
+FROM latest l LEFT JOIN versions v
+  ON l.school_id = v.school_id AND l.school_year = v.school_year
+ AND l.source_file = v.source_file AND l.row_no = v.row_no"""
