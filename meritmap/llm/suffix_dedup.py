@@ -29,7 +29,7 @@ from meritmap.session import scratch_path
 #: Bytes of the shortest passage that counts as a repeat.
 LENGTH = 50
 #: Bytes of the strings among which a window's anchor is chosen.
-ANCHOR = 20
+ANCHOR = 28
 #: Distinct segments of one anchor that are sorted together; beyond that, its
 #: windows are grouped one by one instead.
 GROUP_SEGMENTS = 5_000
@@ -53,7 +53,7 @@ def earlier_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         keys, _, text, _ = anchored(rows.column("text"), length)
         return keys, text, keys[:0]
 
-    hits = repeated_keys(docs, "text", anchors, size, 0.07, width)
+    hits = repeated_keys(docs, "text", anchors, size, 0.1, width)
     hits = hits.groupBy("doc_id").agg(F.flatten(F.collect_list("keys")).alias("keys"))
     # Of equal texts only the first takes part below; the others go whole.
     first = docs.where(F.octet_length("text") >= length).groupBy(F.md5("text").alias("print")).agg(
