@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meritmap.llm.key_exchange import key_width, repeated_keys, total_text_bytes
@@ -159,79 +159,86 @@ def near_duplicates(docs: DataFrame, percent: int = 85, length: int = 4) -> Data
     shared = repeated_keys(docs, "text", cells, size, 0.07, key_width(size))
     path = scratch_path(spark, "shared-cells")
     (shared.join(stands.select("doc_id", "spare"), "doc_id")
-     .select("doc_id", "spare", F.explode("keys").alias("key")).distinct().write.parquet(path))
+     .select("doc_id", "spare", "key").distinct().write.parquet(path))
     shared = spark.read.parquet(path)
     holders = shared.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = shared.join(holders, "key")
+    # Similar sets agree on more cells than either can do without.  If each leaves
+    # out that many, the most widely held first, both still keep the rarest of them.
+    common_first = Window.partitionBy("doc_id").orderBy(F.desc("n"), "key")
+    path = scratch_path(spark, "cells")
+    (shared.join(holders, "key").withColumn("order", F.row_number().over(common_first))
+     .where(F.col("order") > F.col("spare")).select("doc_id", "key", "n").write.parquet(path))
+    shared = spark.read.parquet(path)
     few = shared.where(F.col("n") <= CELL_HOLDERS).select("doc_id", "key")
     pairs = (few.withColumnRenamed("doc_id", "a").join(few.withColumnRenamed("doc_id", "b"), "key")
              .where("a < b").select("a", "b").distinct())
-    links = _similar(docs, stands, pairs, bands, length)
+    pairs = _alike(stands, pairs, bands)
+    many = shared.where(F.col("n") > CELL_HOLDERS).select("doc_id", "key")
 
-    # A document with enough other cells can do without those that very many hold.
-    many = shared.where(F.col("n") > CELL_HOLDERS)
-    bound = many.groupBy("doc_id").agg(F.count(F.lit(1)).alias("held"), F.first("spare").alias("spare")).where("held > spare")
-    waiting = many.join(bound.select("doc_id"), "doc_id").select("doc_id", "key")
-    links = _by_pivots(docs, stands, waiting, links, bands, length)
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in slices(batch, "text"):
+                found = [x.view(np.int64) for x in shingle_sets(rows.column("text"), length)]
+                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(found, pa.list_(pa.int64()))], names=["doc_id", "items"])
+
+    wanted = scratch_path(spark, "compared")
+    (pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).unionByName(many.select("doc_id")).distinct().write.parquet(wanted))
+    path = scratch_path(spark, "sets")
+    (docs.join(spark.read.parquet(wanted), "doc_id").select("doc_id", "text")
+     .mapInArrow(sets, "doc_id long, items array<long>").write.parquet(path))
+    items = spark.read.parquet(path)
+    links = _by_pivots(items, stands, many, _linked(items, pairs, bands), bands)
     groups = connected_components(links)
     return (classes.join(groups.withColumnRenamed("node", "class_id"), "class_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "class_id").alias("component_id")))
 
 
-def _similar(docs: DataFrame, stands: DataFrame, pairs: DataFrame, bands: Bands, length: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar, written down."""
-    spark, p = docs.sparkSession, bands.percent
+def _alike(stands: DataFrame, pairs: DataFrame, bands: Bands) -> DataFrame:
+    """The pairs (a, b) whose sizes and sketches of bits allow similar sets, written down."""
+    p = bands.percent
     left = stands.select(F.col("doc_id").alias("a"), F.col("n_shingles").alias("na"), F.col("sketch").alias("sa"))
     right = stands.select(F.col("doc_id").alias("b"), F.col("n_shingles").alias("nb"), F.col("sketch").alias("sb"))
     distance = F.expr("aggregate(zip_with(sa, sb, (x, y) -> bit_count(x ^ y)), 0, (n, x) -> n + x)")
-    path = scratch_path(spark, "candidates")
+    path = scratch_path(stands.sparkSession, "candidates")
     (pairs.join(left, "a").join(right, "b")
      .where(f"100 * least(na, nb) >= {p} * greatest(na, nb)")
      .where(distance * (100 + p) <= (F.col("na") + F.col("nb")) * (100 - p))
      .select("a", "b").write.parquet(path))
-    pairs = spark.read.parquet(path)
-    wanted = scratch_path(spark, "compared")
-    pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().write.parquet(wanted)
+    return stands.sparkSession.read.parquet(path)
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in slices(batch, "text"):
-                found = [x.view(np.int64) for x in shingle_sets(rows.column("text"), length)]
-                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(found, pa.list_(pa.int64()))], names=["doc_id", "items"])
 
-    path = scratch_path(spark, "sets")
-    (docs.join(spark.read.parquet(wanted), "doc_id").select("doc_id", "text")
-     .mapInArrow(sets, "doc_id long, items array<long>").write.parquet(path))
-    items = spark.read.parquet(path)
+def _linked(items: DataFrame, pairs: DataFrame, bands: Bands) -> DataFrame:
+    """The pairs whose sets are similar, written down."""
     both = (pairs.join(items.select(F.col("doc_id").alias("a"), F.col("items").alias("ia")), "a")
             .join(items.select(F.col("doc_id").alias("b"), F.col("items").alias("ib")), "b")
             .select("a", "b", F.size(F.array_intersect("ia", "ib")).cast("long").alias("common"),
                     (F.size("ia") + F.size("ib")).cast("long").alias("total")))
-    path = scratch_path(spark, "links")
-    both.where(f"100 * common >= {p} * (total - common)").select("a", "b").write.parquet(path)
-    return spark.read.parquet(path)
+    path = scratch_path(items.sparkSession, "links")
+    both.where(f"100 * common >= {bands.percent} * (total - common)").select("a", "b").write.parquet(path)
+    return items.sparkSession.read.parquet(path)
 
 
-def _by_pivots(docs: DataFrame, stands: DataFrame, waiting: DataFrame, links: DataFrame,
-               bands: Bands, length: int) -> DataFrame:
+def _by_pivots(items: DataFrame, stands: DataFrame, waiting: DataFrame, links: DataFrame, bands: Bands) -> DataFrame:
     """Add the links among documents that share cells with very many others.
 
-    In each pass every cell compares one holder, its pivot, with those holders
-    not yet connected to it, and then needs it no more.  Pivots come from the
-    cell's smallest group, so near copies of one text are done at once.
+    In each pass every cell compares some holders, its pivots, with all holders
+    not yet connected to them, and then needs the pivots no more.  They come from
+    the cell's smallest groups: once most copies of a text are connected, only
+    the stragglers are compared.  Each pass takes four times as many pivots.
     """
-    waiting = waiting.checkpoint(eager=True)
+    waiting, pivots = waiting.checkpoint(eager=True), 1
     while not waiting.isEmpty():
-        groups = connected_components(links)
-        labelled = (waiting.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        groups = connected_components(links).withColumnRenamed("node", "doc_id")
+        labelled = (waiting.join(groups, "doc_id", "left")
                     .select("key", "doc_id", F.coalesce("component", "doc_id").alias("component")))
-        sizes = labelled.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("pivot"))
-        pivots = sizes.groupBy("key").agg(
-            F.count(F.lit(1)).alias("groups"), F.min(F.struct("n", "pivot", "component")).alias("p")).where(
-            "groups > 1").select("key", "p.pivot", F.col("p.component").alias("own"))
-        met = labelled.join(pivots, "key").checkpoint(eager=True)
-        pairs = met.where("component != own").select(
+        sizes = labelled.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
+        open_cells = sizes.groupBy("key").agg(F.count(F.lit(1)).alias("groups")).where("groups > 1").select("key")
+        ranked = labelled.join(sizes, ["key", "component"]).join(open_cells, "key").withColumn(
+            "order", F.row_number().over(Window.partitionBy("key").orderBy("n", "component", "doc_id"))).checkpoint(eager=True)
+        chosen = ranked.where(F.col("order") <= pivots).select("key", F.col("doc_id").alias("pivot"), F.col("component").alias("own"))
+        pairs = ranked.join(chosen, "key").where("component != own").select(
             F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b")).distinct()
-        links = links.unionByName(_similar(docs, stands, pairs, bands, length))
-        waiting = met.where("doc_id != pivot").select("doc_id", "key").checkpoint(eager=True)
+        links = links.unionByName(_linked(items, _alike(stands, pairs, bands), bands))
+        waiting = ranked.where(F.col("order") > pivots).select("doc_id", "key")
+        pivots *= 4
     return links

@@ -68,13 +68,12 @@ def total_text_bytes(docs: DataFrame, text: str = "text") -> int:
 
 
 def repeated_keys(docs: DataFrame, body: str, make_keys: Keys, total_bytes: int,
-                  keys_per_byte: float, width: int) -> DataFrame:
-    """(doc_id, keys): for each document, its keys that occur elsewhere too.
+                  keys_per_byte: float, width: int, repeated: bool = True) -> DataFrame:
+    """(doc_id, key): each document's keys that occur elsewhere too, or those that do not.
 
     ``docs`` has a long ``doc_id`` and the column ``body`` that the keys are
-    made of; rows where it is null have no keys.  ``keys`` is an array of keys
-    shortened to ``width`` bits; short keys can meet by chance, so the caller
-    then verifies.  A document may have several rows.
+    made of; rows where it is null have no keys.  Keys are shortened to
+    ``width`` bits; short keys can meet by chance, so the caller then verifies.
     """
     split = min(width - 1, max(0, int(total_bytes * keys_per_byte / RANGE_KEYS)).bit_length())
 
@@ -92,7 +91,7 @@ def repeated_keys(docs: DataFrame, body: str, make_keys: Keys, total_bytes: int,
                 keys, text, loose = (np.concatenate(x) for x in zip(*found))
                 number += 1
                 yield from _messages(shortened(keys, width), text, shortened(loose, width), ids,
-                                     width - split, number)
+                                     width - split, number, repeated)
 
     def receive(key: tuple, rows: pa.Table) -> pa.Table:
         docs_of, keys_of, alone = [], [], []
@@ -112,14 +111,15 @@ def repeated_keys(docs: DataFrame, body: str, make_keys: Keys, total_bytes: int,
             keys, owner = np.concatenate(keys_of), np.concatenate(docs_of)
             everything = np.sort(np.concatenate([keys, *alone]))
             twice = np.unique(everything[1:][everything[1:] == everything[:-1]])
-            hit = _member(keys, twice)
+            hit = _member(keys, twice) == repeated
             out_docs.append(owner[hit])
             out_keys.append(keys[hit])
-        return _by_document(out_docs, out_keys)
+        return pa.table({"doc_id": np.concatenate(out_docs or [np.zeros(0, np.int64)]),
+                         "key": np.concatenate(out_keys or [np.zeros(0, np.uint64)]).astype(np.int64)})
 
     sent = docs.select(F.col("doc_id").cast("long").alias("doc_id"), body).where(F.col(body).isNotNull()).mapInArrow(
         send, "part long, docs binary, owner binary, keys binary, loose binary, known binary")
-    return sent.groupBy("part").applyInArrow(receive, "doc_id long, keys array<long>")
+    return sent.groupBy("part").applyInArrow(receive, "doc_id long, key long")
 
 
 def _member(values: np.ndarray, among: np.ndarray) -> np.ndarray:
@@ -130,7 +130,7 @@ def _member(values: np.ndarray, among: np.ndarray) -> np.ndarray:
 
 
 def _messages(keys: np.ndarray, text: np.ndarray, loose: np.ndarray, ids: np.ndarray,
-              shift: int, number: int) -> Iterator[pa.RecordBatch]:
+              shift: int, number: int, repeated: bool) -> Iterator[pa.RecordBatch]:
     """One row for each range of keys, and one with the keys already known to repeat."""
     everything = np.sort(np.concatenate([keys, loose]) if len(loose) else keys)
     if not len(everything):
@@ -162,18 +162,9 @@ def _messages(keys: np.ndarray, text: np.ndarray, loose: np.ndarray, ids: np.nda
         if b[i + 1] > b[i]:
             values["loose"] = _sorted_out(rest[b[i]:b[i + 1]])
         row(**values)
-    if known.any():
+    if repeated and known.any():
         holders, index = np.unique(text[known], return_inverse=True)
         row(part=int(parts[number % len(parts)]), docs=ids[holders].tobytes(), owner=packed(index), known=packed(keys[known]))
     kinds = [pa.int64()] + [pa.binary()] * 5
     yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(columns.values(), kinds)], names=list(columns))
 
-
-def _by_document(docs: list[np.ndarray], keys: list[np.ndarray]) -> pa.Table:
-    doc = np.concatenate(docs) if docs else np.zeros(0, np.int64)
-    key = (np.concatenate(keys) if keys else np.zeros(0, np.uint64)).astype(np.int64)
-    order = np.argsort(doc, kind="stable")
-    doc, key = doc[order], key[order]
-    first = np.flatnonzero(np.concatenate([[True], doc[1:] != doc[:-1]])) if len(doc) else np.zeros(0, np.int64)
-    lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(doc)), pa.int32()), pa.array(key, pa.int64()))
-    return pa.table({"doc_id": pa.array(doc[first], pa.int64()), "keys": lists})

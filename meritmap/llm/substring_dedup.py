@@ -53,7 +53,7 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
         return keys[aligned], text[aligned], keys[~aligned]
 
     hits = repeated_keys(docs, "text", index_and_probes, size, 0.2, width)
-    hits = hits.groupBy("doc_id").agg(F.flatten(F.collect_list("keys")).alias("keys"))
+    hits = hits.groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -85,21 +85,23 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
         keys = data.view(np.uint64) if len(data) else np.zeros(0, np.uint64)
         return keys, np.repeat(np.arange(rows.num_rows), np.diff(bounds) // 8), keys[:0]
 
-    repeats = repeated_keys(candidates, "windows", each_window, total_text_bytes(candidates, "windows"), 0.125, 63)
-    repeats = repeats.groupBy("doc_id").agg(F.flatten(F.collect_list("keys")).alias("keys"))
+    # Most candidates do repeat, so those that do not are the shorter answer.
+    single = repeated_keys(candidates, "windows", each_window, total_text_bytes(candidates, "windows"), 0.125, 63, repeated=False)
+    single = single.groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             ranges = []
-            for at, keys, hit in zip(*(rows.column(c) for c in ("at", "windows", "keys"))):
+            for at, keys, alone in zip(*(rows.column(c) for c in ("at", "windows", "keys"))):
                 at = np.frombuffer(at.as_py(), np.int32)
                 keys = shortened(np.frombuffer(keys.as_py(), np.uint64), 63)
-                at = at[np.isin(keys, hit.values.to_numpy().astype(np.uint64))]
+                if alone.is_valid:
+                    at = at[~np.isin(keys, alone.values.to_numpy().astype(np.uint64))]
                 ranges.append(merged(at, window))
             yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(ranges, pa.list_(pa.int64()))], names=["doc_id", "ranges"])
 
-    return (candidates.join(repeats, "doc_id").select("doc_id", "at", "windows", "keys")
-            .mapInArrow(merge, "doc_id long, ranges array<long>"))
+    return (candidates.join(single, "doc_id", "left").select("doc_id", "at", "windows", "keys")
+            .mapInArrow(merge, "doc_id long, ranges array<long>").where(F.size("ranges") > 0))
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

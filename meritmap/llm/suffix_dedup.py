@@ -54,7 +54,7 @@ def earlier_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         return keys, text, keys[:0]
 
     hits = repeated_keys(docs, "text", anchors, size, 0.1, width)
-    hits = hits.groupBy("doc_id").agg(F.flatten(F.collect_list("keys")).alias("keys"))
+    hits = hits.groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
     # Of equal texts only the first takes part below; the others go whole.
     first = docs.where(F.octet_length("text") >= length).groupBy(F.md5("text").alias("print")).agg(
         F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"))
