@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meritmap.llm.key_exchange import key_width, repeated_keys, total_text_bytes
@@ -30,6 +30,8 @@ from meritmap.session import scratch_path
 SKETCH_PARTS = 16
 #: Holders of one cell that are compared directly; larger groups go by pivots.
 CELL_HOLDERS = 32
+#: 64-bit parts of the smaller sketch that goes with every cell.
+SMALL_PARTS = 4
 
 #: Bytes with A-Z counted as a-z.
 LOWERED = BYTE_VALUES.copy()
@@ -167,13 +169,15 @@ def near_duplicates(docs: DataFrame, percent: int = 85, length: int = 4) -> Data
     common_first = Window.partitionBy("doc_id").orderBy(F.desc("n"), "key")
     path = scratch_path(spark, "cells")
     (shared.join(holders, "key").withColumn("order", F.row_number().over(common_first))
-     .where(F.col("order") > F.col("spare")).select("doc_id", "key", "n").write.parquet(path))
+     .where(F.col("order") > F.col("spare")).select("doc_id", "key").write.parquet(path))
     shared = spark.read.parquet(path)
-    few = shared.where(F.col("n") <= CELL_HOLDERS).select("doc_id", "key")
-    pairs = (few.withColumnRenamed("doc_id", "a").join(few.withColumnRenamed("doc_id", "b"), "key")
-             .where("a < b").select("a", "b").distinct())
+    holders = shared.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    small = F.expr(f"transform(sequence(1, {SMALL_PARTS}), i -> aggregate(filter(sketch, (x, j) -> j % {SMALL_PARTS} = i - 1), 0L, (a, x) -> a ^ x))")
+    shared = shared.join(holders, "key").join(stands.select("doc_id", F.col("n_shingles").alias("size"), small.alias("bits")), "doc_id")
+    few = shared.where(F.col("n") <= CELL_HOLDERS)
+    pairs = _met(few, few, bands).where("a < b").select("a", "b").distinct()
     pairs = _alike(stands, pairs, bands)
-    many = shared.where(F.col("n") > CELL_HOLDERS).select("doc_id", "key")
+    many = shared.where(F.col("n") > CELL_HOLDERS).select("doc_id", "key", "size", "bits")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -193,17 +197,32 @@ def near_duplicates(docs: DataFrame, percent: int = 85, length: int = 4) -> Data
             .select("doc_id", "n_shingles", F.coalesce("component", "class_id").alias("component_id")))
 
 
+def _differ(a: str, b: str) -> Column:
+    """The Hamming distance of two sketches, which the symmetric difference is never below."""
+    return F.expr(f"aggregate(zip_with({a}, {b}, (x, y) -> bit_count(x ^ y)), 0, (n, x) -> n + x)")
+
+
+def _possible(bands: Bands, distance: Column) -> Column:
+    """Whether sets of sizes na and nb can be similar if at least ``distance`` shingles differ."""
+    p = bands.percent
+    return (F.expr(f"100 * least(na, nb) >= {p} * greatest(na, nb)")
+            & (distance * (100 + p) <= (F.col("na") + F.col("nb")) * (100 - p)))
+
+
+def _met(left: DataFrame, right: DataFrame, bands: Bands) -> DataFrame:
+    """Pairs (a, b) of holders of one cell that may be similar."""
+    left = left.select("key", F.col("doc_id").alias("a"), F.col("size").alias("na"), F.col("bits").alias("sa"))
+    right = right.select("key", F.col("doc_id").alias("b"), F.col("size").alias("nb"), F.col("bits").alias("sb"))
+    return left.join(right, "key").where("a != b").where(_possible(bands, _differ("sa", "sb")))
+
+
 def _alike(stands: DataFrame, pairs: DataFrame, bands: Bands) -> DataFrame:
     """The pairs (a, b) whose sizes and sketches of bits allow similar sets, written down."""
-    p = bands.percent
     left = stands.select(F.col("doc_id").alias("a"), F.col("n_shingles").alias("na"), F.col("sketch").alias("sa"))
     right = stands.select(F.col("doc_id").alias("b"), F.col("n_shingles").alias("nb"), F.col("sketch").alias("sb"))
-    distance = F.expr("aggregate(zip_with(sa, sb, (x, y) -> bit_count(x ^ y)), 0, (n, x) -> n + x)")
     path = scratch_path(stands.sparkSession, "candidates")
     (pairs.join(left, "a").join(right, "b")
-     .where(f"100 * least(na, nb) >= {p} * greatest(na, nb)")
-     .where(distance * (100 + p) <= (F.col("na") + F.col("nb")) * (100 - p))
-     .select("a", "b").write.parquet(path))
+     .where(_possible(bands, _differ("sa", "sb"))).select("a", "b").write.parquet(path))
     return stands.sparkSession.read.parquet(path)
 
 
@@ -230,15 +249,16 @@ def _by_pivots(items: DataFrame, stands: DataFrame, waiting: DataFrame, links: D
     while not waiting.isEmpty():
         groups = connected_components(links).withColumnRenamed("node", "doc_id")
         labelled = (waiting.join(groups, "doc_id", "left")
-                    .select("key", "doc_id", F.coalesce("component", "doc_id").alias("component")))
+                    .select("key", "doc_id", "size", "bits", F.coalesce("component", "doc_id").alias("component")))
         sizes = labelled.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
         open_cells = sizes.groupBy("key").agg(F.count(F.lit(1)).alias("groups")).where("groups > 1").select("key")
         ranked = labelled.join(sizes, ["key", "component"]).join(open_cells, "key").withColumn(
             "order", F.row_number().over(Window.partitionBy("key").orderBy("n", "component", "doc_id"))).checkpoint(eager=True)
-        chosen = ranked.where(F.col("order") <= pivots).select("key", F.col("doc_id").alias("pivot"), F.col("component").alias("own"))
-        pairs = ranked.join(chosen, "key").where("component != own").select(
-            F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b")).distinct()
+        pairs = _met(ranked.where(F.col("order") <= pivots), ranked, bands).select(
+            F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        left, right = (groups.select(F.col("doc_id").alias(x), F.col("component").alias(f"c{x}")) for x in "ab")
+        pairs = pairs.join(left, "a", "left").join(right, "b", "left").where("ca is null or cb is null or ca != cb").select("a", "b")
         links = links.unionByName(_linked(items, _alike(stands, pairs, bands), bands))
-        waiting = ranked.where(F.col("order") > pivots).select("doc_id", "key")
+        waiting = ranked.where(F.col("order") > pivots).select("doc_id", "key", "size", "bits")
         pivots *= 4
     return links
