@@ -14,6 +14,7 @@ the symmetric difference in the same way, and then an exact comparison.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from meritmap.session import scratch_path
 
 #: Bits of the sketch that candidates are compared by, in 64-bit parts.
 SKETCH_PARTS = 16
-#: Holders of one cell that are compared directly; larger groups go by pivots.
+#: Holders of one cell that are all compared; larger groups are connected first.
 CELL_HOLDERS = 32
 #: 64-bit parts of the smaller sketch that goes with every cell.
 SMALL_PARTS = 4
@@ -172,12 +173,12 @@ def near_duplicates(docs: DataFrame, percent: int = 85, length: int = 4) -> Data
      .where(F.col("order") > F.col("spare")).select("doc_id", "key").write.parquet(path))
     shared = spark.read.parquet(path)
     holders = shared.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    small = F.expr(f"transform(sequence(1, {SMALL_PARTS}), i -> aggregate(filter(sketch, (x, j) -> j % {SMALL_PARTS} = i - 1), 0L, (a, x) -> a ^ x))")
-    shared = shared.join(holders, "key").join(stands.select("doc_id", F.col("n_shingles").alias("size"), small.alias("bits")), "doc_id")
+    small = [reduce(Column.bitwiseXOR, [F.col("sketch")[i] for i in range(part, SKETCH_PARTS, SMALL_PARTS)]).alias(f"s{part}")
+             for part in range(SMALL_PARTS)]
+    shared = shared.join(holders, "key").join(stands.select("doc_id", F.col("n_shingles").alias("size"), *small), "doc_id")
     few = shared.where(F.col("n") <= CELL_HOLDERS)
-    pairs = _met(few, few, bands).where("a < b").select("a", "b").distinct()
-    pairs = _alike(stands, pairs, bands)
-    many = shared.where(F.col("n") > CELL_HOLDERS).select("doc_id", "key", "size", "bits")
+    pairs = _alike(stands, _met(few.drop("n"), few.drop("n"), bands), bands)
+    many = shared.where(F.col("n") > CELL_HOLDERS).drop("n")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -191,38 +192,41 @@ def near_duplicates(docs: DataFrame, percent: int = 85, length: int = 4) -> Data
     (docs.join(spark.read.parquet(wanted), "doc_id").select("doc_id", "text")
      .mapInArrow(sets, "doc_id long, items array<long>").write.parquet(path))
     items = spark.read.parquet(path)
-    links = _by_pivots(items, stands, many, _linked(items, pairs, bands), bands)
+    links = _among_many(items, stands, many, _linked(items, pairs, bands), bands)
     groups = connected_components(links)
     return (classes.join(groups.withColumnRenamed("node", "class_id"), "class_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "class_id").alias("component_id")))
 
 
-def _differ(a: str, b: str) -> Column:
-    """The Hamming distance of two sketches, which the symmetric difference is never below."""
-    return F.expr(f"aggregate(zip_with({a}, {b}, (x, y) -> bit_count(x ^ y)), 0, (n, x) -> n + x)")
-
-
-def _possible(bands: Bands, distance: Column) -> Column:
-    """Whether sets of sizes na and nb can be similar if at least ``distance`` shingles differ."""
+def _possible(bands: Bands, a: Column, b: Column, distance: Column) -> Column:
+    """Whether sets of sizes a and b can be similar if at least ``distance`` shingles differ."""
     p = bands.percent
-    return (F.expr(f"100 * least(na, nb) >= {p} * greatest(na, nb)")
-            & (distance * (100 + p) <= (F.col("na") + F.col("nb")) * (100 - p)))
+    return (100 * F.least(a, b) >= p * F.greatest(a, b)) & (distance * (100 + p) <= (a + b) * (100 - p))
 
 
-def _met(left: DataFrame, right: DataFrame, bands: Bands) -> DataFrame:
-    """Pairs (a, b) of holders of one cell that may be similar."""
-    left = left.select("key", F.col("doc_id").alias("a"), F.col("size").alias("na"), F.col("bits").alias("sa"))
-    right = right.select("key", F.col("doc_id").alias("b"), F.col("size").alias("nb"), F.col("bits").alias("sb"))
-    return left.join(right, "key").where("a != b").where(_possible(bands, _differ("sa", "sb")))
+def _met(left: DataFrame, right: DataFrame, bands: Bands, unlike: bool = False) -> DataFrame:
+    """Pairs (a, b), a smaller, of holders of one cell that may be similar.
+
+    With ``unlike``, only those of different components.
+    """
+    names = [c for c in right.columns if c != "key"]
+    right = right.select("key", *[F.col(c).alias(f"other_{c}") for c in names])
+    distance = reduce(Column.__add__, [F.bit_count(F.col(f"s{i}").bitwiseXOR(F.col(f"other_s{i}"))) for i in range(SMALL_PARTS)])
+    possible = _possible(bands, F.col("size"), F.col("other_size"), distance) & (F.col("doc_id") != F.col("other_doc_id"))
+    if unlike:
+        possible &= F.col("component") != F.col("other_component")
+    return left.join(right, "key").where(possible).select(
+        F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b")).distinct()
 
 
 def _alike(stands: DataFrame, pairs: DataFrame, bands: Bands) -> DataFrame:
     """The pairs (a, b) whose sizes and sketches of bits allow similar sets, written down."""
     left = stands.select(F.col("doc_id").alias("a"), F.col("n_shingles").alias("na"), F.col("sketch").alias("sa"))
     right = stands.select(F.col("doc_id").alias("b"), F.col("n_shingles").alias("nb"), F.col("sketch").alias("sb"))
+    distance = F.expr("aggregate(zip_with(sa, sb, (x, y) -> bit_count(x ^ y)), 0, (n, x) -> n + x)")
     path = scratch_path(stands.sparkSession, "candidates")
     (pairs.join(left, "a").join(right, "b")
-     .where(_possible(bands, _differ("sa", "sb"))).select("a", "b").write.parquet(path))
+     .where(_possible(bands, F.col("na"), F.col("nb"), distance)).select("a", "b").write.parquet(path))
     return stands.sparkSession.read.parquet(path)
 
 
@@ -237,28 +241,22 @@ def _linked(items: DataFrame, pairs: DataFrame, bands: Bands) -> DataFrame:
     return items.sparkSession.read.parquet(path)
 
 
-def _by_pivots(items: DataFrame, stands: DataFrame, waiting: DataFrame, links: DataFrame, bands: Bands) -> DataFrame:
+def _among_many(items: DataFrame, stands: DataFrame, holders: DataFrame, links: DataFrame, bands: Bands) -> DataFrame:
     """Add the links among documents that share cells with very many others.
 
-    In each pass every cell compares some holders, its pivots, with all holders
-    not yet connected to them, and then needs the pivots no more.  They come from
-    the cell's smallest groups: once most copies of a text are connected, only
-    the stragglers are compared.  Each pass takes four times as many pivots.
+    First every holder of a cell is compared with one of them, which connects
+    most copies of one text.  Any link still missing has an end outside the cell's
+    largest component, so only those stragglers are compared with all holders.
     """
-    waiting, pivots = waiting.checkpoint(eager=True), 1
-    while not waiting.isEmpty():
-        groups = connected_components(links).withColumnRenamed("node", "doc_id")
-        labelled = (waiting.join(groups, "doc_id", "left")
-                    .select("key", "doc_id", "size", "bits", F.coalesce("component", "doc_id").alias("component")))
-        sizes = labelled.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
-        open_cells = sizes.groupBy("key").agg(F.count(F.lit(1)).alias("groups")).where("groups > 1").select("key")
-        ranked = labelled.join(sizes, ["key", "component"]).join(open_cells, "key").withColumn(
-            "order", F.row_number().over(Window.partitionBy("key").orderBy("n", "component", "doc_id"))).checkpoint(eager=True)
-        pairs = _met(ranked.where(F.col("order") <= pivots), ranked, bands).select(
-            F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        left, right = (groups.select(F.col("doc_id").alias(x), F.col("component").alias(f"c{x}")) for x in "ab")
-        pairs = pairs.join(left, "a", "left").join(right, "b", "left").where("ca is null or cb is null or ca != cb").select("a", "b")
-        links = links.unionByName(_linked(items, _alike(stands, pairs, bands), bands))
-        waiting = ranked.where(F.col("order") > pivots).select("doc_id", "key", "size", "bits")
-        pivots *= 4
-    return links
+    first = holders.groupBy("key").agg(F.min("doc_id").alias("doc_id"))
+    pairs = _met(holders.join(first, ["key", "doc_id"], "left_semi"), holders, bands)
+    links = links.unionByName(_linked(items, _alike(stands, pairs, bands), bands))
+    groups = connected_components(links).withColumnRenamed("node", "doc_id")
+    path = scratch_path(items.sparkSession, "holders")
+    holders.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")).write.parquet(path)
+    holders = items.sparkSession.read.parquet(path)
+    largest = (holders.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
+               .groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("largest")))
+    stragglers = holders.join(largest, "key").where("component != largest").drop("largest")
+    pairs = _met(stragglers, holders, bands, unlike=True)
+    return links.unionByName(_linked(items, _alike(stands, pairs, bands), bands))
