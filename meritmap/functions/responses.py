@@ -15,7 +15,9 @@ def first_location(status: Column, body: Column) -> Column:
     Other statuses, null or unparsable bodies, empty arrays and results without
     both coordinates are misses with null coordinates.
     """
-    results = F.from_json(body, RESULTS_SCHEMA)
+    # The parser would take a bare object as an array, and stop before trailing text.
+    array = F.when(F.trim(body).startswith("[") & F.trim(body).endswith("]"), body)
+    results = F.from_json(array, RESULTS_SCHEMA)
     loc = F.get(results, 0).getField("geometry").getField("location")
     lat, lng = loc.getField("lat"), loc.getField("lng")
     hit = (status == OK_STATUS) & lat.isNotNull() & lng.isNotNull()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A finite decimal number once every ',' has become '.': optional sign, digits
 # with an optional fraction (or a leading '.'), optional exponent.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # White space as Python's str.strip() sees it: the Unicode White_Space
 # property plus the four ASCII information separators.
@@ -40,8 +40,8 @@ def pad_code(c: Column) -> Column:
 
 def repair_float_code(c: Column) -> Column:
     """A code written as a number ('1234567.0') back to its 8-digit text."""
-    return F.when(c.rlike(r"^[0-9]+\.0$"),
-                  pad_code(F.regexp_replace(c, r"\.0$", ""))).otherwise(c)
+    return F.when(c.rlike(r"^[0-9]+\.0\z"),
+                  pad_code(F.regexp_replace(c, r"\.0\z", ""))).otherwise(c)
 
 
 def ingest_school_id(raw: Column) -> Column:
@@ -53,5 +53,5 @@ def ingest_school_id(raw: Column) -> Column:
 def canonical_code(raw: Column) -> Column:
     """Strict canonical 8-digit form: stripped, '.0' dropped, padded; non-digits null."""
     stripped = strip_white(raw)
-    digits = F.regexp_replace(stripped, r"\.0$", "")
-    return F.when(digits.rlike(r"^[0-9]+$"), pad_code(digits))
+    digits = F.regexp_replace(stripped, r"\.0\z", "")
+    return F.when(digits.rlike(r"^[0-9]+\z"), pad_code(digits))

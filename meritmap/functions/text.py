@@ -21,14 +21,14 @@ from pyspark.sql import functions as F
 from meritmap.functions.scores import WHITE, strip_white
 
 # Comments, and script or style elements with everything inside them.
-HIDDEN_BLOCKS = r"(?is)<!--.*?-->|<(script|style)\b[^>]*>.*?</\1\s*>"
+HIDDEN_BLOCKS = r"(?is)<!--.*?-->|<(script|style)(?=[\s/>])[^>]*>.*?</\1\s*>"
 # An unterminated script or style element hides the rest of the page (an
 # unterminated comment stays text, as in the standard parser).
-UNTERMINATED_BLOCKS = r"(?is)<(script|style)\b[^>]*>.*\z"
+UNTERMINATED_BLOCKS = r"(?is)<(script|style)(?=[\s/>])[^>]*>.*\z"
 # Doctype and other declarations, and processing instructions.
 DECLARATIONS = r"(?s)<![^>]*>|<\?[^>]*>"
-# Start and end tags; quoted attribute values may contain '>'.
-TAGS = r"""(?s)</?[A-Za-z][^\s/>]*+(?:[^>"']++|"[^"]*+"|'[^']*+')*+>|</>"""
+# Start and end tags; attribute values quoted after a '=' may contain '>'.
+TAGS = r"""(?s)</?[A-Za-z][^\s/>]*+(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')|=)*+>|</>"""
 
 LABEL = "Adress"
 # The fallback: the label, an optional colon, any white space (newlines

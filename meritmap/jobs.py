@@ -301,7 +301,7 @@ def latest_page_per_school(spark: SparkSession, folder: str) -> DataFrame:
 
 def address_drift(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    latest_ok = L.with_page_address(L.latest_fetch(t.school_pages, F.col("status") == 200))
+    latest_ok = L.latest_fetch(t.school_pages.where(F.col("status") == 200))
     return reports.address_drift(t.address_lookup, latest_ok).select(
         "school_unit_code", "cached_address", "page_address", "fetched_at")
 

@@ -16,17 +16,3 @@ def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     right = F.broadcast(one_row.withColumn("_one", F.lit(1)))
     return left.join(right, "_one", "inner").drop("_one")
 
-
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores before CPU-heavy per-row work.
-
-    A table stored as a few large files arrives in fewer splits than there are
-    cores; text extraction over it would then run on a few tasks.  Only in
-    that case are the rows redistributed round-robin; inputs that already have
-    enough splits (any table at scale) are left as they are, so no shuffle is
-    added there.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)

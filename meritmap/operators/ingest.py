@@ -19,11 +19,13 @@ SCORED_COLUMNS = ("school_id", "school_name", "municipality", "school_type", "me
 
 def select_canonical(result_rows: DataFrame) -> DataFrame:
     """Every results row under canonical names, with its school id as repaired text and
-    its parsed score (either may be null)."""
+    its parsed score (either may be null).  The ownership is 'Unknown' only when the
+    input has no such column at all."""
+    owner = F.col("owner_type") if "owner_type" in result_rows.columns else F.lit("Unknown")
     return result_rows.select(
         ingest_school_id(F.col("school_unit_code")).alias("school_id"),
         "school_name", "municipality", "municipality_code",
-        F.col("owner_type").alias("school_type"),
+        owner.alias("school_type"),
         parse_decimal_comma(F.col("merit_raw")).alias("merit_value"),
         "school_year", "source_file", "row_no", "loaded_at",
         "school_unit_code", "merit_raw")

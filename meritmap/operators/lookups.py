@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from meritmap.functions.keys import geocode_candidates, has_text, lookup_key
 from meritmap.functions.text import extract_address, with_page_text
-from meritmap.operators.combine import spread_for_cpu
 from meritmap.operators.ingest import SCORED_PREFIX, SQL_WHITE
 
 
@@ -105,41 +104,38 @@ def accept_pages(school_pages: DataFrame) -> DataFrame:
 
 def text_pages(school_pages: DataFrame) -> DataFrame:
     """Successful fetches with their visible text."""
-    ok = spread_for_cpu(school_pages.where((F.col("status") == 200) & F.col("html").isNotNull()))
+    ok = school_pages.where((F.col("status") == 200) & F.col("html").isNotNull())
     return with_page_text(ok.select("fetch_id", "school_unit_code", "html"), "html",
                           "text").drop("html")
 
 
 def page_addresses(school_pages: DataFrame) -> DataFrame:
     """Every fetch with the address its page gives (null unless status 200), in one pass."""
-    pages = spread_for_cpu(school_pages.select("fetch_id", "school_unit_code", "fetched_at",
-                                               "status", "html"))
+    pages = school_pages.select("fetch_id", "school_unit_code", "fetched_at", "status", "html")
     return with_page_address(pages).select("fetch_id", "school_unit_code", "fetched_at",
-                                           "address")
+                                           "status", "address")
 
 
-def latest_fetch(school_pages: DataFrame, where=None) -> DataFrame:
-    """Each unit's latest fetch (latest fetched_at, then highest fetch_id).
+def latest_fetch(school_pages: DataFrame) -> DataFrame:
+    """Each unit's latest fetch (latest fetched_at, then highest fetch_id) with its address.
 
-    A grouped max_by reduces the fetches of a unit map-side, so a unit fetched
-    again and again is not funnelled through one task; only the winning page
-    per unit and task crosses the shuffle.  Adds ``fetches`` (all rows of the
-    unit, before ``where``).
+    Addresses are extracted while the pages are scanned, so no page body is
+    sorted or shuffled.  A grouped max_by reduces the fetches of a unit
+    map-side, so a unit fetched again and again is not funnelled through one
+    task.  Adds ``fetches`` (all rows of the unit).
     """
-    pages = school_pages if where is None else school_pages.where(where)
-    pick = F.struct("fetch_id", "fetched_at", "status", "html")
-    latest = pages.groupBy("school_unit_code").agg(
+    pick = F.struct("fetch_id", "fetched_at", "status", "address")
+    latest = page_addresses(school_pages).groupBy("school_unit_code").agg(
         F.max_by(pick, F.struct("fetched_at", "fetch_id")).alias("f"),
         F.count(F.lit(1)).alias("fetches"))
     return latest.select("school_unit_code", "f.fetch_id", "f.fetched_at", "f.status",
-                         "f.html", "fetches")
+                         "f.address", "fetches")
 
 
 def with_page_address(fetches: DataFrame) -> DataFrame:
     """Add ``address`` extracted from ``html`` for status-200 rows; null otherwise.
 
-    Text extraction is applied only to the rows passed in (typically one
-    latest fetch per unit), not to every stored page.
+    Only the rows passed in are extracted, and only those with a page.
     """
     ok = (F.col("status") == 200) & F.col("html").isNotNull()
     with_text = with_page_text(fetches.withColumn("_html", F.when(ok, F.col("html"))),
@@ -149,14 +145,14 @@ def with_page_address(fetches: DataFrame) -> DataFrame:
 
 
 def latest_page_per_school(school_pages: DataFrame) -> DataFrame:
-    latest = with_page_address(latest_fetch(school_pages))
+    latest = latest_fetch(school_pages)
     return latest.select("school_unit_code", "fetch_id", "fetched_at", "status", "fetches",
                          "address")
 
 
 def page_answers(school_pages: DataFrame) -> DataFrame:
     """One answer per fetched unit from its latest fetch: (school_id, address)."""
-    latest = with_page_address(latest_fetch(school_pages))
+    latest = latest_fetch(school_pages)
     return latest.select(F.col("school_unit_code").alias("school_id"), "address")
 
 
@@ -173,8 +169,7 @@ def resolve_addresses(scored: DataFrame, address_lookup: DataFrame,
     latest = latest_fetch(school_pages).join(
         todo.select(F.col("school_id").alias("school_unit_code")), "school_unit_code",
         "left_semi")
-    fetched = (with_page_address(latest)
-               .select(F.col("school_unit_code").alias("school_id"), "address")
+    fetched = (latest.select(F.col("school_unit_code").alias("school_id"), "address")
                .withColumn("fetched", F.lit(True)))
     out = (ids.join(cached, "school_id", "left")
            .join(fetched.withColumnRenamed("address", "page_address"), "school_id", "left"))

@@ -66,19 +66,21 @@ def flag_cache_hits(scored: DataFrame, address_lookup: DataFrame) -> DataFrame:
     first = scored.groupBy("school_id").agg(F.min(order_key).alias("_first"))
     cached = address_lookup.select(F.col("school_unit_code").alias("school_id"),
                                    F.lit(True).alias("_cached"))
-    rows = (scored.withColumn("_key", order_key)
-            .join(first, "school_id", "inner")
-            .join(cached, "school_id", "left"))
+    # One row of facts for each id, then a single join that Spark can split on a hot id.
+    facts = first.join(cached, "school_id", "left")
+    rows = scored.withColumn("_key", order_key).join(facts, "school_id", "inner")
     hit = F.coalesce(F.col("_cached"), F.lit(False)) | (F.col("_key") != F.col("_first"))
     later = rows.where(hit).select("school_id", "source_file", "row_no", F.lit(True).alias("hit"))
     # Exact copies of an uncached id's first row: the first copy is the miss,
-    # the others were met earlier in the run.  Copies are counted, not listed.
+    # the others were met earlier in the run.  Copies are counted, and listed
+    # again in blocks so that no array grows with their number.
     firsts = (rows.where(~hit).groupBy("school_id", "source_file", "row_no")
-              .agg(F.count(F.lit(1)).alias("_copies")))
-    firsts = firsts.select("school_id", "source_file", "row_no",
-                           F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_i"))
+              .agg(F.count(F.lit(1)).alias("_copies"))
+              .withColumn("_from", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1, F.lit(10_000))))
+              .withColumn("_i", F.explode(F.sequence(
+                  F.col("_from"), F.least(F.col("_from") + 9_999, F.col("_copies") - 1)))))
     return later.unionByName(
-        firsts.select("school_id", "source_file", "row_no", (F.col("_i") > 1).alias("hit")))
+        firsts.select("school_id", "source_file", "row_no", (F.col("_i") > 0).alias("hit")))
 
 
 def enrichment_report(processed_rows: DataFrame, mapped_rows: DataFrame,

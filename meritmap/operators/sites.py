@@ -1,12 +1,8 @@
 """Sites: units linked by a shared lookup key or identical coordinates.
 
 The links form a bipartite graph between units and *anchors* (a lookup key or
-an exact position).  Connected components are found by alternating minimum
-label propagation: each anchor takes the smallest label of its units, each
-unit the smallest label of its anchors, until no label changes.  Every step
-is a grouped minimum (combined map-side), so a crowded anchor shared by very
-many units costs no more than its rows, and no pairs of units are formed.
-Labels are checkpointed every round to keep the lineage short.
+an exact position).  No pairs of units are formed, so a crowded anchor shared by
+very many units costs no more than its rows.
 """
 
 from __future__ import annotations
@@ -14,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meritmap.session import checkpoint_root
+from meritmap.operators.components import connected_components
 
 
 def unit_anchor_links(located: DataFrame) -> DataFrame:
@@ -25,25 +21,14 @@ def unit_anchor_links(located: DataFrame) -> DataFrame:
     return by_key.unionByName(by_pos).distinct()
 
 
-def connected_units(links: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(school_id, site_id) where site_id is the smallest id of the component."""
-    checkpoint_root(links.sparkSession)
-    links = links.checkpoint(eager=True)
-    labels = links.select("school_id").distinct().withColumn("label", F.col("school_id"))
-    for _ in range(max_rounds):
-        anchor_labels = (links.join(labels, "school_id", "inner")
-                         .groupBy("anchor").agg(F.min("label").alias("alabel")))
-        new_labels = (links.join(anchor_labels, "anchor", "inner")
-                      .groupBy("school_id").agg(F.min("alabel").alias("label")))
-        new_labels = new_labels.checkpoint(eager=True)
-        changed = (new_labels.alias("n").join(labels.alias("o"), "school_id")
-                   .where(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = new_labels
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("label propagation did not converge")
-    return labels.withColumnRenamed("label", "site_id")
+def connected_units(links: DataFrame) -> DataFrame:
+    """(school_id, site_id) where site_id is the smallest id of the component.
+
+    Every unit is linked to the smallest unit of each of its anchors.
+    """
+    hubs = links.groupBy("anchor").agg(F.min("school_id").alias("hub"))
+    groups = connected_components(links.join(hubs, "anchor").select("school_id", "hub"), "school_id", "hub")
+    return groups.select(F.col("node").alias("school_id"), F.col("component").alias("site_id"))
 
 
 def colocated_sites(located: DataFrame) -> DataFrame:

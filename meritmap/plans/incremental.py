@@ -59,7 +59,7 @@ def retry_failed_lookups(address_lookup: DataFrame, school_pages: DataFrame) ->
     """Re-resolve remembered failures from each unit's latest fetch."""
     failed = address_lookup.where(F.col("address").isNull()).select("school_unit_code")
     latest = L.latest_fetch(school_pages).join(failed, "school_unit_code", "left_semi")
-    answers = L.with_page_address(latest).select(
+    answers = latest.select(
         "school_unit_code", F.col("address").alias("retried"))
     joined = address_lookup.select(*ADDRESS_COLUMNS).join(answers, "school_unit_code", "left")
     was_failed = F.col("address").isNull()
@@ -167,26 +167,54 @@ def _slice(col: str, batches: int, b: int):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(batches)) == b
 
 
+def _divided(spark: SparkSession, store: IncrementStore, scored: DataFrame, address_lookup: DataFrame,
+             school_pages: DataFrame, batches: int, prefix: str) -> tuple[int, DataFrame, DataFrame]:
+    """The number of slices, and the pending ids and their pages, written once by slice.
+
+    The first run decides; a restart takes what it saved, whatever it asks for,
+    because committed slices only mean the same keys under the same division.
+    """
+    path = f"{store.root}/{prefix}division.json"
+    saved = read_text_file(spark, path)
+    if saved is None:
+        addr, _ = current_lookups(store, address_lookup, spark.createDataFrame([], COORD_SCHEMA))
+        where = f"{store.root}/{prefix}pending-{uuid.uuid4().hex}"
+        pending = (scored.select("school_id").distinct()
+                   .join(addr.select(F.col("school_unit_code").alias("school_id")), "school_id", "left_anti"))
+        cut = F.pmod(F.xxhash64("school_id"), F.lit(batches)).alias("slice")
+        pending.select("school_id", cut).write.partitionBy("slice").parquet(f"{where}/ids")
+        ids = spark.read.schema("school_id string, slice int").parquet(f"{where}/ids")
+        (school_pages.join(ids.withColumnRenamed("school_id", "school_unit_code"), "school_unit_code")
+         .write.partitionBy("slice").parquet(f"{where}/pages"))
+        saved = json.dumps({"batches": batches, "pending": where})
+        write_text_file(spark, path, saved)
+    division = json.loads(saved)
+    ids = spark.read.schema("school_id string, slice int").parquet(f"{division['pending']}/ids")
+    pages = spark.read.schema(school_pages.withColumn("slice", F.lit(0)).schema).parquet(f"{division['pending']}/pages")
+    return division["batches"], ids, pages
+
+
 def grow_lookups(spark: SparkSession, store: IncrementStore, scored: DataFrame,
                  address_lookup: DataFrame, school_pages: DataFrame, coord_lookup: DataFrame,
                  gazetteer: DataFrame, batches: int, prefix: str = "",
                  stop_after: int | None = None) -> DataFrame:
     """Resolve every pending id, then every pending key, in committed slices.
 
-    Slices are fixed hash ranges of the key, so a restart skips committed
+    Slices are hash ranges of the key, fixed by the first run, so a restart skips committed
     slices and recomputes the pending keys of the others from the saved
     lookups: nothing is resolved twice and no key is saved twice.  Returns the
     per-id addresses (checkpointed), which the coordinate phase and the final
     rows share.
     """
     done = 0
+    batches, ids, pending_pages = _divided(spark, store, scored, address_lookup, school_pages, batches, prefix)
     for b in range(batches):
         name = f"{prefix}address-{b:05d}"
         if store.is_committed(name):
             continue
         addr, _ = current_lookups(store, address_lookup, coord_lookup)
-        part = scored.where(_slice("school_id", batches, b))
-        pages = school_pages.where(_slice("school_unit_code", batches, b))
+        part = ids.where(F.col("slice") == b)
+        pages = pending_pages.where(F.col("slice") == b)
         resolved = L.resolve_addresses(part, addr, pages)
         new = resolved.where(F.col("source") == "page").select(
             F.col("school_id").alias("school_unit_code"), "address")

@@ -96,7 +96,8 @@ def test_resumed_run_equals_one_run(spark):
     stops = 0
     while True:
         try:
-            rows = I.enrich_resume(*args, batches=3, stop_after=2)
+            # A restart may ask for another number of batches; the first one holds.
+            rows = I.enrich_resume(*args, batches=3 + stops, stop_after=2)
             break
         except I.Interrupted:
             stops += 1
