@@ -80,7 +80,7 @@ def profile(texts: pa.Array) -> dict[str, object]:
         "n_symbols": _sums(SYMBOLS[data], bounds),
         "n_dup_lines": np.bincount(of_line[later], minlength=len(texts)),
         "n_repeat_words": _sums(repeated, words),
-        "print": sequence_hashes(normal, words[:-1], words[1:]).view(np.int64),
+        "print": sequence_hashes(hashes, words[:-1], words[1:]).view(np.int64),
         "lines": pa.ListArray.from_arrays(pa.array(limits), pa.array(lines.view(np.int64))),
         "line_words": pa.ListArray.from_arrays(pa.array(limits), pa.array(size.astype(np.int64))),
     }
