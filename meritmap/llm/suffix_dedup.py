@@ -2,10 +2,11 @@
 
 A suffix array over a whole corpus would move every suffix.  Instead, every
 window of ``LENGTH`` bytes names an anchor: the smallest hash among the shorter
-strings inside it.  Equal windows name equal anchors, so only the surroundings
-of anchors held by several documents can repeat.  These segments, each sent
-once per distinct content with the smallest document that holds it, are grouped
-by anchor, and each group's suffixes are sorted:
+strings inside it.  A segment is a run of windows with one anchor.  Equal
+windows name equal anchors, so a window can only repeat in segments of its own
+anchor.  Hashes of all segments meet first (``segment_exchange``), which settles
+segments that an earlier document holds whole.  What is left are different
+segments of one anchor.  Only their texts are sent, and their suffixes sorted:
 
 1. only suffixes smaller than their successor are sorted directly;
 2. all others are induced from them by one scan over the buckets of first bytes;
@@ -21,7 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meritmap.llm.key_exchange import key_width, repeated_keys, shortened, total_text_bytes
+from meritmap.llm.key_exchange import total_text_bytes
+from meritmap.llm.segment_exchange import COMPARED, CROWDED, HELD, codes, segment_verdicts, verdict_of
 from meritmap.llm.substring_dedup import merged
 from meritmap.llm.textarrays import mixed, range_hashes, slices, text_bytes, windows
 from meritmap.session import scratch_path
@@ -30,9 +32,6 @@ from meritmap.session import scratch_path
 LENGTH = 50
 #: Bytes of the strings among which a window's anchor is chosen.
 ANCHOR = 28
-#: Distinct segments of one anchor that are sorted together; beyond that, its
-#: windows are grouped one by one instead.
-GROUP_SEGMENTS = 5_000
 
 
 def earlier_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -47,107 +46,101 @@ def earlier_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     size = total_text_bytes(docs)
-    width = key_width(size)
 
-    def anchors(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        keys, _, text, _ = anchored(rows.column("text"), length)
-        return keys, text, keys[:0]
+    def segments(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        anchor, start, text, end = anchored(rows.column("text"), length)
+        return anchor, range_hashes(text_bytes(rows.column("text"))[0], start, end), text
 
-    hits = repeated_keys(docs, "text", anchors, size, 0.1, width)
-    hits = hits.groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
     # Of equal texts only the first takes part below; the others go whole.
-    first = docs.where(F.octet_length("text") >= length).groupBy(F.md5("text").alias("print")).agg(
-        F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"))
-    copies = docs.where(F.octet_length("text") >= length).select(
+    prints = docs.where(F.octet_length("text") >= length).select(
         "doc_id", F.md5("text").alias("print"), F.octet_length("text").cast("long").alias("size"))
-    copies = (copies.join(first.where("copies > 1").select("print", F.col("doc_id").alias("kept")), "print")
-              .where("doc_id != kept").select("doc_id", "size"))
+    first = prints.groupBy("print").agg(F.min("doc_id").alias("kept"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    copies = prints.join(first, "print").where("doc_id != kept").select("doc_id", "size")
+    verdicts = (segment_verdicts(docs, segments, size).join(copies, "doc_id", "left_anti")
+                .groupBy("doc_id").agg(F.collect_list("verdict").alias("verdicts")))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One row with the bytes that go for certain, and one for each segment to compare."""
         for batch in batches:
             for rows in slices(batch, "text"):
                 ids = rows.column("doc_id").to_numpy()
-                keys, start, text, end = anchored(rows.column("text"), length)
+                anchor, start, text, end = anchored(rows.column("text"), length)
                 data, bounds = text_bytes(rows.column("text"))
-                short, wanted = shortened(keys, width), np.zeros(len(keys), bool)
+                code = codes(anchor, range_hashes(data, start, end), size)
+                verdict = np.zeros(len(code), np.int64)
                 of_text = np.searchsorted(text, np.arange(rows.num_rows + 1))
-                for i, hit in enumerate(rows.column("keys")):
+                gone = []
+                for i, found in enumerate(rows.column("verdicts")):
                     a, b = of_text[i], of_text[i + 1]
-                    wanted[a:b] = np.isin(short[a:b], hit.values.to_numpy().astype(np.uint64))
-                keys, start, end, text = keys[wanted], start[wanted], end[wanted], text[wanted]
+                    verdict[a:b] = verdict_of(code[a:b], found.values.to_numpy())
+                    held = a + np.flatnonzero(verdict[a:b] == HELD)
+                    gone.append(united(start[held] - bounds[i], end[held] - bounds[i]))
+                yield _pieces(ids, gone=gone)
+                open_ = np.flatnonzero((verdict == COMPARED) | (verdict == CROWDED))
                 held = data.tobytes()
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[text]), pa.array(start - bounds[text]), pa.array(keys.view(np.int64)),
-                     pa.array(range_hashes(data, start, end).view(np.int64)),
-                     pa.array([held[a:b] for a, b in zip(start.tolist(), end.tolist())], pa.binary())],
-                    names=["doc_id", "at", "anchor", "print", "segment"])
+                yield _pieces(ids[text[open_]], at=start[open_] - bounds[text[open_]], anchor=anchor[open_].view(np.int64),
+                              crowded=verdict[open_] == CROWDED,
+                              segment=[held[a:b] for a, b in zip(start[open_].tolist(), end[open_].tolist())])
 
     path = scratch_path(spark, "segments")
-    (docs.join(hits, "doc_id").join(copies.select("doc_id"), "doc_id", "left_anti").select("doc_id", "text", "keys")
-     .mapInArrow(cut, "doc_id long, at long, anchor long, print long, segment binary")
-     .write.parquet(path))
-    segments = spark.read.parquet(path)
-
-    distinct = segments.groupBy("anchor", "print").agg(
-        F.min("doc_id").alias("doc_id"), F.first("segment").alias("segment"))
-    path = scratch_path(spark, "distinct-segments")
-    distinct.write.parquet(path)
-    distinct = spark.read.parquet(path)
-    sizes = distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    grouped = distinct.join(sizes, "anchor")
-    parts = max(1, int(size / (256 << 20)))
+    (docs.join(verdicts, "doc_id").select("doc_id", "text", "verdicts")
+     .mapInArrow(settle, "doc_id long, gone array<long>, at long, anchor long, crowded boolean, segment binary")
+     .where("size(gone) > 0 or segment is not null").write.option("compression", "zstd").parquet(path))
+    pieces = spark.read.parquet(path)
 
     def sort_group(rows: pa.Table) -> pa.Table:
-        rows = rows.combine_chunks()
-        data, bounds = text_bytes(rows.column("segment").chunk(0) if rows.num_rows else pa.array([], pa.binary()))
-        owner = rows.column("doc_id").to_numpy()
+        segment = rows.column("segment").combine_chunks()
+        data, bounds = text_bytes(segment.chunk(0) if isinstance(segment, pa.ChunkedArray) else segment)
+        owner, offset = rows.column("doc_id").to_numpy(), rows.column("at").to_numpy()
         at, text = earlier_windows(data, bounds, owner, length)
         order = np.argsort(text, kind="stable")
         at, text = at[order], text[order]
         first = np.searchsorted(text, np.arange(rows.num_rows + 1))
-        starts = [(at[a:b] - c).astype(np.int32).tobytes() for a, b, c in zip(first, first[1:], bounds)]
-        return pa.table({"anchor": rows.column("anchor"), "print": rows.column("print"), "starts": pa.array(starts, pa.binary())})
-
-    sorted_groups = (grouped.where(F.col("n") <= GROUP_SEGMENTS)
-                     .groupBy(F.pmod(F.hash("anchor"), F.lit(parts * 32)).alias("part"))
-                     .applyInArrow(sort_group, "anchor long, print long, starts binary"))
-    large = grouped.where(F.col("n") > GROUP_SEGMENTS).select(
-        "anchor", "print", "doc_id", F.posexplode(F.expr(
-            f"transform(sequence(1, length(segment) - {length - 1}), i -> substring(segment, i, {length}))"))
-        .alias("start", "window"))
-    smallest = large.groupBy("window").agg(F.min("doc_id").alias("first"))
-    large = (large.join(smallest, "window").where("first < doc_id").groupBy("anchor", "print")
-             .agg(F.collect_list("start").alias("starts")))
-
-    def bytes_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            starts = [x.values.to_numpy().astype(np.int32).tobytes() for x in rows.column("starts")]
-            yield pa.RecordBatch.from_arrays([rows.column("anchor"), rows.column("print"), pa.array(starts, pa.binary())],
-                                             names=["anchor", "print", "starts"])
-
-    verdicts = sorted_groups.unionByName(large.mapInArrow(bytes_of, "anchor long, print long, starts binary"))
-    verdicts = distinct.select("anchor", "print", F.col("doc_id").alias("first")).join(verdicts, ["anchor", "print"], "left")
-    # A later holder of a whole segment loses all of its windows.
-    found = (segments.select("doc_id", "at", "anchor", "print", F.length("segment").alias("size"))
-             .join(verdicts, ["anchor", "print"])
-             .select("doc_id", "at", F.when(F.col("doc_id") > F.col("first"), F.col("size") - (length - 1)).otherwise(0)
-                     .cast("int").alias("all"), F.when(F.col("doc_id") == F.col("first"), F.col("starts")).alias("starts"))
-             .where("all > 0 or length(starts) > 0")
-             .groupBy("doc_id").agg(F.collect_list(F.struct("at", "all", "starts")).alias("found")))
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        some = np.flatnonzero(np.diff(first))
+        gone = [merged(at[first[i]:first[i + 1]] - bounds[i], length) + offset[i] for i in some]
+        return pa.table({"doc_id": pa.array(owner[some]), "gone": pa.array(gone, pa.list_(pa.int64()))})
+
+    # Parts of a few megabytes, whatever the size of the corpus.
+    parts = 8 * (1 + size // (256 << 20))
+    sorted_groups = (pieces.where("not crowded").select("doc_id", "at", "anchor", "segment")
+                     .groupBy(F.pmod(F.xxhash64("anchor"), F.lit(parts)).alias("part"))
+                     .applyInArrow(sort_group, "doc_id long, gone array<long>"))
+    # Anchors with too many segments for one task: their windows are grouped one by one.
+    crowded = pieces.where("crowded").select("doc_id", "at", F.posexplode(F.expr(
+        f"transform(sequence(1, length(segment) - {length - 1}), i -> substring(segment, i, {length}))")).alias("start", "window"))
+    smallest = crowded.groupBy("window").agg(F.min("doc_id").alias("first"))
+    start = F.col("at") + F.col("start")
+    crowded = (crowded.join(smallest, "window").where("first < doc_id")
+               .select("doc_id", F.array(start, start + length).alias("gone")))
+    found = (pieces.where("size(gone) > 0").select("doc_id", "gone").unionByName(sorted_groups).unionByName(crowded)
+             .groupBy("doc_id").agg(F.flatten(F.collect_list("gone")).alias("gone")))
+
+    def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            ranges = []
-            for found in rows.column("found"):
-                starts = [x["at"] + (np.arange(x["all"]) if x["all"] else np.frombuffer(x["starts"], np.int32).astype(np.int64))
-                          for x in found.as_py()]
-                ranges.append(merged(np.unique(np.concatenate(starts)), length))
-            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(ranges, pa.list_(pa.int64()))], names=["doc_id", "ranges"])
-
-    return found.mapInArrow(merge, "doc_id long, ranges array<long>").unionByName(
+            pairs = [x.values.to_numpy() for x in rows.column("gone")]
+            yield pa.RecordBatch.from_arrays(
+                [rows.column("doc_id"), pa.array([united(x[::2], x[1::2]) for x in pairs], pa.list_(pa.int64()))], names=["doc_id", "ranges"])
+
+    return found.mapInArrow(unite, "doc_id long, ranges array<long>").unionByName(
         copies.select("doc_id", F.array(F.lit(0).cast("long"), "size").alias("ranges")))
 
 
+def _pieces(ids: np.ndarray, **values: object) -> pa.RecordBatch:
+    kinds = {"gone": pa.list_(pa.int64()), "at": pa.int64(), "anchor": pa.int64(), "crowded": pa.bool_(), "segment": pa.binary()}
+    columns = [pa.array(values[k], t) if k in values else pa.nulls(len(ids), t) for k, t in kinds.items()]
+    return pa.RecordBatch.from_arrays([pa.array(ids), *columns], names=["doc_id", *kinds])
+
+
+def united(start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Flat pairs of start and end of the union of ranges; ranges that touch become one."""
+    if not len(start):
+        return np.zeros(0, np.int64)
+    order = np.argsort(start, kind="stable")
+    start, end = start[order], np.maximum.accumulate(end[order])
+    new = np.flatnonzero(np.concatenate([[True], start[1:] > end[:-1]]))
+    return np.stack([start[new], end[np.append(new[1:], len(start)) - 1]], 1).reshape(-1)
+
+
 def anchored(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of windows that name the same anchor: its hash, the first byte, the text, and the end of the last window."""
     data, bounds = text_bytes(texts)

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meritmap.llm import (decontamination, jaccard_join, language_id, license_rules, license_scan, mixing, pii, quality,
-                          substring_dedup, suffix_dedup, token_files)
+                          segment_exchange, substring_dedup, suffix_dedup, token_files)
 from meritmap.llm.queries import shipped
 from meritmap.session import scratch_path
 
@@ -57,9 +57,10 @@ def test_repeated_passages(docs):
     assert all(r.n_words == len(words[r.doc_id]) for r in got)
 
 
-@pytest.mark.parametrize("group", [5_000, 1])
-def test_earlier_passages(docs, monkeypatch, group):
-    monkeypatch.setattr(suffix_dedup, "GROUP_SEGMENTS", group)
+@pytest.mark.parametrize("compared, sent", [(5_000, 64), (1, 64), (5_000, 1)])
+def test_earlier_passages(docs, monkeypatch, compared, sent):
+    monkeypatch.setattr(segment_exchange, "GROUP_SEGMENTS", compared)
+    monkeypatch.setattr(segment_exchange, "SENT_SEGMENTS", sent)
     seen, want = set(), {}
     for i, t in made_texts():
         b = (t or "").encode()
