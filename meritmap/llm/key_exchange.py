@@ -46,11 +46,11 @@ def unpacked(data: bytes) -> np.ndarray:
     return wide.view("<u8").reshape(-1).astype(np.uint64)
 
 
-def _sorted_in(data: bytes) -> np.ndarray:
+def sorted_in(data: bytes) -> np.ndarray:
     return np.cumsum(unpacked(data), dtype=np.uint64)
 
 
-def _sorted_out(values: np.ndarray) -> bytes:
+def sorted_out(values: np.ndarray) -> bytes:
     return packed(np.diff(values, prepend=np.uint64(0)))
 
 
@@ -103,10 +103,10 @@ def repeated_keys(docs: DataFrame, body: str, make_keys: Keys, total_bytes: int,
                 out_keys.append(unpacked(row["known"]))
                 continue
             if row["keys"] is not None:
-                keys_of.append(_sorted_in(row["keys"]))
+                keys_of.append(sorted_in(row["keys"]))
                 docs_of.append(np.frombuffer(row["docs"], np.int64)[unpacked(row["owner"]).astype(np.int64)])
             if row["loose"] is not None:
-                alone.append(_sorted_in(row["loose"]))
+                alone.append(sorted_in(row["loose"]))
         if keys_of:
             keys, owner = np.concatenate(keys_of), np.concatenate(docs_of)
             everything = np.sort(np.concatenate([keys, *alone]))
@@ -158,9 +158,9 @@ def _messages(keys: np.ndarray, text: np.ndarray, loose: np.ndarray, ids: np.nda
         values = {"part": int(part)}
         if a[i + 1] > a[i]:
             holders, index = np.unique(owner[a[i]:a[i + 1]], return_inverse=True)
-            values |= {"keys": _sorted_out(single[a[i]:a[i + 1]]), "docs": ids[holders].tobytes(), "owner": packed(index)}
+            values |= {"keys": sorted_out(single[a[i]:a[i + 1]]), "docs": ids[holders].tobytes(), "owner": packed(index)}
         if b[i + 1] > b[i]:
-            values["loose"] = _sorted_out(rest[b[i]:b[i + 1]])
+            values["loose"] = sorted_out(rest[b[i]:b[i + 1]])
         row(**values)
     if repeated and known.any():
         holders, index = np.unique(text[known], return_inverse=True)

@@ -23,7 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meritmap.llm.key_exchange import FLUSH_BYTES, RANGE_KEYS, _sorted_in, _sorted_out, key_width, packed, shortened, unpacked
+from meritmap.llm.key_exchange import (FLUSH_BYTES, RANGE_KEYS, key_width, packed, shortened, sorted_in, sorted_out,
+                                       unpacked)
 from meritmap.llm.textarrays import mixed, slices
 
 HELD, COMPARED, CROWDED = 1, 2, 3
@@ -32,6 +33,9 @@ GROUP_SEGMENTS = 5_000
 #: Different segments of one anchor in one task's few megabytes, beyond which it counts as crowded.
 SENT_SEGMENTS = 64
 
+#: Bytes of text hashed at once: the working arrays then stay in a core's cache.
+HASHED_BYTES = 1 << 18
+
 #: From a batch of rows: each segment's anchor, content hash, and row.
 Segments = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
@@ -80,7 +84,7 @@ def segment_verdicts(docs: DataFrame, make_segments: Segments, total_bytes: int)
         for batch in batches:
             for rows in slices(batch, "text", FLUSH_BYTES):
                 ids, found, at = rows.column("doc_id").to_numpy(), [], 0
-                for piece in slices(rows, "text"):
+                for piece in slices(rows, "text", HASHED_BYTES):
                     anchor, content, text = make_segments(piece)
                     found.append((shortened(anchor, width), content >> np.uint64(32), ids[text + at]))
                     at += piece.num_rows
@@ -96,9 +100,9 @@ def segment_verdicts(docs: DataFrame, make_segments: Segments, total_bytes: int)
                 out_docs.append(ids)
                 out.append(np.frombuffer(row["known"], np.uint64))
             elif row["keys"] is not None:
-                sent.append((_sorted_in(row["keys"]), unpacked(row["content"]), ids))
+                sent.append((sorted_in(row["keys"]), unpacked(row["content"]), ids))
             if row["crowded"] is not None:
-                crowded.append(_sorted_in(row["crowded"]))
+                crowded.append(sorted_in(row["crowded"]))
         if sent:
             key, content, doc = (np.concatenate(x) for x in zip(*sent))
             # Most anchors occur once; only the others need a full sort.
@@ -152,8 +156,8 @@ def _messages(key: np.ndarray, content: np.ndarray, doc: np.ndarray, shift: int,
     a, b = np.searchsorted(key, limits), np.searchsorted(crowded, limits)
     for i, part in enumerate(parts.tolist()):
         own, marks = slice(a[i], a[i + 1]), crowded[b[i]:b[i + 1]]
-        values = {"keys": _sorted_out(key[own]), "content": packed(content[own])} if a[i + 1] > a[i] else {}
-        row(part, doc[own], **values, **({"crowded": _sorted_out(marks)} if len(marks) else {}))
+        values = {"keys": sorted_out(key[own]), "content": packed(content[own])} if a[i + 1] > a[i] else {}
+        row(part, doc[own], **values, **({"crowded": sorted_out(marks)} if len(marks) else {}))
     if len(verdicts):
         row(int(parts[number % len(parts)]), known_docs, known=verdicts.tobytes())
     kinds = [pa.int64()] + [pa.binary()] * 6

@@ -23,9 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meritmap.llm.key_exchange import total_text_bytes
-from meritmap.llm.segment_exchange import COMPARED, CROWDED, HELD, codes, segment_verdicts, verdict_of
+from meritmap.llm.segment_exchange import COMPARED, CROWDED, HASHED_BYTES, HELD, codes, segment_verdicts, verdict_of
 from meritmap.llm.substring_dedup import merged
-from meritmap.llm.textarrays import mixed, range_hashes, slices, text_bytes, windows
+from meritmap.llm.textarrays import mixed, range_hashes, rolling_hashes, slices, text_bytes, windows
 from meritmap.session import scratch_path
 
 #: Bytes of the shortest passage that counts as a repeat.
@@ -62,7 +62,7 @@ def earlier_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One row with the bytes that go for certain, and one for each segment to compare."""
         for batch in batches:
-            for rows in slices(batch, "text"):
+            for rows in slices(batch, "text", HASHED_BYTES):
                 ids = rows.column("doc_id").to_numpy()
                 anchor, start, text, end = anchored(rows.column("text"), length)
                 data, bounds = text_bytes(rows.column("text"))
@@ -147,8 +147,7 @@ def anchored(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np.n
     start, text = windows(bounds, length)
     if not len(start):
         return np.zeros(0, np.uint64), start, text, start
-    at = np.arange(len(data) - ANCHOR + 1)
-    smallest = range_hashes(data, at, at + ANCHOR)
+    smallest = rolling_hashes(data, ANCHOR)
     span, done = length - ANCHOR + 1, 1
     while done < span:
         step = min(done, span - done)
@@ -174,7 +173,7 @@ def earlier_windows(data: np.ndarray, bounds: np.ndarray, owner: np.ndarray, len
     segment[valid + text] = text
     order = suffix_array(joined, length)
     order = order[segment[order] >= 0]
-    same = common_prefix(joined, order[:-1], order[1:], length)
+    same = common_prefix(packed_prefixes(joined), order[:-1], order[1:], length)
     group = np.flatnonzero(np.concatenate([[True], ~same]))
     holder = owner[segment[order]]
     first = np.repeat(np.minimum.reduceat(holder, group), np.diff(np.append(group, len(order))))
@@ -182,23 +181,50 @@ def earlier_windows(data: np.ndarray, bounds: np.ndarray, owner: np.ndarray, len
     return order - segment[order], segment[order]
 
 
-def _packed_prefix(symbols: np.ndarray, at: np.ndarray, offset: int) -> np.ndarray:
-    """Six symbols from each position plus the offset, as one integer in their order."""
-    out = np.zeros(len(at), np.uint64)
-    for i in range(6):
-        out = (out << np.uint64(9)) | symbols[np.minimum(at + offset + i, len(symbols) - 1)].astype(np.uint64)
+def packed_prefixes(symbols: np.ndarray) -> np.ndarray:
+    """The eight symbols from each position on, as one integer in their order.
+
+    A symbol takes eight bits: UTF-8 has no bytes above 244.
+    """
+    out = symbols.astype(np.uint64)
+    for step in (1, 2, 4):
+        out[:-step] = (out[:-step] << np.uint64(8 * step)) | out[step:]
+        out[-step:] <<= np.uint64(8 * step)
     return out
 
 
-def common_prefix(symbols: np.ndarray, a: np.ndarray, b: np.ndarray, length: int) -> np.ndarray:
-    """Whether the suffixes at a and b share their first ``length`` symbols."""
+def common_prefix(prefixes: np.ndarray, a: np.ndarray, b: np.ndarray, length: int) -> np.ndarray:
+    """Whether the suffixes at a and b share their first ``length`` symbols, all of them in the text."""
     same = np.ones(len(a), bool)
-    for offset in [*range(0, length - 6, 6), length - 6]:
+    for offset in [*range(0, length - 8, 8), length - 8]:
         left = np.flatnonzero(same)
-        same[left] = _packed_prefix(symbols, a[left], offset) == _packed_prefix(symbols, b[left], offset)
+        same[left] = prefixes[a[left] + offset] == prefixes[b[left] + offset]
     return same
 
 
+def sorted_directly(prefixes: np.ndarray, at: np.ndarray, depth: int) -> np.ndarray:
+    """Positions in the order of their first ``depth`` symbols: eight at a time, for those still tied."""
+    at = at[np.argsort(prefixes[at])]
+    group = np.cumsum(np.diff(prefixes[at], prepend=prefixes[at[:1]]) != 0)
+    tied = np.arange(len(at))
+    for offset in range(8, depth, 8):
+        same = group[1:] == group[:-1]
+        again = np.concatenate([same, [False]]) | np.concatenate([[False], same])
+        tied, group = tied[again], group[again]
+        if not len(tied):
+            break
+        here = at[tied]
+        value = prefixes[np.minimum(here + offset, len(prefixes) - 1)]
+        order = np.argsort(value)
+        rank = np.empty(len(order), np.int64)
+        rank[order] = np.cumsum(np.diff(value[order], prepend=value[order[:1]]) != 0)
+        both = (group << 32) | rank
+        order = np.argsort(both)
+        at[tied] = here[order]
+        group = np.cumsum(np.diff(both[order], prepend=both[order[:1]]) != 0)
+    return at
+
+
 def suffix_array(symbols: np.ndarray, depth: int) -> np.ndarray:
     """Positions in the order of their suffixes, exact to ``depth`` symbols at least.
 
@@ -209,10 +235,10 @@ def suffix_array(symbols: np.ndarray, depth: int) -> np.ndarray:
     rises = np.zeros(n, np.int8)
     rises[:-1] = np.sign(symbols[1:].astype(np.int32) - symbols[:-1])
     rises[-1] = 1
-    settled = np.flatnonzero(rises)
-    smaller = rises[settled[np.searchsorted(settled, np.arange(n))]] > 0
+    settled = np.minimum.accumulate(np.where(rises, np.arange(n), n)[::-1])[::-1]
+    smaller = rises[settled] > 0
     direct = np.flatnonzero(smaller)
-    direct = direct[np.lexsort([_packed_prefix(symbols, direct, o) for o in reversed(range(0, depth, 6))])]
+    direct = sorted_directly(packed_prefixes(symbols), direct, depth)
     first = np.searchsorted(symbols[direct], np.arange(258))
     buckets: list[list[np.ndarray]] = [[] for _ in range(257)]
     out = []

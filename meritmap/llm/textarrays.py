@@ -104,6 +104,14 @@ def range_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray,
     return mixed(_range_sums(values[data], start, end) + (end - start).astype(np.uint64))
 
 
+def rolling_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """The hash of every run of ``length`` bytes; there must be one at least."""
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(BYTE_VALUES[data] * _power(_BASE, len(data)), out=total[1:])
+    sums = total[length:] - total[:-length]
+    return mixed(sums * _power(_BASE_INVERSE, len(sums)) + np.uint64(length))
+
+
 def sequence_hashes(items: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each range of already hashed items, such as words."""
     return mixed(_range_sums(items, start, end) + (end - start).astype(np.uint64))
