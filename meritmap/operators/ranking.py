@@ -5,8 +5,8 @@ to one task.  Instead the rows are range-partitioned on (group, order keys),
 so every task holds a contiguous, balanced slice of the global order even when
 one group, one score or one set of copies holds a large share of the rows.
 Each task numbers its slice locally; a small table of per-slice counts (one
-row per slice and group, bounded by the number of slices plus groups) is
-turned into offsets and broadcast back.
+row per slice and group) is turned into offsets and joined back.  It grows with
+the number of groups, so Spark chooses the join by its measured size.
 
 The numbered slices are checkpointed to the shared checkpoint folder before
 the two passes, so the local numbers and the counts come from the same
@@ -68,6 +68,6 @@ def rank_rows(df: DataFrame, group_cols: list[str], order: list, *,
     left = numbered.withColumn("_part", part)
     cond = [left["_part"] == stats["_part"]] + [
         left[g].eqNullSafe(stats[renamed[g]]) for g in group_cols]
-    joined = left.join(F.broadcast(stats), on=cond, how="inner").drop(stats["_part"])
+    joined = left.join(stats, on=cond, how="inner").drop(stats["_part"])
     ranked = joined.withColumn(rank_col, local - F.col("_first") + F.col("_before") + 1)
     return ranked.drop("_part", "_first", "_before", "_rowid", *renamed.values())
