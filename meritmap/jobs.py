@@ -14,14 +14,17 @@ from pyspark.sql import functions as F
 
 from meritmap.functions.style import threshold_band as band_of
 from meritmap.functions.text import value_after_label, value_by_pattern
-from meritmap.operators import approx, classify, ingest, lookups as L, reports, sites
+from meritmap.operators import approx, classify, ingest, lookups as L, municipal, reports, sites
+from meritmap.operators import neighbours, page_review, relocation, tiles
 from meritmap.operators.combine import attach_one_row
 from meritmap.operators.ranking import rank_rows
 from meritmap.plans import enrich as E
+from meritmap.plans import from_files
 from meritmap.plans import incremental as I
 from meritmap.session import checkpoint_root, scratch_path
 from meritmap.sources import cache_dumps as CD
 from meritmap.sources import export_files as X
+from meritmap.sources import raw_files
 from meritmap.sources import snapshots as S
 from meritmap.streaming import clean_results, fetch_outcomes, gazetteer_updates
 from meritmap.streaming import resolve_addresses as stream_addresses
@@ -171,6 +174,12 @@ def rank_within_municipality(spark: SparkSession, folder: str) -> DataFrame:
                          "merit_value", "group_size")
 
 
+def municipality_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Schools, pupils and mean results of each municipality and school year."""
+    t = Tables(spark, folder)
+    return municipal.municipality_results(t.result_rows, t.municipalities)
+
+
 def unit_history(spark: SparkSession, folder: str) -> DataFrame:
     """Per unit and school year: score, rank in its municipality and map colour."""
     t = Tables(spark, folder)
@@ -306,6 +315,26 @@ def address_drift(spark: SparkSession, folder: str) -> DataFrame:
         "school_unit_code", "cached_address", "page_address", "fetched_at")
 
 
+def relocate_schools(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Schools whose newer page gives another address with a place on the map.
+
+    Writes both lookups anew, corrected for these schools.
+    """
+    t = Tables(spark, folder)
+    out = _out(spark, out_dir, "relocate_schools")
+    moved = _materialize(relocation.relocated_schools(
+        address_drift(spark, folder), t.address_lookup, ingest.scored_rows(t.result_rows),
+        t.coord_lookup, t.gazetteer), f"{out}/relocated")
+    relocation.corrected_addresses(t.address_lookup, moved).write.parquet(f"{out}/address_lookup")
+    relocation.corrected_coords(t.coord_lookup, moved).write.parquet(f"{out}/coord_lookup")
+    return moved.drop("fetched_at")
+
+
+def unresolved_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages without a readable address, with the text around their most address-like line."""
+    return page_review.unresolved_pages(Tables(spark, folder).school_pages)
+
+
 def merge_lookup(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     new = L.page_answers(t.school_pages).withColumnRenamed("school_id", "school_unit_code")
@@ -502,6 +531,27 @@ def colocated_schools(spark: SparkSession, folder: str) -> DataFrame:
         E.located_cached(t.result_rows, t.address_lookup, t.coord_lookup))
 
 
+def _located_schools(t: Tables) -> DataFrame:
+    """The latest result of each school and year, where the lookups give its position."""
+    latest = ingest.latest_result_per_school(t.result_rows)
+    return L.located_rows(latest, t.address_lookup, t.coord_lookup).where("longitude IS NOT NULL")
+
+
+def map_tiles(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Schools per map tile and zoom level, written as a table per school year and zoom."""
+    t = Tables(spark, folder)
+    out = _out(spark, out_dir, "map_tiles")
+    found = tiles.map_tiles(_located_schools(t),
+                            E.located_cached(t.result_rows, t.address_lookup, t.coord_lookup))
+    found.write.partitionBy("school_year", "zoom").parquet(f"{out}/tiles")
+    return spark.read.parquet(f"{out}/tiles").select(*found.columns)
+
+
+def nearest_schools(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """Each located school's ``k`` nearest other schools of the same year."""
+    return neighbours.nearest_schools(_located_schools(Tables(spark, folder)), k)
+
+
 def colocated_sites(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return sites.colocated_sites(E.located_cached(t.result_rows, t.address_lookup,
@@ -620,6 +670,35 @@ def enrich_new_exports(spark: SparkSession, folder: str, state_dir: str | None =
     return I.enriched_output(spark, state).select(*E.FULL_COLUMNS)
 
 
+def enrich_files(spark: SparkSession, exports: str, caches: str, school_pages: DataFrame,
+                 gazetteer: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """The whole job from files: a folder of results exports and one of old JSON caches.
+
+    Returns the located schools, ranked and coloured per school year.  Writes
+    them as CSV, markers and legend, with both grown caches as JSON, a report,
+    and the lines and cache files that could not be read.
+    """
+    out = _out(spark, out_dir, "enrich_files")
+    keep = _keeper(out)
+    lines = keep(raw_files.read_export_lines(spark, exports), "lines")
+    dumps = raw_files.read_cache_files(spark, caches)
+    scored, run = from_files.enrich_lines(lines, dumps, school_pages, gazetteer, keep)
+    rows = keep(run.rows, "rows")
+    from_files.rejected_lines(lines).write.parquet(f"{out}/quarantine/lines")
+    CD.unparsable_chunks(dumps).write.parquet(f"{out}/quarantine/caches")
+    S.write_json_export(run.address_lookup, f"{out}/address_cache", "school_unit_code",
+                        S.address_export_value())
+    S.write_json_export(run.coord_lookup, f"{out}/coord_cache", "lookup_key", S.coord_export_value())
+    S.write_enriched_csv_by_year(rows, f"{out}/csv", list(E.ENRICHED_COLUMNS))
+    S.write_marker_layer(E.marker_layer(rows), f"{out}/markers")
+    classify.legend_bins(rows).write.parquet(f"{out}/legend")
+    known = spark.read.parquet(f"{out}/cached_addresses")
+    hits = reports.flag_cache_hits(scored, known)
+    reports.enrichment_report(scored, rows, hits, run.addresses).write.parquet(f"{out}/report")
+    return rows.select(F.col("source_file").alias("file_name"), F.col("row_no").alias("line_no"),
+                       *E.CACHED_COLUMNS)
+
+
 # ------------------------------------------------------- lookups and dumps
 
 def import_legacy_caches(spark: SparkSession, folder: str,

@@ -17,10 +17,10 @@ SCORED_COLUMNS = ("school_id", "school_name", "municipality", "school_type", "me
                   "school_year", "source_file", "row_no")
 
 
-def select_canonical(result_rows: DataFrame) -> DataFrame:
+def select_canonical(result_rows: DataFrame, *extra: str) -> DataFrame:
     """Every results row under canonical names, with its school id as repaired text and
-    its parsed score (either may be null).  The ownership is 'Unknown' only when the
-    input has no such column at all."""
+    its parsed score (either may be null), and the ``extra`` input columns as they are.
+    The ownership is 'Unknown' only when the input has no such column at all."""
     owner = F.col("owner_type") if "owner_type" in result_rows.columns else F.lit("Unknown")
     return result_rows.select(
         ingest_school_id(F.col("school_unit_code")).alias("school_id"),
@@ -28,7 +28,7 @@ def select_canonical(result_rows: DataFrame) -> DataFrame:
         owner.alias("school_type"),
         parse_decimal_comma(F.col("merit_raw")).alias("merit_value"),
         "school_year", "source_file", "row_no", "loaded_at",
-        "school_unit_code", "merit_raw")
+        "school_unit_code", "merit_raw", *extra)
 
 
 def drop_missing_id(rows: DataFrame) -> DataFrame:
@@ -41,14 +41,14 @@ def keep_scored(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("merit_value").isNotNull())
 
 
-def scored_rows(result_rows: DataFrame) -> DataFrame:
+def scored_rows(result_rows: DataFrame, *extra: str) -> DataFrame:
     """Rows with both a school id and a score: the input of every later step.
 
     Carries ``municipality_code`` and ``loaded_at`` as well; scans read only
     the columns a job finally uses.
     """
-    clean = keep_scored(drop_missing_id(select_canonical(result_rows)))
-    return clean.select(*SCORED_COLUMNS, "municipality_code", "loaded_at")
+    clean = keep_scored(drop_missing_id(select_canonical(result_rows, *extra)))
+    return clean.select(*SCORED_COLUMNS, "municipality_code", "loaded_at", *extra)
 
 
 def ingest_results_export(result_rows: DataFrame) -> DataFrame:
@@ -82,21 +82,23 @@ def ingest_counts(result_rows: DataFrame, k: int = 100) -> DataFrame:
     return counts.withColumn("selected", F.least(F.col("scored"), F.lit(k).cast("bigint")))
 
 
-def latest_result_per_school(result_rows: DataFrame) -> DataFrame:
-    """One row per (school_id, school_year): the most recently loaded scored version.
+def latest_result_per_school(result_rows: DataFrame, *extra: str) -> DataFrame:
+    """One row per (school_id, school_year): the most recently loaded scored version,
+    with that version's ``extra`` input columns.
 
     A grouped max_by rather than a window, so a school with very many versions
     is reduced map-side before the shuffle.
     """
-    scored = scored_rows(result_rows)
+    scored = scored_rows(result_rows, *extra)
     order = F.struct("loaded_at", "source_file", "row_no")
     keep = F.struct("school_name", "municipality", "municipality_code", "merit_value",
-                    "source_file", "row_no", "loaded_at")
+                    "source_file", "row_no", "loaded_at", *extra)
     latest = scored.groupBy("school_id", "school_year").agg(
         F.max_by(keep, order).alias("v"), F.count(F.lit(1)).alias("versions"))
     return latest.select("school_id", "school_year", "v.school_name", "v.municipality",
                          "v.municipality_code", "v.merit_value", "v.source_file",
-                         "v.row_no", "v.loaded_at", "versions")
+                         "v.row_no", "v.loaded_at", "versions",
+                         *[f"v.{name}" for name in extra])
 
 
 def normalize_school_ids(result_rows: DataFrame, address_lookup: DataFrame,

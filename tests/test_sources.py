@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+from pathlib import Path
 
 import pytest
 
@@ -68,6 +69,12 @@ def test_line_splitting_edge_cases(spark):
     assert got == [brute.split_line(c) for c in cases]
 
 
+def joined_parts(path: str) -> str:
+    """The text of a folder's part files in name order."""
+    folder = Path(local_path(path))
+    return "".join(p.read_text(encoding="utf-8") for p in sorted(folder.glob("part-*")))
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_write_lookup_round_trip(spark, folder):
     out = scratch_path(spark, "write-lookup-test")
@@ -75,14 +82,10 @@ def test_write_lookup_round_trip(spark, folder):
     t = spark.read.parquet(os.path.join(sample(folder), "address_lookup.parquet"))
     assert normalized(back.collect()) == normalized(t.select("school_unit_code", "address")
                                                     .collect())
-    merged = {}
-    for name in sorted(os.listdir(local_path(f"{out}/address_export"))):
-        if name.startswith("part-"):
-            with open(os.path.join(local_path(f"{out}/address_export"), name),
-                      encoding="utf-8") as fh:
-                for line in fh:
-                    merged.update(json.loads(line))
+    merged = json.loads(joined_parts(f"{out}/address_export"))
     assert merged == {r.school_unit_code: r.address for r in t.collect()}
+    back_a = S.read_address_export(spark, f"{out}/address_export").collect()
+    assert normalized(back_a) == normalized(back.collect())
     coords = spark.read.parquet(os.path.join(sample(folder), "coord_lookup.parquet")).collect()
     back_c = S.read_coord_export(spark, f"{out}/coord_export").collect()
     assert normalized(back_c) == normalized(
