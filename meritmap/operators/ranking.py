@@ -8,9 +8,9 @@ Each task numbers its slice locally; a small table of per-slice counts (one
 row per slice and group) is turned into offsets and joined back.  It grows with
 the number of groups, so Spark chooses the join by its measured size.
 
-The numbered slices are checkpointed to the shared checkpoint folder before
-the two passes, so the local numbers and the counts come from the same
-materialised rows even when an executor is lost and tasks are recomputed.
+Rows are checkpointed to the shared checkpoint folder with the random number that
+spreads copies, and again once numbered.  A task that is run again after an
+executor was lost therefore places and numbers every row as it did before.
 """
 
 from __future__ import annotations
@@ -41,7 +41,7 @@ def rank_rows(df: DataFrame, group_cols: list[str], order: list, *,
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g) for g in group_cols] + [_sort_expr(o) for o in order]
     # A random last key lets range partitioning split a huge group of copies.
-    salted = df.withColumn("_salt", F.rand(seed=7))
+    salted = df.withColumn("_salt", F.rand(seed=7)).checkpoint(eager=True)
     numbered = (salted.repartitionByRange(n, *keys, F.col("_salt"))
                 .sortWithinPartitions(*keys, F.col("_salt"))
                 .withColumn("_rowid", F.monotonically_increasing_id())
