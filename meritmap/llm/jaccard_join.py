@@ -68,15 +68,14 @@ class Bands:
 
     def of(self, size: int) -> list[tuple[int, int, int]]:
         """(band, most shingles that differ, cells) of each band that a set belongs to."""
-        own = int(np.searchsorted(self.limits, size, "right")) - 1
+        band = int(np.searchsorted(self.limits, size, "right")) - 1
         out = []
-        for band in (own, own - 1):
-            largest = self.limits[band + 1] - 1
-            reach = largest * 100 // self.percent
-            if band >= 0 and size <= reach:
-                d = self.differing(largest + reach)
-                # Spare cells make up for empty and very common ones.
-                out.append((band, d, d + 2 + d // 6 if d else 1))
+        # Also every lower band whose largest sets may still be similar to this one.
+        while band >= 0 and size <= (reach := (largest := self.limits[band + 1] - 1) * 100 // self.percent):
+            d = self.differing(largest + reach)
+            # Spare cells make up for empty and very common ones.
+            out.append((band, d, d + 2 + d // 6 if d else 1))
+            band -= 1
         return out
 
 

@@ -82,20 +82,41 @@ def test_suffix_array_is_sorted():
         assert order.tolist() == sorted(range(81), key=lambda i: text[i:].tolist())
 
 
-@pytest.mark.parametrize("holders", [32, 2])
-def test_near_duplicates(docs, monkeypatch, holders):
-    monkeypatch.setattr(jaccard_join, "CELL_HOLDERS", holders)
+def near_groups(texts: list[tuple[int, str | None]], percent: int, length: int) -> dict[int, tuple[int, int]]:
+    """Each text's number of shingles and group, from comparing all pairs."""
     sets = {}
-    for i, t in made_texts():
+    for i, t in texts:
         w = re.findall(WORD, re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
-        sets[i] = {tuple(w[j:j + 4]) for j in range(len(w) - 3)} or ({tuple(w)} if w else set())
+        sets[i] = {tuple(w[j:j + length]) for j in range(len(w) - length + 1)} or ({tuple(w)} if w else set())
     group = {i: i for i in sets}
     for a, b in combinations(sets, 2):
-        if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]) and group[a] != group[b]:
+        if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]) and group[a] != group[b]:
             low, high = sorted((group[a], group[b]))
             group = {i: low if g == high else g for i, g in group.items()}
+    return {i: (len(s), group[i]) for i, s in sets.items()}
+
+
+@pytest.mark.parametrize("holders", [32, 2])
+def test_near_duplicates(docs, monkeypatch, holders):
+    monkeypatch.setattr(jaccard_join, "CELL_HOLDERS", holders)
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.near_duplicates(docs).collect()}
-    assert got == {i: (len(s), group[i]) for i, s in sets.items()}
+    assert got == near_groups(made_texts(), 85, 4)
+
+
+def test_near_duplicates_of_which_one_holds_the_other(spark, docs):
+    sizes = [(8, 10), (13, 16), (18, 22), (43, 53), (61, 76), (87, 108), (8, 11), (87, 109)]
+    texts = [" ".join(f"pair{i}word{j}" for j in range(n + 4)) for i, pair in enumerate(sizes) for n in pair]
+    got = jaccard_join.near_duplicates(spark.createDataFrame(enumerate(texts), "doc_id long, text string"), percent=80, length=5)
+    want = near_groups(list(enumerate(texts)), 80, 5)
+    assert [want[i][1] for i in range(1, 16, 2)] == [0, 2, 4, 6, 8, 10, 13, 15]
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got.collect()} == want
+
+
+@pytest.mark.parametrize("percent", [80, 85, 90])
+def test_sizes_of_similar_sets_share_a_band(percent):
+    bands = jaccard_join.Bands(percent)
+    of = {n: {band for band, _, _ in bands.of(n)} for n in range(1, 1_000)}
+    assert all(of[a] & of[b] for a in of for b in range(a, min(999, a * 100 // percent) + 1))
 
 
 def test_quality_counts_and_boilerplate(spark, docs):
