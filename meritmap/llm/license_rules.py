@@ -6,6 +6,7 @@ text first, then statements that grant a licence, then names alone.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 
@@ -19,46 +20,44 @@ class Rule(NamedTuple):
     score: float
 
 
-#: Every match of every rule holds one of these; texts without any skip all rules.
-STEMS = ("licen", "copyright", "permission", "warrant", "gpl", "commons", "domain", "redistribut")
-
 #: Phrases that always count, with their labels.
 BASE = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
 #: Passages of licence texts.
 PASSAGES = [
-    ("mit", "obtaining a copy of this software", r"permission is hereby granted free of charge to any person obtaining a copy of this software"),
-    ("mit", "substantial portions", r"this permission notice shall be included in all copies or substantial portions of the software"),
-    ("mit-0", "obtaining a copy of this software", r"permission is hereby granted free of charge .{0,300}to permit persons to whom the software is furnished to do so the software is provided"),
-    ("isc", "use copy modify and or distribute", r"permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted(?! provided that the above copyright notice and this permission notice appear in all supporting)"),
-    ("0bsd", "with or without fee", r"permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted the software is provided"),
-    ("bsd", "redistribution and use", r"redistributions? and use in source and binary forms with or without modification are permitted"),
-    ("bsd-2-clause", "reproduce the above copyright", r"redistributions in binary form must reproduce the above copyright notice .{0,160}other materials provided with the distribution (?:2 )?this software is provided"),
-    ("bsd-3-clause", "endorse or promote", r"neither the names? of .{0,160}may be used to endorse or promote products derived from this software without specific prior written permission"),
-    ("bsd-4-clause", "advertising materials", r"all advertising materials mentioning features or use of this software must display the following acknowledge?ment .{0,400}copyright|advertising materials mentioning features .{0,200}permission"),
+    ("mit", "permission is hereby granted free of charge", r"permission is hereby granted free of charge to any person obtaining a copy of this software"),
+    ("mit", "this permission notice shall be included", r"this permission notice shall be included in all copies or substantial portions of the software"),
+    ("mit-0", "permission is hereby granted free of charge", r"permission is hereby granted free of charge .{0,300}to permit persons to whom the software is furnished to do so the software is provided"),
+    ("isc", "permission to use copy modify and or distribute", r"permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted(?! provided that the above copyright notice and this permission notice appear in all supporting)"),
+    ("0bsd", "permission to use copy modify and or distribute", r"permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted the software is provided"),
+    ("bsd", "and use in source and binary forms with or without modification are permitted", r"redistributions? and use in source and binary forms with or without modification are permitted"),
+    ("bsd-2-clause", "must reproduce the above copyright notice", r"redistributions in binary form must reproduce the above copyright notice .{0,160}other materials provided with the distribution (?:2 )?this software is provided"),
+    ("bsd-3-clause", "may be used to endorse or promote products derived from this software without specific prior written permission", r"neither the names? of .{0,160}may be used to endorse or promote products derived from this software without specific prior written permission"),
+    # Up to the clause on endorsement, which the three-clause text shares.
+    ("bsd-4-clause", "all advertising materials mentioning features", r"all advertising materials mentioning features or use of this software must display the following acknowledge?ments?(?! this product includes software developed by the openssl project)(?: .{0,400}?neither the names? of .{0,160}may be used to endorse or promote products derived from this software without specific prior written permission)?"),
     ("apache-2.0", "apache license version 2 0", r"licensed under the apache license version 2 0 the license"),
-    ("apache-2.0", "distributed on an as is basis", r"unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis"),
-    ("apache-1.1", "apache software foundation", r"this product includes software developed by the apache software foundation .{0,300}permission"),
-    ("gpl", "free software foundation", r"redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation"),
-    ("gpl-2.0-or-later", "either version 2", r"gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version"),
-    ("gpl-3.0-or-later", "either version 3", r"gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version"),
-    ("lgpl-2.1-or-later", "either version 2 1", r"gnu lesser general public license as published by the free software foundation either version 2 1 of the license or at your option any later version"),
-    ("lgpl-3.0-or-later", "either version 3", r"gnu lesser general public license as published by the free software foundation either version 3 of the license or at your option any later version"),
-    ("agpl-3.0-or-later", "gnu affero", r"gnu affero general public license as published by the free software foundation either version 3 of the license or at your option any later version"),
-    ("mpl-2.0", "source code form", r"this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("apache-2.0", "software distributed under the license is distributed on an as is basis", r"unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis"),
+    ("apache-1.1", "developed by the apache software foundation", r"this product includes software developed by the apache software foundation"),
+    ("gpl", "gnu general public license as published by the free software foundation", r"redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation"),
+    ("gpl-2.0-or-later", "license as published by the free software foundation either version 2", r"gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version"),
+    ("gpl-3.0-or-later", "license as published by the free software foundation either version 3", r"gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version"),
+    ("lgpl-2.1-or-later", "license as published by the free software foundation either version 2 1", r"gnu lesser general public license as published by the free software foundation either version 2 1 of the license or at your option any later version"),
+    ("lgpl-3.0-or-later", "license as published by the free software foundation either version 3", r"gnu lesser general public license as published by the free software foundation either version 3 of the license or at your option any later version"),
+    ("agpl-3.0-or-later", "gnu affero general public license", r"gnu affero general public license as published by the free software foundation either version 3 of the license or at your option any later version"),
+    ("mpl-2.0", "subject to the terms of the mozilla public license", r"this source code form is subject to the terms of the mozilla public license v 2 0"),
     ("mpl-1.1", "mozilla public license", r"the contents of this file are subject to the mozilla public license version 1 1"),
     ("epl-2.0", "eclipse public license", r"made available under the terms of the eclipse public license (?:v |version )?2 0"),
     ("epl-1.0", "eclipse public license", r"made available under the terms of the eclipse public license (?:v |version )?1 0"),
-    ("zlib", "held liable for any damages", r"in no event will the authors be held liable for any damages arising from the use of this software permission is granted to anyone"),
-    ("unlicense", "released into the public domain", r"this is free and unencumbered software released into the public domain"),
+    ("zlib", "arising from the use of this software permission is granted to anyone", r"in no event will the authors be held liable for any damages arising from the use of this software permission is granted to anyone"),
+    ("unlicense", "this is free and unencumbered", r"this is free and unencumbered software released into the public domain"),
     ("cc0-1.0", "waived all copyright", r"has waived all copyright and related or neighboring rights"),
-    ("wtfpl", "what the fuck", r"do what the fuck you want to public license"),
-    ("bsl-1.0", "machine executable object code", r"unless such copies or derivative works are solely in the form of machine executable object code .{0,200}warrant"),
+    ("wtfpl", "what the fuck you want to public license", r"do what the fuck you want to public license"),
+    ("bsl-1.0", "machine executable object code", r"unless such copies or derivative works are solely in the form of machine executable object code"),
     ("ofl-1.1", "font software", r"this font software is licensed under the sil open font license version 1 1"),
-    ("postgresql", "without a written agreement", r"permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted"),
-    ("openssl", "openssl toolkit", r"this product includes software developed by the openssl project for use in the openssl toolkit .{0,200}copyright|openssl toolkit .{0,300}permission"),
-    ("proprietary", "all rights reserved", r"copyright .{0,120}all rights reserved (?:no part of|unauthori[sz]ed|confidential|proprietary)"),
-    ("proprietary", "strictly prohibited", r"unauthori[sz]ed (?:copying|reproduction|distribution|redistribution) .{0,80}strictly prohibited .{0,120}copyright|copyright .{0,200}strictly prohibited"),
+    ("postgresql", "permission to use copy modify and distribute this software", r"permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted"),
+    ("openssl", "openssl toolkit", r"this product includes software developed by the openssl project for use in the openssl toolkit"),
+    ("proprietary", "all rights reserved", r"(?:copyright .{0,120})?all rights reserved (?:no part of|unauthori[sz]ed|confidential|proprietary)"),
+    ("proprietary", "strictly prohibited", r"unauthori[sz]ed (?:copying|reproduction|distribution|redistribution) .{0,80}strictly prohibited|copyright .{0,200}strictly prohibited"),
 ]
 
 #: Identifier and names, in words, of licences that texts refer to.
@@ -101,19 +100,17 @@ def all_rules() -> list[Rule]:
         rules.append(Rule(label, "license identifier", f"spdx license identifier {_words(label)}", 1, 1.0))
         for name in names:
             rules.append(Rule(label, name, granted + name, 2, 0.9))
-            if "licen" in name:
-                rules.append(Rule(label, name, name, 3, 0.6))
+            rules.append(Rule(label, name, name, 3, 0.6))
     for family, (name, short, versions) in GNU.items():
         for v in versions:
             number = _words(v.removesuffix(".0"))
             exact = rf"(?:version |v ?)?{number}(?: 0)?(?! [0-9])"
             label = f"{family}-{v if '.' in v else v + '.0'}"
             rules += [Rule(label, "license identifier", f"spdx license identifier {_words(label)}(?: only)?", 1, 1.0),
-                      Rule(f"{label}-or-later", "or later", f"spdx license identifier {_words(label)} or later", 1, 1.0),
+                      Rule(f"{label}-or-later", "license identifier", f"spdx license identifier {_words(label)} or later", 1, 1.0),
                       Rule(label, name, f"{name} {exact}", 2, 0.9)]
-            if "gpl" in short:
-                rules.append(Rule(label, short, f"(?:gnu )?{short} ?{exact}", 2, 0.8))
-        rules.append(Rule(family, name, name, 3, 0.7))
+            rules.append(Rule(label, short, f"(?:gnu )?{short} ?{exact}", 2, 0.8))
+        rules += [Rule(family, name, name, 3, 0.7), Rule(family, short, short, 3, 0.6)]
     for code, name in COMMONS.items():
         for v in COMMONS_VERSIONS:
             label, version = f"cc-{code}-{v}", _words(v)
@@ -122,3 +119,17 @@ def all_rules() -> list[Rule]:
                       Rule(label, f"licenses {_words(code)}", f"creativecommons org licenses {_words(code)} {version}", 1, 1.0)]
         rules.append(Rule(f"cc-{code}", "creative commons", f"creative commons {name}(?! (?:non|share|no))", 3, 0.7))
     return sorted(rules, key=lambda r: r.priority)
+
+
+def telling_words(needles: Iterable[str]) -> tuple[str, ...]:
+    """A few words of which every needle holds one, so texts without any skip all rules."""
+    left, found = set(needles), []
+    words = {w for needle in left for w in needle.split(" ")}
+    while left:
+        # Long words are rare in other texts.
+        found.append(max(sorted(words), key=lambda w: sum(w in needle for needle in left) * len(w)))
+        left = {needle for needle in left if found[-1] not in needle}
+    return tuple(found)
+
+
+STEMS = telling_words(rule.needle for rule in all_rules())

@@ -1,6 +1,6 @@
 """Finding licences that texts name, grant or quote, with Spark's own functions only.
 
-A few word stems tell which texts can hold a licence at all.  Those are reduced
+A few words of the rules' literals tell which texts can hold a licence at all.  Those are reduced
 to lower-case words, each rule's literal is looked for, and only then its
 pattern.  Where detections overlap, one that lies inside another of the same or
 a higher priority is suppressed, so ``gnu general public license version 3``

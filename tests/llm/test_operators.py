@@ -169,6 +169,21 @@ def test_licenses(spark):
     assert got == [(2, 0, 3, "gpl,mit", "gpl,gpl-3.0,mit"), (0, None, None, "", ""), (0, None, None, "", ""), (0, None, None, "", "apache-2.0")]
 
 
+def test_licenses_by_their_own_words(spark):
+    want = [
+        ("""Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
+         3. All advertising materials mentioning features or use of this software must display the following acknowledgement: This product includes
+         software developed by the University of California, Berkeley and its contributors. 4. Neither the name of the University nor the names of its
+         contributors may be used to endorse or promote products derived from this software without specific prior written permission.""", "bsd,bsd-4-clause"),
+        ("This product includes software developed by the OpenSSL Project for use in the OpenSSL Toolkit.", "openssl"),
+        ("This product includes software developed by the Apache Software Foundation.", "apache-1.1"),
+        ("Unauthorized copying of this file, via any medium, is strictly prohibited.", "proprietary"),
+        ("released under the 3-clause BSD", "bsd-3-clause"), ("Apache 2.0", "apache-2.0"), ("WTFPL", "wtfpl"), ("GFDL 1.3", "gfdl-1.3"), ("under the GPL", "gpl"),
+        ("summit, a national park", "")]
+    df = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(want)], "doc_id long, text string")
+    assert [r.labels for r in license_scan.document_licenses(df).orderBy("doc_id").collect()] == [labels for _, labels in want]
+
+
 def test_mixing_shares_shortages_among_siblings_first(spark):
     leaves = spark.createDataFrame([("a", "x", 10), ("a", "y", 1000), ("b", "z", 1000)], "top string, leaf string, tokens long")
     got = {r.leaf: round(r.budget) for r in mixing.budgets(leaves, ["top", "leaf"], {}, F.lit(600.0), 1).collect()}
