@@ -160,6 +160,14 @@ def test_personal_data(spark):
     assert "[email]" in pii.redacted(df, spans).where("doc_id = 1").first().text
 
 
+def test_account_numbers_before_capitals(spark):
+    # Published sample numbers, in lines made up for the test.
+    numbers = ["ES91 2100 0418 4502 0005 1332", "SE45 5000 0000 0583 9825 7466", "NO93 8601 1117 947"]
+    df = spark.createDataFrame([(i, f"IBAN {x} BIC CAIXESBB") for i, x in enumerate(numbers)], "doc_id long, text string")
+    found = pii.personal_spans(df).where("kind = 'iban'").collect()
+    assert {(r.doc_id, r.start, r.end) for r in found} == {(i, 5, 5 + len(x)) for i, x in enumerate(numbers)}
+
+
 def test_licenses(spark):
     rules = license_rules.all_rules()
     assert len(rules) > 200 and all(any(s in r.pattern for s in license_rules.STEMS) for r in rules)
