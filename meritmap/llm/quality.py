@@ -117,7 +117,7 @@ def judged(docs: DataFrame, host: str = "source") -> DataFrame:
     # Distinct texts first, then a count that each task adds up before the shuffle.
     common = (held.select("host", "lines", "print").distinct().groupBy("host", "lines").agg(F.count(F.lit(1)).alias("documents"))
               .where(F.col("documents") > MOST_DOCUMENTS))
-    sizes = profiles.groupBy("host").agg(F.count(F.lit(1)).alias("host_documents"))
+    sizes = profiles.select("host", "print").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("host_documents"))
     path = scratch_path(spark, "common-lines")
     common.join(sizes, "host").where(F.col("documents") > F.col("host_documents") * MOST_SHARE).select("host", "lines").write.parquet(path)
     removed = (held.join(spark.read.parquet(path), ["host", "lines"]).groupBy("doc_id")

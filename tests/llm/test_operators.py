@@ -134,6 +134,13 @@ def test_quality_counts_and_boilerplate(spark, docs):
     assert all("menu" not in r.text for r in quality.without_lines(pages, verdicts).collect())
 
 
+def test_copies_do_not_shield_boilerplate(spark):
+    # Made-up pages of one host, one of them copied very often.
+    pages = [(i, f"home news contact\nown{min(i, 59)}") for i in range(12_100)]
+    verdicts = quality.judged(spark.createDataFrame(pages, "doc_id long, text string").selectExpr("*", "'h' AS source"))
+    assert verdicts.where("n_removed = 3").count() == len(pages)
+
+
 def test_token_files_round_trip(spark, docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     folder = scratch_path(spark, "token-test")
