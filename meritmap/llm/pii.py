@@ -57,7 +57,7 @@ BASE = (
 FURTHER = (
     Kind("iban", _accounts(), "", 0.6, r"iban|account|bank|konto|compte|cuenta"),
     Kind("ssn", r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])", "-", 0.4, r"ssn|social|security|tax", r"order|part|model"),
-    Kind("personnummer", r"(?<![0-9-])(?:19|20)?[0-9]{2}[01][0-9][0-3][0-9][-+][0-9]{4}(?![0-9-])", "-", 0.5, r"person|pnr|född|id\b", r"org|order|faktura"),
+    Kind("personnummer", r"(?<![0-9-])(?:19|20)?[0-9]{2}[01][0-9][0-3][0-9][-+][0-9]{4}(?![0-9-])", "", 0.5, r"person|pnr|född|id\b", r"org|order|faktura"),
     Kind("mac", r"(?<![0-9A-Fa-f:])[0-9A-Fa-f]{2}(?::[0-9A-Fa-f]{2}){5}(?![0-9A-Fa-f:])", ":", 0.6, r"mac|device|adapter|wifi"),
 )
 LEAST_SCORE = 0.5
@@ -106,6 +106,8 @@ def personal_spans(docs: DataFrame) -> DataFrame:
             gate = text.rlike(r"[A-Z]{2}[0-9]{2} ?[A-Z0-9]{4}")
         elif kind.name == "ip":
             gate = text.rlike(r"[0-9]\.[0-9]")
+        elif kind.name == "personnummer":
+            gate = text.rlike(r"[0-9][-+][0-9]{4}")
         elif kind.hint == "-":
             gate = text.rlike(r"[0-9]-[0-9]{2}")
         listed = F.transform(matches(text, F.lit(kind.pattern)), lambda x, i: F.struct(

@@ -175,6 +175,12 @@ def test_account_numbers_before_capitals(spark):
     assert {(r.doc_id, r.start, r.end) for r in found} == {(i, 5, 5 + len(x)) for i, x in enumerate(numbers)}
 
 
+def test_national_number_with_plus(spark):
+    # A made-up number of a person over a hundred years old.
+    df = spark.createDataFrame([(1, "born 121212+1212")], "doc_id long, text string")
+    assert [(r.start, r.end) for r in pii.personal_spans(df).where("kind = 'personnummer'").collect()] == [(5, 16)]
+
+
 def test_licenses(spark):
     rules = license_rules.all_rules()
     assert len(rules) > 200 and all(any(s in r.pattern for s in license_rules.STEMS) for r in rules)
