@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 EDIT_PERCENT = 5
 #: Items searched in one pass.
 BLOCK_ITEMS = 20_000
-#: Shorter items, in letters and digits, are too common to count as leaks.
+#: Shorter items, in letters and digits, count only as exact whole words.
 SHORTEST = 40
 
 #: Bytes that are no letter or digit count as a space.
@@ -67,7 +67,7 @@ class ItemSearch:
     """Finds a block of items in texts."""
 
     def __init__(self, items: list[tuple[int, str]], percent: int):
-        self.items = [(i, t, len(t) * percent // 100) for i, t in items]
+        self.items = [(i, t, len(t) * percent // 100 if len(t) >= SHORTEST else 0) for i, t in items]
         pieces: dict[str, list[tuple[int, int]]] = {}
         for n, (_, text, edits) in enumerate(self.items):
             cuts = [len(text) * j // (edits + 1) for j in range(edits + 2)]
@@ -94,7 +94,9 @@ class ItemSearch:
                     continue
                 tried.add((n, start))
                 if start >= 0 and text.startswith(item, start):
-                    found[item_id] = 0
+                    end = start + len(item)
+                    if len(item) >= SHORTEST or text[max(0, start - 1):start].strip() == text[end:end + 1].strip() == "":
+                        found[item_id] = 0
                 elif edits:
                     best, _ = distance_within(item, text[max(0, start - edits):start + len(item) + edits])
                     if best <= edits and best < found.get(item_id, edits + 1):
@@ -108,8 +110,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, percent: int = EDIT_P
     Texts are compared lower-cased, as words joined by one space.  ``docs`` has
     ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``; other
     columns are ignored.  Null and empty texts hold nothing, and items that are
-    null or shorter than ``SHORTEST`` are not searched for.  Repeated rows give
-    repeated results.
+    null or without words are not searched for.  Items shorter than ``SHORTEST``
+    are found as exact whole words only.  Repeated rows give repeated results.
     """
     docs = docs.select("doc_id", "text").where("text is not null")
     items = benchmark.select("item_id", "text").where("text is not null").distinct()
@@ -118,7 +120,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, percent: int = EDIT_P
     for block in range(blocks):
         # One bounded block of the items, never the documents, comes to the driver.
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        wanted = [(r.item_id, t) for r in rows if len(t := plain(r.text)) >= SHORTEST]
+        wanted = [(r.item_id, t) for r in rows if (t := plain(r.text))]
 
         def search(batches: Iterator[pa.RecordBatch], wanted: list = wanted) -> Iterator[pa.RecordBatch]:
             look = ItemSearch(wanted, percent)
