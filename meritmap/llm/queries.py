@@ -15,13 +15,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import meritmap
-from meritmap.llm import (decontamination, jaccard_join, language_id, license_scan, mixing, pii, quality,
-                          substring_dedup, suffix_dedup, token_files)
+from meritmap.llm import (decontamination, jaccard_join, language_id, lexical_search, license_scan, mixing, pii, quality,
+                          quality_classifier, substring_dedup, suffix_dedup, token_files)
 from meritmap.session import scratch_path
 
 #: Id that ends each document in token files.
 END_ID = 2
 
+#: Documents with a lower score do not count as good.
+GOOD_QUALITY = 0.7
+
 #: Target weights of the corpus.  Documents carry no subject, so the tree's top
 #: level is their form; sources of one language weigh the same.
 MIX = {"domain": {"note": 0.1, "article": 0.5, "long": 0.4},
@@ -134,3 +137,16 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items found in documents."""
     return decontamination.benchmark_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is of good quality, learned from three quarters of the labels."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    labels = table(spark, folder, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    return quality_classifier.scored(table(spark, folder, "documents"), labels).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_QUALITY).cast("int").alias("predicted"))
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, by their rarer words."""
+    return lexical_search.best_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
