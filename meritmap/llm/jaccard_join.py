@@ -29,8 +29,6 @@ from meritmap.session import scratch_path
 
 #: Bits of the sketch that candidates are compared by, in 64-bit parts.
 SKETCH_PARTS = 16
-#: Holders of one cell that are all compared; larger groups are connected first.
-CELL_HOLDERS = 32
 #: 64-bit parts of the smaller sketch that goes with every cell.
 SMALL_PARTS = 4
 
@@ -169,15 +167,17 @@ def near_duplicates(docs: DataFrame, percent: int = 85, length: int = 4) -> Data
     common_first = Window.partitionBy("doc_id").orderBy(F.desc("n"), "key")
     path = scratch_path(spark, "cells")
     (shared.join(holders, "key").withColumn("order", F.row_number().over(common_first))
-     .where(F.col("order") > F.col("spare")).select("doc_id", "key").write.parquet(path))
+     .withColumn("central", F.sum("n").over(Window.partitionBy("doc_id")))
+     .where(F.col("order") > F.col("spare")).select("doc_id", "key", "central").write.parquet(path))
     shared = spark.read.parquet(path)
     holders = shared.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     small = [reduce(Column.bitwiseXOR, [F.col("sketch")[i] for i in range(part, SKETCH_PARTS, SMALL_PARTS)]).alias(f"s{part}")
              for part in range(SMALL_PARTS)]
-    shared = shared.join(holders, "key").join(stands.select("doc_id", F.col("n_shingles").alias("size"), *small), "doc_id")
-    few = shared.where(F.col("n") <= CELL_HOLDERS)
-    pairs = _alike(stands, _met(few.drop("n"), few.drop("n"), bands), bands)
-    many = shared.where(F.col("n") > CELL_HOLDERS).drop("n")
+    shared = (shared.join(holders.select("key"), "key")
+              .join(stands.select("doc_id", F.col("n_shingles").alias("size"), *small), "doc_id"))
+    path = scratch_path(spark, "holders")
+    shared.write.parquet(path)
+    shared = spark.read.parquet(path)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -185,13 +185,29 @@ def near_duplicates(docs: DataFrame, percent: int = 85, length: int = 4) -> Data
                 found = [x.view(np.int64) for x in shingle_sets(rows.column("text"), length)]
                 yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(found, pa.list_(pa.int64()))], names=["doc_id", "items"])
 
-    wanted = scratch_path(spark, "compared")
-    (pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).unionByName(many.select("doc_id")).distinct().write.parquet(wanted))
-    path = scratch_path(spark, "sets")
-    (docs.join(spark.read.parquet(wanted), "doc_id").select("doc_id", "text")
-     .mapInArrow(sets, "doc_id long, items array<long>").write.parquet(path))
-    items = spark.read.parquet(path)
-    links = _among_many(items, stands, many, _linked(items, pairs, bands), bands)
+    def linked(pairs: DataFrame) -> DataFrame:
+        """The pairs that are similar, by their sketches first and then by their sets."""
+        pairs = _alike(stands, pairs, bands)
+        wanted, path = scratch_path(spark, "compared"), scratch_path(spark, "sets")
+        pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().write.parquet(wanted)
+        (docs.join(spark.read.parquet(wanted), "doc_id").select("doc_id", "text")
+         .mapInArrow(sets, "doc_id long, items array<long>").write.parquet(path))
+        return _linked(spark.read.parquet(path), pairs, bands)
+
+    # Every holder of a cell is compared with the one that shares most cells with others, so
+    # the work grows with the holders.  This connects nearly all copies of one text.
+    centres = shared.groupBy("key").agg(F.max_by("doc_id", F.struct("central", -F.col("doc_id"))).alias("doc_id"))
+    links = linked(_met(shared.join(centres, ["key", "doc_id"], "left_semi"), shared, bands))
+    # Any link still missing has an end outside the cell's largest component, so only those
+    # stragglers are compared with the cell's other components.
+    groups = connected_components(links).withColumnRenamed("node", "doc_id")
+    path = scratch_path(spark, "components")
+    shared.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")).write.parquet(path)
+    shared = spark.read.parquet(path)
+    largest = (shared.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
+               .groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("largest")))
+    stragglers = shared.join(largest, "key").where("component != largest").drop("largest")
+    links = links.unionByName(linked(_met(stragglers, shared, bands, unlike=True)))
     groups = connected_components(links)
     return (classes.join(groups.withColumnRenamed("node", "class_id"), "class_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "class_id").alias("component_id")))
@@ -238,24 +254,3 @@ def _linked(items: DataFrame, pairs: DataFrame, bands: Bands) -> DataFrame:
     path = scratch_path(items.sparkSession, "links")
     both.where(f"100 * common >= {bands.percent} * (total - common)").select("a", "b").write.parquet(path)
     return items.sparkSession.read.parquet(path)
-
-
-def _among_many(items: DataFrame, stands: DataFrame, holders: DataFrame, links: DataFrame, bands: Bands) -> DataFrame:
-    """Add the links among documents that share cells with very many others.
-
-    First every holder of a cell is compared with one of them, which connects
-    most copies of one text.  Any link still missing has an end outside the cell's
-    largest component, so only those stragglers are compared with all holders.
-    """
-    first = holders.groupBy("key").agg(F.min("doc_id").alias("doc_id"))
-    pairs = _met(holders.join(first, ["key", "doc_id"], "left_semi"), holders, bands)
-    links = links.unionByName(_linked(items, _alike(stands, pairs, bands), bands))
-    groups = connected_components(links).withColumnRenamed("node", "doc_id")
-    path = scratch_path(items.sparkSession, "holders")
-    holders.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")).write.parquet(path)
-    holders = items.sparkSession.read.parquet(path)
-    largest = (holders.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
-               .groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("largest")))
-    stragglers = holders.join(largest, "key").where("component != largest").drop("largest")
-    pairs = _met(stragglers, holders, bands, unlike=True)
-    return links.unionByName(_linked(items, _alike(stands, pairs, bands), bands))

@@ -96,13 +96,33 @@ def near_groups(texts: list[tuple[int, str | None]], percent: int, length: int)
     return {i: (len(s), group[i]) for i, s in sets.items()}
 
 
-@pytest.mark.parametrize("holders", [32, 2])
-def test_near_duplicates(docs, monkeypatch, holders):
-    monkeypatch.setattr(jaccard_join, "CELL_HOLDERS", holders)
+def test_near_duplicates(docs):
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.near_duplicates(docs).collect()}
     assert got == near_groups(made_texts(), 85, 4)
 
 
+def test_compared_pairs_grow_with_the_copies(spark, docs, monkeypatch):
+    compared = []
+    met = jaccard_join._met
+
+    def counted(*args, **kinds):
+        pairs = met(*args, **kinds)
+        compared[-1] += pairs.count()
+        return pairs
+
+    monkeypatch.setattr(jaccard_join, "_met", counted)
+    for size in (6, 30):
+        # Made-up groups of copies, each with a word of its own.
+        rows = []
+        for group in range(10):
+            base = [f"g{group}w{i}" for i in range(200)]
+            rows += [(group * 100 + n, " ".join([*base[:n * 6], f"own{n}", *base[n * 6 + 1:]])) for n in range(size)]
+        compared.append(0)
+        found = jaccard_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(4))
+        assert found.where("component_id != doc_id - doc_id % 100").count() == 0
+    assert compared[0] < 2 * 60 and compared[1] < 2 * 300
+
+
 def test_near_duplicates_of_which_one_holds_the_other(spark, docs):
     sizes = [(8, 10), (13, 16), (18, 22), (43, 53), (61, 76), (87, 108), (8, 11), (87, 109)]
     texts = [" ".join(f"pair{i}word{j}" for j in range(n + 4)) for i, pair in enumerate(sizes) for n in pair]
