@@ -5,20 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-RESULTS_SCHEMA = "array<struct<geometry:struct<location:struct<lat:double,lng:double>>>>"
+from meritmap.functions.json_text import whole_json
+
+RESULT_SCHEMA = "geometry struct<location:struct<lat:double,lng:double>>"
 OK_STATUS = "OK"
 
 
 def first_location(status: Column, body: Column) -> Column:
     """struct(latitude, longitude, hit) of the first result of an 'OK' answer.
 
-    Other statuses, null or unparsable bodies, empty arrays and results without
+    White space around the array doesn't matter; anything else around it makes the
+    body unparsable.  Other statuses, null or unparsable bodies, empty arrays and results without
     both coordinates are misses with null coordinates.
     """
-    # The parser would take a bare object as an array, and stop before trailing text.
-    array = F.when(F.trim(body).startswith("[") & F.trim(body).endswith("]"), body)
-    results = F.from_json(array, RESULTS_SCHEMA)
-    loc = F.get(results, 0).getField("geometry").getField("location")
+    first = F.get(whole_json(body, "array<string>"), 0)
+    loc = F.from_json(first, RESULT_SCHEMA).getField("geometry").getField("location")
     lat, lng = loc.getField("lat"), loc.getField("lng")
     hit = (status == OK_STATUS) & lat.isNotNull() & lng.isNotNull()
     hit = F.coalesce(hit, F.lit(False))

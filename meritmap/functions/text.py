@@ -1,9 +1,9 @@
 """Visible text of HTML pages and address extraction from that text.
 
-Everything runs in the JVM.  Markup is removed with regular expressions, in
-document order: comments and the contents of script and style elements first
-(so that an 'Adress:' inside them never reaches the text), then declarations,
-processing instructions and tags.  Character references are decoded last,
+Everything runs in the JVM.  One regular expression removes markup in document
+order: comments, script and style elements with their contents (so that an
+'Adress:' inside them never reaches the text), declarations, processing
+instructions and tags.  Character references are decoded last,
 after tag removal, following the HTML5 rules: the named references come from
 the standard library's HTML5 table, numeric references become their code
 point (with the HTML5 replacements for invalid ones).
@@ -20,15 +20,16 @@ from pyspark.sql import functions as F
 
 from meritmap.functions.scores import WHITE, strip_white
 
-# Comments, and script or style elements with everything inside them.
-HIDDEN_BLOCKS = r"(?is)<!--.*?-->|<(script|style)(?=[\s/>])[^>]*>.*?</\1\s*>"
-# An unterminated script or style element hides the rest of the page (an
-# unterminated comment stays text, as in the standard parser).
-UNTERMINATED_BLOCKS = r"(?is)<(script|style)(?=[\s/>])[^>]*>.*\z"
-# Doctype and other declarations, and processing instructions.
-DECLARATIONS = r"(?s)<![^>]*>|<\?[^>]*>"
-# Start and end tags; attribute values quoted after a '=' may contain '>'.
-TAGS = r"""(?s)</?[A-Za-z][^\s/>]*+(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')|=)*+>|</>"""
+# Everything that is not text, in document order: comments; script and style
+# elements with all that is in them, or up to the end of the page if they are
+# not closed; declarations and processing instructions; and tags, whose
+# attribute values may hold '>' if they are quoted after a '='.  (An
+# unterminated comment stays text, as in the standard parser.)
+MARKUP = (r"""(?s)<(?:!--.*?-->"""
+          r"""|((?i:script|style))(?=[\s/>])[^>]*+>(?:.*?</(?i:\1)\s*+>|.*+\z)"""
+          r"""|[!?][^>]*+>"""
+          r"""|/?[A-Za-z][^\s/>]*+[^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+')?+[^>=]*+)*+>"""
+          r"""|/>)""")
 
 LABEL = "Adress"
 # The fallback: the label, an optional colon, any white space (newlines
@@ -65,9 +66,16 @@ def _c1_replacements() -> dict[int, str]:
     return out
 
 
-def _named_map() -> Column:
-    return F.from_json(F.lit(json.dumps(NAMED_REFERENCES, ensure_ascii=False)),
-                       "map<string,string>")
+def _named_reference(name: Column) -> Column:
+    """The text of a named reference, or null.
+
+    A map is searched entry by entry, so there is one for each two first characters.
+    """
+    by_start: dict[str, dict[str, str]] = {}
+    for known, value in NAMED_REFERENCES.items():
+        by_start.setdefault(known[:2], {})[known] = value
+    maps = F.from_json(F.lit(json.dumps(by_start, ensure_ascii=False)), "map<string,map<string,string>>")
+    return F.try_element_at(F.try_element_at(maps, F.substring(name, 1, 2)), name)
 
 
 def _c1_map() -> Column:
@@ -109,13 +117,12 @@ def _numeric_piece(piece: Column) -> Column:
 
 def _named_piece(piece: Column) -> Column:
     """Decoded text of a piece starting with a named reference (or '&' kept)."""
-    names = _named_map()
     name = F.regexp_extract(piece, REFERENCE_NAME, 1)
-    full = F.try_element_at(names, name)
+    full = _named_reference(name)
     legacy = F.regexp_extract(piece, LEGACY_PREFIX, 1)
     return (F.when(full.isNotNull(),
                    F.concat(full, F.substring(piece, F.length(name) + 1, 1 << 30)))
-            .when(legacy != "", F.concat(F.try_element_at(names, legacy),
+            .when(legacy != "", F.concat(_named_reference(legacy),
                                          F.substring(piece, F.length(legacy) + 1, 1 << 30)))
             .otherwise(F.concat(F.lit("&"), piece)))
 
@@ -135,10 +142,7 @@ def decode_references(text: Column) -> Column:
 
 def strip_markup(doc: Column) -> Column:
     """Remove comments, script/style contents, declarations and tags (no decoding)."""
-    out = F.regexp_replace(doc, HIDDEN_BLOCKS, "")
-    out = F.regexp_replace(out, UNTERMINATED_BLOCKS, "")
-    out = F.regexp_replace(out, DECLARATIONS, "")
-    return F.regexp_replace(out, TAGS, "")
+    return F.regexp_replace(doc, MARKUP, "")
 
 
 def page_text(doc: Column) -> Column:

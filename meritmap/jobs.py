@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from meritmap.functions.style import threshold_band as band_of
 from meritmap.functions.text import value_after_label, value_by_pattern
 from meritmap.operators import approx, classify, ingest, lookups as L, municipal, reports, sites
-from meritmap.operators import neighbours, page_review, relocation, tiles
+from meritmap.operators import moves, neighbours, page_review, relocation, spelling, successions, tiles
+from meritmap.operators import page_templates as layouts
 from meritmap.operators.combine import attach_one_row
 from meritmap.operators.ranking import rank_rows
 from meritmap.plans import enrich as E
-from meritmap.plans import from_files
+from meritmap.plans import from_files, revisions
 from meritmap.plans import incremental as I
 from meritmap.session import checkpoint_root, scratch_path
 from meritmap.sources import cache_dumps as CD
@@ -310,7 +311,7 @@ def latest_page_per_school(spark: SparkSession, folder: str) -> DataFrame:
 
 def address_drift(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    latest_ok = L.latest_fetch(t.school_pages.where(F.col("status") == 200))
+    latest_ok = L.latest_fetch(t.school_pages.where(F.col("status") == 200), t.address_lookup)
     return reports.address_drift(t.address_lookup, latest_ok).select(
         "school_unit_code", "cached_address", "page_address", "fetched_at")
 
@@ -335,9 +336,23 @@ def unresolved_pages(spark: SparkSession, folder: str) -> DataFrame:
     return page_review.unresolved_pages(Tables(spark, folder).school_pages)
 
 
+def page_templates(spark: SparkSession, folder: str) -> DataFrame:
+    """Layouts of school pages, and which of them hide the address."""
+    t = Tables(spark, folder)
+    return layouts.page_templates(t.school_pages, ingest.scored_rows(t.result_rows), t.gazetteer)
+
+
+def school_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each school has been and since when."""
+    t = Tables(spark, folder)
+    fetches = L.page_addresses(t.school_pages.where("status = 200"))
+    return moves.school_moves(moves.placed_fetches(fetches, ingest.scored_rows(t.result_rows), t.gazetteer))
+
+
 def merge_lookup(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    new = L.page_answers(t.school_pages).withColumnRenamed("school_id", "school_unit_code")
+    unknown = t.school_pages.select("school_unit_code").distinct().join(t.address_lookup, "school_unit_code", "left_anti")
+    new = L.page_answers(t.school_pages, unknown).withColumnRenamed("school_id", "school_unit_code")
     return L.merge_lookup(t.address_lookup.select(*I.ADDRESS_COLUMNS), new, "school_unit_code")
 
 
@@ -399,6 +414,31 @@ def resolve_coords(spark: SparkSession, folder: str, out_dir: str | None = None)
     return coords
 
 
+def locate_misspelt_addresses(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Addresses placed by a slightly different spelling; writes the corrected coordinate lookup."""
+    t = Tables(spark, folder)
+    out = _out(spark, out_dir, "misspelt_addresses")
+    pairs = _resolved_pairs(t, _addresses_once(spark, t))
+    placed = _materialize(spelling.misspelt_addresses(pairs, t.coord_lookup, t.gazetteer), f"{out}/placed")
+    spelling.corrected_coords(t.coord_lookup, placed).write.parquet(f"{out}/coord_lookup")
+    return placed
+
+
+def misplaced_schools(spark: SparkSession, folder: str) -> DataFrame:
+    """Schools that the map puts closer to another municipality's centre than to their own."""
+    t = Tables(spark, folder)
+    addresses = _addresses_once(spark, t)
+    coords = L.resolve_coords(_resolved_pairs(t, addresses), t.coord_lookup, t.gazetteer)
+    return municipal.misplaced_schools(ingest.scored_rows(t.result_rows), addresses, coords, t.municipalities)
+
+
+def school_successions(spark: SparkSession, folder: str) -> DataFrame:
+    """Closed schools, each with the one that took over its address."""
+    t = Tables(spark, folder)
+    return successions.school_successions(ingest.latest_result_per_school(t.result_rows),
+                                          ingest.scored_rows(t.result_rows), _addresses_once(spark, t))
+
+
 def geocode_worklist(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     addresses = _addresses_once(spark, t)
@@ -448,6 +488,21 @@ def enrich_cached_typed(spark: SparkSession, folder: str,
     return rows.drop("source_file", "row_no")
 
 
+def enrich_past_years(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Each year's results, mapped where the school was at that time.
+
+    Writes every unit's stays, and for each year the CSV, the markers and the legend.
+    """
+    t = Tables(spark, folder)
+    out = _out(spark, out_dir, "enrich_past_years")
+    stays = _materialize(school_moves(spark, folder), f"{out}/stays")
+    rows = _materialize(E.enrich_past_years(t.result_rows, stays, t.address_lookup, t.coord_lookup), f"{out}/rows")
+    S.write_enriched_csv_by_year(rows, f"{out}/csv", list(E.ENRICHED_COLUMNS))
+    S.write_marker_layer(E.marker_layer(rows), f"{out}/markers")
+    classify.legend_bins(rows).write.partitionBy("school_year").parquet(f"{out}/legend")
+    return rows
+
+
 def rank_by_score(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     rows = E.enrich_cached(t.result_rows, t.address_lookup, t.coord_lookup)
@@ -645,6 +700,25 @@ def enrich_resume(spark: SparkSession, folder: str, state_dir: str | None = None
     return rows.select(*E.FULL_COLUMNS)
 
 
+def _load_limits(t: Tables, runs: int) -> list[str | None]:
+    """Load times that cut the results rows into ``runs`` windows of like size; the last one is open."""
+    if runs < 2:
+        return [None]
+    micros = t.result_rows.select(F.unix_micros(F.col("loaded_at").cast("timestamp")).alias("u"))
+    cuts = micros.agg(F.percentile_approx("u", [i / runs for i in range(1, runs)], 10000).alias("q"))
+    times = cuts.select(F.transform("q", lambda u: F.timestamp_micros(u).cast("timestamp_ntz").cast("string")).alias("t"))
+    return [*(times.first()["t"] or []), None]
+
+
+def municipality_revisions(spark: SparkSession, folder: str, state_dir: str | None = None, runs: int = 2) -> DataFrame:
+    """Every state of each municipality's yearly results, from ``runs`` consecutive loads."""
+    t = Tables(spark, folder)
+    state = state_dir or scratch_path(spark, "municipality_revisions")
+    for until in _load_limits(t, runs):
+        revisions.load_versions(spark, t.result_rows, state, until)
+    return revisions.municipality_revisions(spark, state)
+
+
 def enrich_new_exports(spark: SparkSession, folder: str, state_dir: str | None = None,
                        runs: int = 2) -> DataFrame:
     """Enrich the results in ``runs`` consecutive load windows, then read the output.
@@ -654,17 +728,7 @@ def enrich_new_exports(spark: SparkSession, folder: str, state_dir: str | None =
     """
     t = Tables(spark, folder)
     state = state_dir or scratch_path(spark, "enrich_new_exports")
-    cuts = []
-    if runs > 1:
-        qs = [i / runs for i in range(1, runs)]
-        micros = t.result_rows.select(F.unix_micros(F.col("loaded_at").cast("timestamp"))
-                                      .alias("u"))
-        cuts = micros.agg(F.percentile_approx("u", qs, 10000).alias("q")).collect()[0]["q"]
-    limits = [F.timestamp_micros(F.lit(c)).cast("timestamp_ntz") for c in cuts] + [None]
-    for limit in limits:
-        until = None
-        if limit is not None:
-            until = spark.range(1).select(limit.cast("string")).collect()[0][0]
+    for until in _load_limits(t, runs):
         I.enrich_new_exports(spark, t.result_rows, t.address_lookup, t.school_pages,
                              t.coord_lookup, t.gazetteer, state, until=until)
     return I.enriched_output(spark, state).select(*E.FULL_COLUMNS)

@@ -101,6 +101,13 @@ def latest_result_per_school(result_rows: DataFrame, *extra: str) -> DataFrame:
                          *[f"v.{name}" for name in extra])
 
 
+def latest_row_per_school(scored: DataFrame, *columns: str) -> DataFrame:
+    """(school_id, *columns): the given columns of each school's latest scored row of any year."""
+    latest = scored.groupBy("school_id").agg(
+        F.max_by(F.struct(*columns), F.struct("loaded_at", "source_file", "row_no")).alias("v"))
+    return latest.select("school_id", *[f"v.{name}" for name in columns])
+
+
 def normalize_school_ids(result_rows: DataFrame, address_lookup: DataFrame,
                          dump_codes: DataFrame) -> DataFrame:
     """Raw unit codes whose written form is not canonical, per source table.

@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 from meritmap.functions.keys import geocode_candidates, has_text, lookup_key
 from meritmap.functions.text import extract_address, with_page_text
 from meritmap.operators.ingest import SCORED_PREFIX, SQL_WHITE
+from meritmap.session import checkpoint_root
+
+# Ids of fetches that are sent to every task, at most: 8 bytes each, and as much again for their table.
+SENT_FETCHES = 2_000_000
 
 
 # ---------------------------------------------------------------- address side
@@ -116,20 +120,44 @@ def page_addresses(school_pages: DataFrame) -> DataFrame:
                                            "status", "address")
 
 
-def latest_fetch(school_pages: DataFrame) -> DataFrame:
-    """Each unit's latest fetch (latest fetched_at, then highest fetch_id) with its address.
+def latest_fetches(school_pages: DataFrame, units: DataFrame | None = None) -> DataFrame:
+    """Which fetch of each unit is the latest (latest fetched_at, then highest fetch_id).
 
-    Addresses are extracted while the pages are scanned, so no page body is
-    sorted or shuffled.  A grouped max_by reduces the fetches of a unit
-    map-side, so a unit fetched again and again is not funnelled through one
-    task.  Adds ``fetches`` (all rows of the unit).
+    With ``units`` (school_unit_code), only theirs.  Reads no pages.  A grouped max_by
+    reduces the fetches of a unit map-side, so a unit fetched again and again is
+    not funnelled through one task.  Adds ``fetches`` (all fetches of the unit).
     """
-    pick = F.struct("fetch_id", "fetched_at", "status", "address")
-    latest = page_addresses(school_pages).groupBy("school_unit_code").agg(
-        F.max_by(pick, F.struct("fetched_at", "fetch_id")).alias("f"),
+    checkpoint_root(school_pages.sparkSession)
+    fetches = school_pages.select("school_unit_code", "fetch_id", "fetched_at", "status")
+    if units is not None:
+        fetches = fetches.join(units.select("school_unit_code"), "school_unit_code", "left_semi")
+    latest = fetches.groupBy("school_unit_code").agg(
+        F.max_by(F.struct("fetch_id", "fetched_at", "status"), F.struct("fetched_at", "fetch_id")).alias("f"),
         F.count(F.lit(1)).alias("fetches"))
-    return latest.select("school_unit_code", "f.fetch_id", "f.fetched_at", "f.status",
-                         "f.address", "fetches")
+    return latest.select("school_unit_code", "f.*", "fetches").checkpoint(eager=True)
+
+
+def pages_of(school_pages: DataFrame, fetches: DataFrame) -> DataFrame:
+    """The pages of the given fetches (fetch_id), whole rows.
+
+    The ids are counted first.  Up to ``SENT_FETCHES`` go to every task, which then
+    picks the pages while reading them, so that none is shuffled.
+    """
+    ids = fetches.select("fetch_id")
+    return school_pages.join(F.broadcast(ids) if ids.count() <= SENT_FETCHES else ids, "fetch_id", "left_semi")
+
+
+def latest_fetch(school_pages: DataFrame, units: DataFrame | None = None) -> DataFrame:
+    """Each unit's latest fetch with the address on its page; only these pages' texts are read.
+
+    With ``units`` (school_unit_code), only theirs.  The address is null unless the fetch
+    succeeded.  Adds ``fetches`` (all fetches of the unit).
+    """
+    latest = latest_fetches(school_pages, units)
+    pages = pages_of(school_pages, latest.where("status = 200"))
+    found = page_addresses(pages).select("fetch_id", "address")
+    return latest.join(found, "fetch_id", "left").select(
+        "school_unit_code", "fetch_id", "fetched_at", "status", "address", "fetches")
 
 
 def with_page_address(fetches: DataFrame) -> DataFrame:
@@ -150,9 +178,12 @@ def latest_page_per_school(school_pages: DataFrame) -> DataFrame:
                          "address")
 
 
-def page_answers(school_pages: DataFrame) -> DataFrame:
-    """One answer per fetched unit from its latest fetch: (school_id, address)."""
-    latest = latest_fetch(school_pages)
+def page_answers(school_pages: DataFrame, units: DataFrame | None = None) -> DataFrame:
+    """One answer per fetched unit from its latest fetch: (school_id, address).
+
+    With ``units`` (school_unit_code), only theirs.
+    """
+    latest = latest_fetch(school_pages, units)
     return latest.select(F.col("school_unit_code").alias("school_id"), "address")
 
 
@@ -161,16 +192,14 @@ def resolve_addresses(scored: DataFrame, address_lookup: DataFrame,
     """An address per distinct scored school id, with where it came from.
 
     'cache' when the lookup has the id (null included), else 'page' from the
-    latest fetch when there is one, else 'unfetched' with a null address.
+    latest fetch when there is one, else 'unfetched' with a null address.  Only the
+    latest pages of ids that the lookup lacks are read.
     """
     ids = scored.select("school_id").distinct()
     cached = cached_addresses(address_lookup)
     todo = ids.join(cached.select("school_id"), "school_id", "left_anti")
-    latest = latest_fetch(school_pages).join(
-        todo.select(F.col("school_id").alias("school_unit_code")), "school_unit_code",
-        "left_semi")
-    fetched = (latest.select(F.col("school_unit_code").alias("school_id"), "address")
-               .withColumn("fetched", F.lit(True)))
+    fetched = page_answers(school_pages, todo.withColumnRenamed("school_id", "school_unit_code")).withColumn(
+        "fetched", F.lit(True))
     out = (ids.join(cached, "school_id", "left")
            .join(fetched.withColumnRenamed("address", "page_address"), "school_id", "left"))
     source = (F.when(F.col("known"), F.lit("cache"))

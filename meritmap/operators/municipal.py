@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meritmap.functions.keys import lookup_key
 from meritmap.functions.scores import parse_decimal_comma, strip_white
-from meritmap.operators.ingest import TYPED_RESULTS_CTE, latest_result_per_school
+from meritmap.functions.text import computed_once
+from meritmap.operators.combine import attach_one_row
+from meritmap.operators.ingest import TYPED_RESULTS_CTE, latest_result_per_school, latest_row_per_school
+from meritmap.operators.neighbours import great_circle_km
 
 
 def pupil_count(raw):
@@ -44,6 +48,31 @@ def municipality_results(result_rows: DataFrame, municipalities: DataFrame) -> D
         "mean_merit", "weighted_merit", "weighted_pass_share", "weighted_math_points")
 
 
+def misplaced_schools(scored: DataFrame, addresses: DataFrame, coords: DataFrame,
+                      municipalities: DataFrame) -> DataFrame:
+    """Schools placed closer to the centre of another municipality than to that of their own.
+
+    ``addresses`` gives each school's address and ``coords`` the position of each lookup key.
+    The centres of all municipalities, a few hundred, go to every task as one row.
+    """
+    centre = F.struct("municipality_code", "latitude", "longitude")
+    centres = municipalities.agg(F.collect_list(centre).alias("centres"))
+    own = municipalities.select("municipality_code", F.col("latitude").alias("own_latitude"),
+                                F.col("longitude").alias("own_longitude"))
+    schools = (latest_row_per_school(scored, "school_name", "municipality", "municipality_code").join(own, "municipality_code")
+               .join(addresses.select("school_id", "address"), "school_id")
+               .withColumn("lookup_key", lookup_key(F.col("address"), F.col("municipality")))
+               .join(coords, "lookup_key").where("latitude IS NOT NULL AND longitude IS NOT NULL"))
+    here = F.col("latitude"), F.col("longitude")
+    nearest = F.array_min(F.transform("centres", lambda c: F.struct(
+        great_circle_km(*here, c["latitude"], c["longitude"]).alias("km"), c["municipality_code"].alias("code"))))
+    measured = computed_once(attach_one_row(schools, centres), "_nearest", nearest)
+    return measured.select(
+        "school_id", "school_name", "municipality_code", "lookup_key", "source", "latitude", "longitude",
+        great_circle_km(*here, F.col("own_latitude"), F.col("own_longitude")).alias("distance_km"),
+        F.col("_nearest.code").alias("nearest_code"), F.col("_nearest.km").alias("nearest_km")).where("nearest_km < distance_km")
+
+
 def _sql_number(column: str) -> str:
     number = rf"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
     return (f"CASE WHEN regexp_full_match(replace({column}, ',', '.'), '{number}') "

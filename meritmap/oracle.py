@@ -8,7 +8,7 @@ brute-force Python versions or stated error bounds instead.
 """
 
 from meritmap.operators import ingest, lookups, municipal, reports
-from meritmap.plans import enrich, incremental
+from meritmap.plans import enrich, incremental, revisions
 from meritmap.sources import cache_dumps
 from meritmap.streaming import fetch_outcomes
 
@@ -20,6 +20,7 @@ ORACLE_SQL: dict[str, str] = {
     "ingest_counts": ingest.INGEST_COUNTS_SQL,
     "latest_result_per_school": ingest.LATEST_RESULT_PER_SCHOOL_SQL,
     "municipality_results": municipal.MUNICIPALITY_RESULTS_SQL,
+    "municipality_revisions": revisions.MUNICIPALITY_REVISIONS_SQL,
     "rank_within_municipality": ingest.RANK_WITHIN_MUNICIPALITY_SQL,
     "normalize_school_ids": ingest.NORMALIZE_SCHOOL_IDS_SQL,
     "top_k_by_score": ingest.TOP_K_BY_SCORE_SQL,

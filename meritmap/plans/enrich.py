@@ -23,6 +23,7 @@ from meritmap.operators.classify import add_buckets, bucket_rows
 from meritmap.operators.ingest import (LATEST_CTE, SCORED_PREFIX, latest_result_per_school,
                                        score_order, scored_rows, top_k_rows)
 from meritmap.operators.lookups import LOCATED_CTE
+from meritmap.operators.moves import located_in_their_time
 from meritmap.operators.ranking import rank_rows
 
 ENRICHED_COLUMNS = ("school_id", "school_name", "municipality", "address", "merit_value",
@@ -56,6 +57,22 @@ def enrich_cached(result_rows: DataFrame, address_lookup: DataFrame,
                          "lookup_key")
 
 
+def enrich_past_years(result_rows: DataFrame, stays: DataFrame, address_lookup: DataFrame,
+                      coord_lookup: DataFrame) -> DataFrame:
+    """Latest results of every unit and year, placed where the unit was when they first came.
+
+    Units without a stay are placed by the lookups.  Later stays never change earlier years.
+    """
+    first = scored_rows(result_rows).groupBy("school_id", "school_year").agg(F.min("loaded_at").alias("first_loaded"))
+    results = latest_result_per_school(result_rows).join(first, ["school_id", "school_year"])
+    unknown = results.join(stays.select(F.col("school_unit_code").alias("school_id")), "school_id", "left_anti")
+    cached = L.located_rows(unknown, address_lookup, coord_lookup).where("longitude IS NOT NULL")
+    placed = located_in_their_time(results, stays)
+    return rank_located(placed.unionByName(cached.select(*placed.columns))).select(
+        "school_id", "school_year", "school_name", "municipality", "address", "merit_value",
+        "latitude", "longitude", "bucket", "color", "rank", "total")
+
+
 def enrich_cached_typed(result_rows: DataFrame, address_lookup: DataFrame,
                         coord_lookup: DataFrame) -> DataFrame:
     base = enrich_cached(result_rows, address_lookup, coord_lookup)

@@ -58,7 +58,7 @@ def import_legacy_caches(cache_dumps: DataFrame, address_lookup: DataFrame,
 def retry_failed_lookups(address_lookup: DataFrame, school_pages: DataFrame) -> DataFrame:
     """Re-resolve remembered failures from each unit's latest fetch."""
     failed = address_lookup.where(F.col("address").isNull()).select("school_unit_code")
-    latest = L.latest_fetch(school_pages).join(failed, "school_unit_code", "left_semi")
+    latest = L.latest_fetch(school_pages, failed)
     answers = latest.select(
         "school_unit_code", F.col("address").alias("retried"))
     joined = address_lookup.select(*ADDRESS_COLUMNS).join(answers, "school_unit_code", "left")
@@ -169,7 +169,7 @@ def _slice(col: str, batches: int, b: int):
 
 def _divided(spark: SparkSession, store: IncrementStore, scored: DataFrame, address_lookup: DataFrame,
              school_pages: DataFrame, batches: int, prefix: str) -> tuple[int, DataFrame, DataFrame]:
-    """The number of slices, and the pending ids and their pages, written once by slice.
+    """The number of slices, and the pending ids and their latest pages, written once by slice.
 
     The first run decides; a restart takes what it saved, whatever it asks for,
     because committed slices only mean the same keys under the same division.
@@ -184,8 +184,9 @@ def _divided(spark: SparkSession, store: IncrementStore, scored: DataFrame, addr
         cut = F.pmod(F.xxhash64("school_id"), F.lit(batches)).alias("slice")
         pending.select("school_id", cut).write.partitionBy("slice").parquet(f"{where}/ids")
         ids = spark.read.schema("school_id string, slice int").parquet(f"{where}/ids")
-        (school_pages.join(ids.withColumnRenamed("school_id", "school_unit_code"), "school_unit_code")
-         .write.partitionBy("slice").parquet(f"{where}/pages"))
+        latest = L.latest_fetches(school_pages, ids.withColumnRenamed("school_id", "school_unit_code"))
+        of_page = F.pmod(F.xxhash64("school_unit_code"), F.lit(batches)).alias("slice")
+        L.pages_of(school_pages, latest).select(*school_pages.columns, of_page).write.partitionBy("slice").parquet(f"{where}/pages")
         saved = json.dumps({"batches": batches, "pending": where})
         write_text_file(spark, path, saved)
     division = json.loads(saved)

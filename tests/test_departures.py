@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from meritmap.functions.responses import first_location
 from meritmap.functions.scores import parse_decimal_comma
 from meritmap.functions.text import with_page_text
+from meritmap.operators import lookups
 from meritmap.operators.components import connected_components
 from meritmap.operators.ingest import select_canonical
 from meritmap.operators.reports import flag_cache_hits
 from meritmap.session import scratch_path
-from meritmap.sources.cache_dumps import import_address_lookup, unparsable_chunks
+from meritmap.sources.cache_dumps import import_address_lookup, import_coord_lookup, unparsable_chunks
 from meritmap.sources.export_files import read_preamble_csv
 from meritmap.sources.snapshots import read_enriched_csv, write_enriched_csv
 
@@ -32,16 +33,39 @@ def test_custom_elements_and_stray_quotes(spark):
 
 def test_only_whole_arrays_are_geocoder_answers(spark):
     hit = '{"geometry": {"location": {"lat": 1.0, "lng": 2.0}}}'
-    df = spark.createDataFrame(enumerate([f"[{hit}]", hit, f"[{hit}] more", None]), "i int, body string")
+    good = [f"[{hit}]", f"\r\n\t [{hit}] \n", f"[{hit}, 5]", f'[{hit}, {{"geometry": 3}}]']
+    bad = [hit, f"[{hit}] more", f"[{hit}] junk]", f"[{hit}] [{hit}]", f"[{hit}],[{hit}]", f'[{hit}],"a":[1]', f"[{hit}", f"[{hit},]", "[]", "", None]
+    df = spark.createDataFrame(enumerate(good + bad), "i int, body string")
     found = df.select("i", first_location(F.lit("OK"), F.col("body")).alias("f")).orderBy("i").collect()
-    assert [r.f.hit for r in found] == [True, False, False, False]
+    assert [r.f.hit for r in found] == [True] * len(good) + [False] * len(bad)
 
 
 def test_chunk_with_text_behind_its_object_is_quarantined(spark):
-    rows = [("d", "address", 1, "2020-01-01", ' {"1.0": "x", "00000001": "y"}\n'), ("d", "address", 2, "2020-01-02", '{"a": "b"} junk')]
+    rows = [("d", "address", 1, "2020-01-01", ' {"1.0": "x", "00000001": "y"}\n'), ("d", "address", 2, "2020-01-02", '{"a": "b"} junk'),
+            ("d", "address", 3, "2020-01-03", '{"a": "b"} {"c": "d"}'), ("d", "coord", 4, "2020-01-04", '{"a|b": [1, 2]} {"c|d": null}')]
     df = spark.createDataFrame(rows, "dump_name string, kind string, chunk_no int, written_at string, body string")
     assert [tuple(r) for r in import_address_lookup(df).collect()] == [("00000001", "x")]
-    assert [r.chunk_no for r in unparsable_chunks(df).collect()] == [2]
+    assert import_coord_lookup(df).count() == 0
+    assert sorted(r.chunk_no for r in unparsable_chunks(df).collect()) == [2, 3, 4]
+
+
+def test_only_latest_pages_of_pending_units_are_read(spark, monkeypatch):
+    # Made-up fetches: unit 'a' is remembered, 'b' was fetched three times, 'c' failed last.
+    page = lambda street: f"<p>Adress: {street}</p>"
+    pages = spark.createDataFrame(
+        [(1, "a", 1, 200, page("Gatan 1")), (2, "b", 1, 200, page("Gatan 2")), (3, "b", 3, 200, page("Gatan 3")), (4, "b", 2, 200, page("Gatan 4")),
+         (5, "c", 1, 200, page("Gatan 5")), (6, "c", 2, 404, page("Gatan 6"))],
+        "fetch_id long, school_unit_code string, fetched_at int, status int, html string")
+    read = []
+    extract = lookups.with_page_address
+    monkeypatch.setattr(lookups, "with_page_address", lambda rows: (read.extend(r.fetch_id for r in rows.collect()), extract(rows))[1])
+    scored = spark.createDataFrame([("a",), ("b",), ("c",), ("d",)], "school_id string")
+    known = spark.createDataFrame([("a", None)], "school_unit_code string, address string")
+    for most in (lookups.SENT_FETCHES, 0):
+        monkeypatch.setattr(lookups, "SENT_FETCHES", most)
+        found = lookups.resolve_addresses(scored, known, pages)
+        assert sorted(map(tuple, found.collect())) == [("a", None, "cache"), ("b", "Gatan 3", "page"), ("c", None, "page"), ("d", None, "unfetched")]
+    assert read == [3, 3]
 
 
 def test_missing_ownership_column_and_line_break_in_a_score(spark):
