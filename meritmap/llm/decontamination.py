@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 EDIT_PERCENT = 5
 #: Items searched in one pass.
 BLOCK_ITEMS = 20_000
-#: Shorter items, in letters and digits, count only as exact whole words.
+#: Shorter items, in letters and digits, are no match where they end within a word.
 SHORTEST = 40
 
 #: Bytes that are no letter or digit count as a space.
@@ -67,7 +67,7 @@ class ItemSearch:
     """Finds a block of items in texts."""
 
     def __init__(self, items: list[tuple[int, str]], percent: int):
-        self.items = [(i, t, len(t) * percent // 100 if len(t) >= SHORTEST else 0) for i, t in items]
+        self.items = [(i, t, len(t) * percent // 100) for i, t in items]
         pieces: dict[str, list[tuple[int, int]]] = {}
         for n, (_, text, edits) in enumerate(self.items):
             cuts = [len(text) * j // (edits + 1) for j in range(edits + 2)]
@@ -110,8 +110,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, percent: int = EDIT_P
     Texts are compared lower-cased, as words joined by one space.  ``docs`` has
     ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``; other
     columns are ignored.  Null and empty texts hold nothing, and items that are
-    null or without words are not searched for.  Items shorter than ``SHORTEST``
-    are found as exact whole words only.  Repeated rows give repeated results.
+    null or without words are not searched for.  Every item may differ by ``percent``
+    of its length, which is no edit at all for the shortest.  Items shorter than
+    ``SHORTEST`` must not end within a word.  Repeated rows give repeated results.
     """
     docs = docs.select("doc_id", "text").where("text is not null")
     items = benchmark.select("item_id", "text").where("text is not null").distinct()

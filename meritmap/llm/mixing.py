@@ -76,7 +76,9 @@ def mixed(docs: DataFrame, levels: Mapping[str, Column], weights: Weights, seed:
     ``budget_share`` times all tokens.  A leaf's last pass ends before the
     document that would exceed its budget.  ``docs`` has a unique ``doc_id`` and
     ``text``; a null or empty text has no tokens and is used as others with its
-    place in the order.  Documents that share an id are used together.
+    place in the order.  Documents that share an id are used together.  Columns of
+    ``docs`` whose names are ``epoch``, ``epoch_order`` or begin with ``mixing_`` are
+    not kept.
     """
     spark = docs.sparkSession
     names = [f"mixing_{level}" for level in levels]
@@ -106,11 +108,13 @@ def mixed(docs: DataFrame, levels: Mapping[str, Column], weights: Weights, seed:
     last = (within.withColumn("total", total + F.col("before")).groupBy(*names)
             .agg(F.max(F.when(F.col("total") <= F.col("rest"), F.col("place"))).alias("fits"), F.first("slot").alias("slot")))
     path = scratch_path(spark, "leaf-choices")
-    (planned.join(last, names, "left").select(*names, "passes", F.coalesce(
-        "fits", F.shiftleft(F.col("slot").cast("long"), 64 - SLOT_BITS) - F.when(F.col("slot") > -(1 << SLOT_BITS - 1), 1).otherwise(0)).alias("last"))
+    (planned.join(last, names, "left").select(*names, F.col("passes").alias("mixing_passes"), F.coalesce(
+        "fits", F.shiftleft(F.col("slot").cast("long"), 64 - SLOT_BITS) - F.when(F.col("slot") > -(1 << SLOT_BITS - 1), 1).otherwise(0)).alias("mixing_last"))
      .write.parquet(path))
-    chosen = docs.select("*", *nodes).join(spark.read.parquet(path), names)
-    uses = F.least(F.lit(most_epochs).cast("long"), F.col("passes") + F.when(_order("doc_id", F.col("passes"), seed) <= F.col("last"), 1).otherwise(0))
-    return (chosen.withColumn("epoch", F.explode(F.sequence(F.lit(0).cast("long"), uses))).where(F.col("epoch") < uses)
-            .withColumn("epoch_order", _order("doc_id", F.col("epoch"), seed))
-            .select(*[docs[c] for c in docs.columns], *names, "epoch", "epoch_order"))
+    kept = [c for c in docs.columns if c not in ("epoch", "epoch_order") and not c.startswith("mixing_")]
+    chosen = docs.select(*[docs[c] for c in kept], *nodes).join(spark.read.parquet(path), names)
+    passes = F.col("mixing_passes")
+    uses = F.least(F.lit(most_epochs).cast("long"), passes + F.when(_order("doc_id", passes, seed) <= F.col("mixing_last"), 1).otherwise(0))
+    epoch = F.col("mixing_epoch")
+    return (chosen.withColumn("mixing_epoch", F.explode(F.sequence(F.lit(0).cast("long"), uses))).where(epoch < uses)
+            .select(*kept, *names, epoch.alias("epoch"), _order("doc_id", epoch, seed).alias("epoch_order")))

@@ -23,6 +23,14 @@ def matches(text: Column, pattern: Column) -> Column:
 
 
 def with_starts(rows: DataFrame, keys: list[str], place: str = "place", gap: str = "gap_size", size: str = "size") -> DataFrame:
-    """Add ``start``: the first position of each match, from the lengths before it."""
-    before = Window.partitionBy(*keys).orderBy(place)
-    return rows.withColumn("start", F.sum(F.col(gap) + F.col(size)).over(before) - F.col(size))
+    """Add ``start``: the first position of each match, from the lengths before it.
+
+    ``keys`` tell texts apart.  If a text occurs several times, so does each of its
+    matches, and only one of them is kept.
+    """
+    in_order = Window.partitionBy(*keys).orderBy(place)
+    copies = F.count(F.lit(1)).over(in_order.rangeBetween(0, 0))
+    up_to = F.sum(F.col(gap) + F.col(size)).over(in_order.rangeBetween(Window.unboundedPreceding, 0))
+    numbered = rows.withColumn("_copies", copies).withColumn("_number", F.row_number().over(in_order) - 1).withColumn("start", up_to)
+    return (numbered.where(F.col("_number") % F.col("_copies") == 0)
+            .withColumn("start", (F.col("start") / F.col("_copies")).cast("long") - F.col(size)).drop("_copies", "_number"))

@@ -268,10 +268,10 @@ def test_benchmark_leaks_with_edits(spark):
 
 
 def test_short_benchmark_items_as_whole_words(spark):
-    texts = ["Quiz: what is the capital of Australia? Canberra", "What is the capital of Australia?", "What is the capital of Australians?", "What is a capital of Australia?"]
+    texts = ["Quiz: what is the capital of Australia? Canberra", "What is the capital of Australia?", "What is the capital of Australians?", "What is a capital of Australia?", "Whot is the capital of Australia?"]
     docs = spark.createDataFrame(enumerate(texts), "doc_id long, text string")
     benchmark = spark.createDataFrame([(7, "What is the capital of Australia?"), (8, "?")], "item_id long, text string")
-    assert sorted(tuple(r) for r in decontamination.benchmark_leaks(docs, benchmark).collect()) == [(0, 7, 0), (1, 7, 0)]
+    assert sorted(tuple(r) for r in decontamination.benchmark_leaks(docs, benchmark).collect()) == [(0, 7, 0), (1, 7, 0), (4, 7, 1)]
 
 
 def test_empty_tables(spark, docs):
