@@ -21,8 +21,9 @@ from meritmap.session import scratch_path
 
 def in_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language is identified, with that language as ``lang``."""
-    found = language_id.identified(language_id.document_evidence(docs)).where("kept").select("doc_id", "language")
-    columns = [F.col("language").alias("lang") if c == "lang" else F.col(c) for c in docs.columns]
+    name = f"found_{max(docs.columns, key=len)}"  # longer than any name in docs
+    found = language_id.identified(language_id.document_evidence(docs)).where("kept").select("doc_id", F.col("language").alias(name))
+    columns = [F.col(name).alias("lang") if c == "lang" else F.col(c) for c in docs.columns]
     return docs.join(found, "doc_id").select(*columns)
 
 
