@@ -29,6 +29,8 @@ from meritmap.session import scratch_path
 
 #: Bits of the sketch that candidates are compared by, in 64-bit parts.
 SKETCH_PARTS = 16
+#: Bytes of text whose shingles are worked out at once.
+SHINGLED_BYTES = 1 << 19
 #: 64-bit parts of the smaller sketch that goes with every cell.
 SMALL_PARTS = 4
 
@@ -126,7 +128,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, length: int = 4) -> Data
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices(batch, "text"):
+            for rows in slices(batch, "text", SHINGLED_BYTES):
                 out = []
                 for s in shingle_sets(rows.column("text"), length):
                     bits = np.bincount((s & np.uint64(64 * SKETCH_PARTS - 1)).astype(np.int64), minlength=64 * SKETCH_PARTS) & 1
@@ -152,7 +154,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85, length: int = 4) -> Data
     stands = classes.where("doc_id = class_id and n_shingles > 0").select("doc_id", "n_shingles", "sketch", "spare")
 
     def cells(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        found = [all_keys(s, bands)[0] if len(s) else s for s in shingle_sets(rows.column("text"), length)]
+        found = [all_keys(s, bands)[0] if len(s) else s
+                 for part in slices(rows, "text", SHINGLED_BYTES) for s in shingle_sets(part.column("text"), length)]
         keys = np.concatenate(found)
         return keys, np.repeat(np.arange(len(found)), [len(x) for x in found]), keys[:0]
 
@@ -181,7 +184,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, length: int = 4) -> Data
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices(batch, "text"):
+            for rows in slices(batch, "text", SHINGLED_BYTES):
                 found = [x.view(np.int64) for x in shingle_sets(rows.column("text"), length)]
                 yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(found, pa.list_(pa.int64()))], names=["doc_id", "items"])
 
