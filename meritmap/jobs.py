@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from meritmap.functions.style import threshold_band as band_of
 from meritmap.functions.text import value_after_label, value_by_pattern
 from meritmap.operators import approx, classify, ingest, lookups as L, municipal, reports, sites
-from meritmap.operators import moves, neighbours, page_review, relocation, spelling, successions, tiles
+from meritmap.operators import areas, moves, neighbours, page_review, relocation, spelling, successions, tiles
 from meritmap.operators import page_templates as layouts
 from meritmap.operators.combine import attach_one_row
 from meritmap.operators.ranking import rank_rows
@@ -607,6 +607,11 @@ def nearest_schools(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     return neighbours.nearest_schools(_located_schools(Tables(spark, folder)), k)
 
 
+def school_areas(spark: SparkSession, folder: str, radius_km: float = 3.0, minimum: int = 5) -> DataFrame:
+    """Areas where located schools lie close together, whatever the municipality borders."""
+    return areas.school_areas(_located_schools(Tables(spark, folder)), radius_km, minimum)
+
+
 def colocated_sites(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return sites.colocated_sites(E.located_cached(t.result_rows, t.address_lookup,
