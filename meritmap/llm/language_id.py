@@ -94,12 +94,23 @@ class Model:
         return np.stack(out, 1), np.diff(bounds)
 
 
+def sampled(labelled: DataFrame) -> DataFrame:
+    """(doc_id, declared): of each declared language, the ``SAMPLE_DOCUMENTS`` documents whose ids hash lowest.
+
+    A limit on the hash, which about twice as many documents pass, goes first:
+    so few rows reach the ranking of a language, however many documents it has.
+    """
+    sizes = labelled.groupBy("declared").agg(F.count(F.lit(1)).alias("n"))
+    limit = -2.0 ** 63 + F.least(2 * SAMPLE_DOCUMENTS / F.col("n"), F.lit(1.0)) * 2.0 ** 64
+    # One row for each known language.
+    return (labelled.join(F.broadcast(sizes), "declared").withColumn("hash", F.xxhash64("doc_id")).where(F.col("hash") <= limit)
+            .selectExpr("doc_id", "declared", "row_number() over (partition by declared order by hash, doc_id) as n")
+            .where(F.col("n") <= SAMPLE_DOCUMENTS).select("doc_id", "declared"))
+
+
 def fitted(docs: DataFrame, languages: tuple[str, ...]) -> Model:
     """A model of up to ``SAMPLE_DOCUMENTS`` whole texts that declare each language."""
-    labelled = docs.where(F.col("declared").isin(*languages)).select("doc_id", "declared")
-    chosen = labelled.selectExpr(
-        "doc_id", "declared", "row_number() over (partition by declared order by xxhash64(doc_id), doc_id) as n").where(
-        F.col("n") <= SAMPLE_DOCUMENTS)
+    chosen = sampled(docs.where(F.col("declared").isin(*languages)).select("doc_id", "declared"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -113,7 +124,7 @@ def fitted(docs: DataFrame, languages: tuple[str, ...]) -> Model:
                                                          names=["language", "kind", "key", "n"])
 
     # The sample is bounded, and so are its keys: they may go to every task and to the driver.
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", "declared")), "doc_id").select("declared", "text")
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("declared", "text")
     rows = (sample.mapInArrow(count, "language string, kind int, key int, n long")
             .groupBy("language", "kind", "key").agg(F.sum("n").alias("n")).toPandas())
     counts, singles = np.zeros((len(languages), 1 << TABLE_BITS)), np.zeros(256)

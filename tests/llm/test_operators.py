@@ -245,6 +245,15 @@ def test_languages_of_held_out_texts(spark):
     assert all(got[i] == (("de", "en")[i % 2], True) for i in range(120)) and got[500] == got[501] == ("und", False)
 
 
+def test_language_sample_is_the_lowest_hashes(spark):
+    sizes = {"de": 20_000, "en": 700, "fr": 3}
+    rows = spark.createDataFrame([(i, k) for k, n in sizes.items() for i in range(n)], "doc_id long, declared string")
+    hashed = rows.select("declared", "doc_id", F.xxhash64("doc_id").alias("h")).collect()
+    lowest = {(d, k) for k in sizes for _, d in sorted((r.h, r.doc_id) for r in hashed if r.declared == k)[:language_id.SAMPLE_DOCUMENTS]}
+    found = language_id.sampled(rows).collect()
+    assert len(found) == len(lowest) and {tuple(r) for r in found} == lowest
+
+
 def test_benchmark_leaks_with_edits(spark):
     def plain_distance(a: str, b: str) -> int:
         row = [0] * (len(b) + 1)
