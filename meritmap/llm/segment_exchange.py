@@ -1,12 +1,13 @@
 """Which segments of texts an earlier document holds, without sending the texts.
 
 A segment has an anchor, shared by all segments that might overlap it, and a
-hash of its content.  Every task sorts the segments of a few megabytes of text
-and sends them packed, one row for each range of anchors.  The receiver of a
-range gives each segment a verdict: ``HELD`` whole by an earlier document, or to
-be ``COMPARED`` with other segments of its anchor, or the same for an anchor
-``CROWDED`` with more segments than one task should compare.  Segments whose
-anchor no other document has get none.
+64-bit hash of its content, compared only among segments of one anchor.  Every
+task sorts the segments of a few megabytes of text and sends them packed, one
+row for each range of anchors.  The receiver of a range gives each segment a
+verdict: ``HELD`` whole by an earlier document, or to be ``COMPARED`` with other
+segments of its anchor, or the same for an anchor ``CROWDED`` with more segments
+than one task should compare.  Segments whose anchor no other document has get
+none.
 
 Equal segments within one task's text are settled before anything is sent, and
 an anchor with many segments there is sent once, as crowded.  So an anchor in a
@@ -46,7 +47,7 @@ def _codes(short: np.ndarray, content: np.ndarray) -> np.ndarray:
 
 def codes(anchor: np.ndarray, content: np.ndarray, total_bytes: int) -> np.ndarray:
     """What verdicts call a segment; the two lowest bits are free for the verdict."""
-    return _codes(shortened(anchor, key_width(total_bytes)), content >> np.uint64(32))
+    return _codes(shortened(anchor, key_width(total_bytes)), content)
 
 
 def verdict_of(code: np.ndarray, verdicts: np.ndarray) -> np.ndarray:
@@ -86,7 +87,7 @@ def segment_verdicts(docs: DataFrame, make_segments: Segments, total_bytes: int)
                 ids, found, at = rows.column("doc_id").to_numpy(), [], 0
                 for piece in slices(rows, "text", HASHED_BYTES):
                     anchor, content, text = make_segments(piece)
-                    found.append((shortened(anchor, width), content >> np.uint64(32), ids[text + at]))
+                    found.append((shortened(anchor, width), content, ids[text + at]))
                     at += piece.num_rows
                 number += 1
                 yield from _messages(*(np.concatenate(x) for x in zip(*found)), width - split, number, SENT_SEGMENTS)
