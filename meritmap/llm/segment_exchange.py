@@ -1,7 +1,7 @@
 """Which segments of texts an earlier document holds, without sending the texts.
 
 A segment has an anchor, shared by all segments that might overlap it, and a
-64-bit hash of its content, compared only among segments of one anchor.  Every
+48-bit hash of its content, compared only among segments of one anchor.  Every
 task sorts the segments of a few megabytes of text and sends them packed, one
 row for each range of anchors.  The receiver of a range gives each segment a
 verdict: ``HELD`` whole by an earlier document, or to be ``COMPARED`` with other
@@ -33,6 +33,9 @@ HELD, COMPARED, CROWDED = 1, 2, 3
 GROUP_SEGMENTS = 5_000
 #: Different segments of one anchor in one task's few megabytes, beyond which it counts as crowded.
 SENT_SEGMENTS = 64
+#: Leaves 48 bits of a content hash: over 100 TB of text, less than one pair of
+#: different segments with the same anchor is expected to have equal ones.
+CONTENT_SHIFT = np.uint64(16)
 
 #: Bytes of text hashed at once: the working arrays then stay in a core's cache.
 HASHED_BYTES = 1 << 18
@@ -47,7 +50,7 @@ def _codes(short: np.ndarray, content: np.ndarray) -> np.ndarray:
 
 def codes(anchor: np.ndarray, content: np.ndarray, total_bytes: int) -> np.ndarray:
     """What verdicts call a segment; the two lowest bits are free for the verdict."""
-    return _codes(shortened(anchor, key_width(total_bytes)), content)
+    return _codes(shortened(anchor, key_width(total_bytes)), content >> CONTENT_SHIFT)
 
 
 def verdict_of(code: np.ndarray, verdicts: np.ndarray) -> np.ndarray:
@@ -87,7 +90,7 @@ def segment_verdicts(docs: DataFrame, make_segments: Segments, total_bytes: int)
                 ids, found, at = rows.column("doc_id").to_numpy(), [], 0
                 for piece in slices(rows, "text", HASHED_BYTES):
                     anchor, content, text = make_segments(piece)
-                    found.append((shortened(anchor, width), content, ids[text + at]))
+                    found.append((shortened(anchor, width), content >> CONTENT_SHIFT, ids[text + at]))
                     at += piece.num_rows
                 number += 1
                 yield from _messages(*(np.concatenate(x) for x in zip(*found)), width - split, number, SENT_SEGMENTS)
