@@ -670,9 +670,10 @@ def enrich_top_full(spark: SparkSession, folder: str, k: int = 100,
     """Resolve each year's k best rows with the street cascade; colour them by bands."""
     t = Tables(spark, folder)
     out = _out(spark, out_dir, "enrich_top_full")
-    run = E.enrich_top_full(t.result_rows, t.address_lookup, t.school_pages, t.coord_lookup,
-                            t.gazetteer, k, keep=_keeper(out))
-    rows = _full_outputs(t, run, out, E.top_scored(t.result_rows, k), with_legend=False)
+    top = _materialize(E.top_scored(t.result_rows, k), f"{out}/top")
+    run = E.enrich_top_full(top, t.address_lookup, t.school_pages, t.coord_lookup, t.gazetteer,
+                            keep=_keeper(out))
+    rows = _full_outputs(t, run, out, top, with_legend=False)
     return rows.select(*E.TOP_COLUMNS)
 
 

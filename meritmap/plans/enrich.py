@@ -213,11 +213,11 @@ def top_scored(result_rows: DataFrame, k: int) -> DataFrame:
     return top_k_rows(scored_rows(result_rows), ["school_year"], score_order(), k).drop("position")
 
 
-def enrich_top_full(result_rows: DataFrame, address_lookup: DataFrame,
-                    school_pages: DataFrame, coord_lookup: DataFrame, gazetteer: DataFrame,
-                    k: int = 100, keep=_as_is) -> FullRun:
-    run = resolve_all(top_scored(result_rows, k), address_lookup, school_pages, coord_lookup,
-                      gazetteer, with_street=True, keep=keep)
+def enrich_top_full(top: DataFrame, address_lookup: DataFrame, school_pages: DataFrame,
+                    coord_lookup: DataFrame, gazetteer: DataFrame, keep=_as_is) -> FullRun:
+    """``top`` holds the rows of :func:`top_scored`."""
+    run = resolve_all(top, address_lookup, school_pages, coord_lookup, gazetteer,
+                      with_street=True, keep=keep)
     run.rows = run.rows.withColumn("band", threshold_band(F.col("merit_value"))).select(
         *TOP_COLUMNS, "source_file", "row_no")
     return run
