@@ -50,6 +50,26 @@ def test_nearest_schools_equal_all_distances_compared(spark):
         assert got[key].neighbour_id == other and abs(got[key].distance_km - distance) < 1e-6
 
 
+def rows_made(plan) -> list[int]:
+    """How many rows each step of a finished plan put out."""
+    if plan.getClass().getSimpleName() == "AdaptiveSparkPlanExec":
+        return rows_made(plan.executedPlan())
+    if plan.getClass().getSimpleName().endswith("QueryStageExec"):
+        return rows_made(plan.plan())
+    counts = [plan.metrics().get(name) for name in ("numOutputRows", "pythonNumRowsReceived")]
+    children = plan.children()
+    return ([c.get().value() for c in counts if c.isDefined()]
+            + [n for i in range(children.size()) for n in rows_made(children.apply(i))])
+
+
+def test_nearest_schools_are_found_among_few_candidates(spark):
+    r = random.Random(6)
+    rows = [(2020, f"{i:04}", 200.0, 59 + r.random(), 18 + r.random()) for i in range(3000)]
+    found = neighbours.nearest_schools(spark.createDataFrame(rows, SCHOOLS), 5)
+    assert len(found.collect()) == 5 * len(rows)
+    assert max(rows_made(found._jdf.queryExecution().executedPlan())) < 15 * len(rows)
+
+
 def test_tiles_follow_the_projection_at_every_zoom(spark):
     rows = made_up_schools()
     df = spark.createDataFrame(rows, SCHOOLS)
