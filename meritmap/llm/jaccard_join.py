@@ -7,8 +7,8 @@ similar enough can differ in ``d`` shingles at most, and a sketch of more than
 ``d`` cells then has a cell that is equal in both.  The join is on such cells,
 for each band of set sizes with as many cells as its largest sets need.
 
-Candidates pass a smaller sketch of single bits, whose Hamming distance bounds
-the symmetric difference in the same way, and then an exact comparison.
+Candidates pass a sketch of single bits, whose Hamming distance bounds the
+symmetric difference in the same way, and then an exact comparison.
 """
 
 from __future__ import annotations
@@ -31,8 +31,6 @@ from meritmap.session import scratch_path
 SKETCH_PARTS = 16
 #: Bytes of text whose shingles are worked out at once.
 SHINGLED_BYTES = 1 << 19
-#: 64-bit parts of the smaller sketch that goes with every cell.
-SMALL_PARTS = 4
 
 #: Bytes with A-Z counted as a-z.
 LOWERED = BYTE_VALUES.copy()
@@ -173,11 +171,9 @@ def near_duplicates(docs: DataFrame, percent: int = 85, length: int = 4) -> Data
      .withColumn("central", F.sum("n").over(Window.partitionBy("doc_id")))
      .where(F.col("order") > F.col("spare")).select("doc_id", "key", "central").write.parquet(path))
     shared = spark.read.parquet(path)
-    holders = shared.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    small = [reduce(Column.bitwiseXOR, [F.col("sketch")[i] for i in range(part, SKETCH_PARTS, SMALL_PARTS)]).alias(f"s{part}")
-             for part in range(SMALL_PARTS)]
-    shared = (shared.join(holders.select("key"), "key")
-              .join(stands.select("doc_id", F.col("n_shingles").alias("size"), *small), "doc_id"))
+    bits = [F.col("sketch")[i].alias(f"s{i}") for i in range(SKETCH_PARTS)]
+    shared = (shared.join(_one_of_each(shared), "key")
+              .join(stands.select("doc_id", F.col("n_shingles").alias("size"), *bits), "doc_id"))
     path = scratch_path(spark, "holders")
     shared.write.parquet(path)
     shared = spark.read.parquet(path)
@@ -189,8 +185,10 @@ def near_duplicates(docs: DataFrame, percent: int = 85, length: int = 4) -> Data
                 yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(found, pa.list_(pa.int64()))], names=["doc_id", "items"])
 
     def linked(pairs: DataFrame) -> DataFrame:
-        """The pairs that are similar, by their sketches first and then by their sets."""
-        pairs = _alike(stands, pairs, bands)
+        """The pairs whose sets are similar."""
+        path = scratch_path(spark, "candidates")
+        pairs.write.parquet(path)
+        pairs = spark.read.parquet(path)
         wanted, path = scratch_path(spark, "compared"), scratch_path(spark, "sets")
         pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().write.parquet(wanted)
         (docs.join(spark.read.parquet(wanted), "doc_id").select("doc_id", "text")
@@ -216,6 +214,16 @@ def near_duplicates(docs: DataFrame, percent: int = 85, length: int = 4) -> Data
             .select("doc_id", "n_shingles", F.coalesce("component", "class_id").alias("component_id")))
 
 
+def _one_of_each(shared: DataFrame) -> DataFrame:
+    """The keys with several holders, and of those with the same holders only one.
+
+    Near copies agree on very many cells, and would meet in each of them.
+    """
+    holders = [F.bit_xor(F.xxhash64("doc_id", F.lit(i))).alias(f"h{i}") for i in range(2)]
+    return (shared.groupBy("key").agg(F.count(F.lit(1)).alias("n"), *holders).where("n > 1")
+            .groupBy("n", "h0", "h1").agg(F.min("key").alias("key")).select("key"))
+
+
 def _possible(bands: Bands, a: Column, b: Column, distance: Column) -> Column:
     """Whether sets of sizes a and b can be similar if at least ``distance`` shingles differ."""
     p = bands.percent
@@ -229,7 +237,7 @@ def _met(left: DataFrame, right: DataFrame, bands: Bands, unlike: bool = False)
     """
     names = [c for c in right.columns if c != "key"]
     right = right.select("key", *[F.col(c).alias(f"other_{c}") for c in names])
-    distance = reduce(Column.__add__, [F.bit_count(F.col(f"s{i}").bitwiseXOR(F.col(f"other_s{i}"))) for i in range(SMALL_PARTS)])
+    distance = reduce(Column.__add__, [F.bit_count(F.col(f"s{i}").bitwiseXOR(F.col(f"other_s{i}"))) for i in range(SKETCH_PARTS)])
     possible = _possible(bands, F.col("size"), F.col("other_size"), distance) & (F.col("doc_id") != F.col("other_doc_id"))
     if unlike:
         possible &= F.col("component") != F.col("other_component")
@@ -237,17 +245,6 @@ def _met(left: DataFrame, right: DataFrame, bands: Bands, unlike: bool = False)
         F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b")).distinct()
 
 
-def _alike(stands: DataFrame, pairs: DataFrame, bands: Bands) -> DataFrame:
-    """The pairs (a, b) whose sizes and sketches of bits allow similar sets, written down."""
-    left = stands.select(F.col("doc_id").alias("a"), F.col("n_shingles").alias("na"), F.col("sketch").alias("sa"))
-    right = stands.select(F.col("doc_id").alias("b"), F.col("n_shingles").alias("nb"), F.col("sketch").alias("sb"))
-    distance = F.expr("aggregate(zip_with(sa, sb, (x, y) -> bit_count(x ^ y)), 0, (n, x) -> n + x)")
-    path = scratch_path(stands.sparkSession, "candidates")
-    (pairs.join(left, "a").join(right, "b")
-     .where(_possible(bands, F.col("na"), F.col("nb"), distance)).select("a", "b").write.parquet(path))
-    return stands.sparkSession.read.parquet(path)
-
-
 def _linked(items: DataFrame, pairs: DataFrame, bands: Bands) -> DataFrame:
     """The pairs whose sets are similar, written down."""
     both = (pairs.join(items.select(F.col("doc_id").alias("a"), F.col("items").alias("ia")), "a")

@@ -123,6 +123,26 @@ def test_compared_pairs_grow_with_the_copies(spark, docs, monkeypatch):
     assert compared[0] < 2 * 60 and compared[1] < 2 * 300
 
 
+def test_few_pairs_of_not_quite_similar_texts_meet(spark, monkeypatch):
+    # Made-up texts that all differ by slightly more than near copies may.
+    rows, counts, met = [], [], jaccard_join._met
+    for i in range(20):
+        words = [f"w{j}" for j in range(400)]
+        for j in range(5):
+            words[80 * j + 4 * i + 3] = f"own{i}x{j}"
+        rows.append((i, " ".join(words)))
+
+    def counted(*args, **kwargs):
+        pairs = met(*args, **kwargs)
+        counts.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(jaccard_join, "_met", counted)
+    found = jaccard_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r.component_id == r.doc_id for r in found)
+    assert sum(counts) < len(rows)
+
+
 def test_near_duplicates_of_which_one_holds_the_other(spark, docs):
     sizes = [(8, 10), (13, 16), (18, 22), (43, 53), (61, 76), (87, 108), (8, 11), (87, 109)]
     texts = [" ".join(f"pair{i}word{j}" for j in range(n + 4)) for i, pair in enumerate(sizes) for n in pair]
