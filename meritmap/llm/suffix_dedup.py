@@ -32,6 +32,8 @@ from meritmap.session import scratch_path
 LENGTH = 50
 #: Bytes of the strings among which a window's anchor is chosen.
 ANCHOR = 28
+#: Bytes of segments whose suffixes one task sorts at once; it takes some 80 times as much memory.
+SORTED_BYTES = 2 << 20
 
 
 def earlier_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -100,9 +102,9 @@ def earlier_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         gone = [merged(at[first[i]:first[i + 1]] - bounds[i], length) + offset[i] for i in some]
         return pa.table({"doc_id": pa.array(owner[some]), "gone": pa.array(gone, pa.list_(pa.int64()))})
 
-    # Parts of a few megabytes, whatever the size of the corpus.
-    parts = 8 * (1 + size // (256 << 20))
-    sorted_groups = (pieces.where("not crowded").select("doc_id", "at", "anchor", "segment")
+    compared = pieces.where("not crowded").select("doc_id", "at", "anchor", "segment")
+    parts = 1 + total_text_bytes(compared, "segment") // SORTED_BYTES
+    sorted_groups = (compared
                      .groupBy(F.pmod(F.xxhash64("anchor"), F.lit(parts)).alias("part"))
                      .applyInArrow(sort_group, "doc_id long, gone array<long>"))
     # Anchors with too many segments for one task: their windows are grouped one by one.

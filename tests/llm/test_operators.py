@@ -74,6 +74,12 @@ def test_earlier_passages(docs, monkeypatch, compared, sent):
     assert {r.doc_id: (bytes(r.kept), r.n_spans) for r in got} == want
 
 
+def test_segments_are_sorted_in_many_small_parts(docs, monkeypatch):
+    whole = {r.doc_id: r.ranges for r in suffix_dedup.earlier_passages(docs).collect()}
+    monkeypatch.setattr(suffix_dedup, "SORTED_BYTES", 500)
+    assert {r.doc_id: r.ranges for r in suffix_dedup.earlier_passages(docs).collect()} == whole
+
+
 def test_suffix_array_is_sorted():
     draw = np.random.default_rng(1)
     for _ in range(20):
