@@ -32,7 +32,7 @@ from meritmap.session import scratch_path
 LENGTH = 50
 #: Bytes of the strings among which a window's anchor is chosen.
 ANCHOR = 28
-#: Bytes of segments whose suffixes one task sorts at once; it takes some 80 times as much memory.
+#: Bytes of segments whose suffixes one task sorts at once; this takes dozens of times as much memory.
 SORTED_BYTES = 2 << 20
 
 
